@@ -88,3 +88,49 @@ def run_check_suite(spark: SparkSession, root: str) -> DataFrame:
 
 def suite_passed(results: DataFrame) -> bool:
     return results.where(~F.col("passed")).limit(1).count() == 0
+
+
+# Reference SQL (DuckDB dialect) for the three check reports and the suite.
+
+_MODEL_CTES = (f"stg_matches AS ({m.STG_MATCHES_SQL}), stg_teams AS ({m.STG_TEAMS_SQL}), "
+               f"stg_standings AS ({m.STG_STANDINGS_SQL}), stg_scorers AS ({m.STG_SCORERS_SQL}), "
+               f"int_team_match_results AS ({m.TEAM_MATCH_RESULTS_SQL}), fct_matches AS ({m.FCT_MATCHES_SQL}), "
+               f"mart_world_cup_summary AS ({m.TOURNAMENT_SUMMARY_SQL})")
+
+
+def _dup_sql(c: Check) -> str:
+    return (f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, CAST({c.column} AS VARCHAR) AS value, "
+            f"count(*) AS occurrences FROM {c.model} WHERE {c.column} IS NOT NULL "
+            f"GROUP BY {c.column} HAVING count(*) > 1")
+
+
+def _null_sql(c: Check) -> str:
+    return (f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, "
+            f"CAST(count_if({c.column} IS NULL) AS BIGINT) AS null_rows FROM {c.model}")
+
+
+def _outside_sql(c: Check) -> str:
+    values = ", ".join(f"'{v}'" for v in c.values)
+    return (f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, CAST({c.column} AS VARCHAR) AS value, "
+            f"count(*) AS rows FROM {c.model} WHERE {c.column} IS NOT NULL AND {c.column} NOT IN ({values}) "
+            f"GROUP BY {c.column}")
+
+
+CHECK_UNIQUE_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(_dup_sql(c) for c in UNIQUE_CHECKS)
+CHECK_NOT_NULL_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(_null_sql(c) for c in NOT_NULL_CHECKS)
+CHECK_ACCEPTED_VALUES_SQL = (f"WITH {_MODEL_CTES} "
+                             + " UNION ALL ".join(_outside_sql(c) for c in ACCEPTED_VALUE_CHECKS))
+
+
+def _suite_row_sql(c: Check) -> str:
+    if c.kind == "unique":
+        failures = f"(SELECT count(*) FROM ({_dup_sql(c)}))"
+    elif c.kind == "not_null":
+        failures = f"(SELECT count(*) FROM {c.model} WHERE {c.column} IS NULL)"
+    else:
+        failures = f"(SELECT count(*) FROM ({_outside_sql(c)}))"
+    return (f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
+            f"CAST({failures} AS BIGINT) AS failures, {failures} = 0 AS passed")
+
+
+CHECK_SUITE_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(_suite_row_sql(c) for c in SUITE)

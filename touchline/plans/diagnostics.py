@@ -167,3 +167,75 @@ def run_score_winner_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payload_consistency(spark: SparkSession, root: str) -> DataFrame:
     return payload_consistency(tables.matches(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their storage names.
+
+TEAM_LOOKUP_MISSES_SQL = """
+WITH s AS (SELECT DISTINCT id, competition_code, team_id FROM (
+             SELECT id, competition_code, home_team_id AS team_id FROM match_records
+             UNION ALL SELECT id, competition_code, away_team_id FROM match_records)
+           WHERE team_id IS NOT NULL)
+SELECT team_id, count(*) AS match_rows, count(DISTINCT competition_code) AS competitions
+FROM s WHERE team_id NOT IN (SELECT id FROM team_records) GROUP BY team_id"""
+
+TEAM_NAME_CONFLICTS_SQL = """
+WITH s AS (SELECT home_team_id AS team_id, home_team_name AS name FROM match_records
+           UNION ALL SELECT away_team_id, away_team_name FROM match_records),
+n AS (SELECT team_id, list_sort(list(DISTINCT name)) AS names FROM s
+      WHERE team_id IS NOT NULL AND name IS NOT NULL GROUP BY team_id HAVING count(DISTINCT name) > 1)
+SELECT n.team_id, CAST(len(n.names) AS INTEGER) AS name_count, n.names, t.name AS team_table_name
+FROM n LEFT JOIN team_records t ON n.team_id = t.id"""
+
+STALE_FIXTURES_SQL = """
+SELECT id, competition_code, status, utc_date,
+       CAST(floor((epoch_us(TIMESTAMP '2026-12-31 07:00:00') - epoch_us(utc_date)) / 3600000000) AS BIGINT)
+           AS hours_overdue
+FROM match_records
+WHERE status IN ('SCHEDULED', 'TIMED', 'IN_PLAY', 'PAUSED', 'LIVE')
+  AND utc_date <= TIMESTAMP '2026-12-31 07:00:00' - INTERVAL 3 HOUR"""
+
+STANDINGS_CONSISTENCY_SQL = """
+SELECT * FROM (
+  SELECT id, 'played' AS rule, competition_code, season_id, team_id,
+         CAST(won + draw + lost AS INTEGER) AS expected, played_games AS actual FROM standing_records
+  UNION ALL
+  SELECT id, 'goal_difference', competition_code, season_id, team_id,
+         CAST(goals_for - goals_against AS INTEGER), goal_difference FROM standing_records
+  UNION ALL
+  SELECT id, 'points', competition_code, season_id, team_id, CAST(3 * won + draw AS INTEGER), points
+  FROM standing_records)
+WHERE expected IS NOT NULL AND actual IS NOT NULL AND expected <> actual"""
+
+DUPLICATE_SLICE_ENTRIES_SQL = """
+SELECT 'standing_records' AS table_name, min(id) AS first_id, count(*) AS copies, competition_code, season_id
+FROM standing_records
+GROUP BY competition_code, season_id, stage, group_name, position, team_id, team_name, played_games, won, draw,
+         lost, points, goals_for, goals_against, goal_difference, raw_payload
+HAVING count(*) > 1
+UNION ALL
+SELECT 'scorer_records', min(id), count(*), competition_code, season_id
+FROM scorer_records
+GROUP BY competition_code, season_id, player_id, player_name, player_nationality, team_id, team_name, goals,
+         assists, penalties, raw_payload
+HAVING count(*) > 1"""
+
+SEASON_DATE_VIOLATIONS_SQL = """
+SELECT id, competition_code, season_id,
+       CASE WHEN CAST(utc_date AS DATE) < season_start_date THEN 'before' ELSE 'after' END AS side,
+       CAST(CASE WHEN CAST(utc_date AS DATE) < season_start_date
+                 THEN date_diff('day', CAST(utc_date AS DATE), season_start_date)
+                 ELSE date_diff('day', season_end_date, CAST(utc_date AS DATE)) END AS INTEGER) AS days_outside
+FROM match_records
+WHERE CAST(utc_date AS DATE) < season_start_date OR CAST(utc_date AS DATE) > season_end_date"""
+
+SCORE_WINNER_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT id, competition_code, home_score, away_score, winner,
+         CASE WHEN home_score IS NULL OR away_score IS NULL THEN 'missing_score'
+              WHEN winner IS NULL THEN 'missing_winner'
+              WHEN NOT ((winner = 'HOME_TEAM' AND home_score > away_score)
+                     OR (winner = 'AWAY_TEAM' AND home_score < away_score)
+                     OR (winner = 'DRAW' AND home_score = away_score)) THEN 'winner_mismatch' END AS issue
+  FROM match_records WHERE status = 'FINISHED')
+WHERE issue IS NOT NULL"""

@@ -141,3 +141,29 @@ def run_approx_goal_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_frequent_scorelines(spark: SparkSession, root: str) -> DataFrame:
     return frequent_scorelines(tables.matches(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their storage names.
+
+AUDIT_FAILURE_REPORT_SQL = """
+SELECT competition_code, endpoint, count(*) AS attempts,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS errors,
+       CAST(count(*) FILTER (WHERE status = 'success' AND records_loaded = 0) AS BIGINT) AS zero_loads,
+       max(extracted_at) FILTER (WHERE status = 'success') AS last_success_at,
+       max(extracted_at) FILTER (WHERE status = 'error') AS last_error_at,
+       arg_max_null(error_message, (extracted_at, id)) FILTER (WHERE status = 'error') AS last_error_message
+FROM load_audit GROUP BY competition_code, endpoint"""
+
+SNAPSHOT_COVERAGE_SQL = """
+SELECT competition_code, extraction_date, CAST(count(DISTINCT endpoint) AS INTEGER) AS present,
+       list_sort(list_filter(['matches', 'scorers', 'standings', 'teams'],
+                             lambda e: NOT list_contains(list(endpoint), e))) AS missing
+FROM snapshot_files GROUP BY competition_code, extraction_date"""
+
+LATE_LANDED_FILES_SQL = """
+SELECT f.file_path, f.competition_code, f.endpoint, f.extraction_date, f.landed_at,
+       count(*) AS newer_landed_before
+FROM snapshot_files f JOIN snapshot_files g
+  ON f.competition_code = g.competition_code AND f.endpoint = g.endpoint
+ AND g.extraction_date > f.extraction_date AND g.landed_at < f.landed_at
+GROUP BY ALL"""

@@ -48,16 +48,18 @@ def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFr
     delivered = (standings.where(F.col("season_id").isNotNull() & F.col("team_id").isNotNull())
                  .groupBy(*keys)
                  .agg(F.max_by(F.struct("played_games", "points"), "id").alias("d"))
-                 .select(*[F.col(k).alias(f"d_{k}") for k in keys],
+                 .select(*[F.col(k).alias(f"d_{k}") for k in keys], F.lit(True).alias("_has_d"),
                          F.col("d.played_games").cast("long").alias("delivered_played"),
                          F.col("d.points").cast("long").alias("delivered_points")))
     computed = (league_tables(matches).where(F.col("season_id").isNotNull())
-                .select(*[F.col(k).alias(f"c_{k}") for k in keys],
+                .select(*[F.col(k).alias(f"c_{k}") for k in keys], F.lit(True).alias("_has_c"),
                         F.col("played").alias("computed_played"), F.col("points").alias("computed_points")))
-    cond = [F.col(f"d_{k}").eqNullSafe(F.col(f"c_{k}")) for k in keys]
+    null_safe = {"stage", "group_name"}
+    cond = [F.col(f"d_{k}").eqNullSafe(F.col(f"c_{k}")) if k in null_safe else F.col(f"d_{k}") == F.col(f"c_{k}")
+            for k in keys]
     joined = delivered.join(computed, cond, "full_outer")
-    has_d = F.col("d_competition_code").isNotNull()
-    has_c = F.col("c_competition_code").isNotNull()
+    has_d = F.col("_has_d").isNotNull()
+    has_c = F.col("_has_c").isNotNull()
     same = (F.col("delivered_played").eqNullSafe(F.col("computed_played"))
             & F.col("delivered_points").eqNullSafe(F.col("computed_points")))
     status = (F.when(has_d & has_c & same, "match").when(has_d & has_c, "differs")
@@ -98,7 +100,7 @@ def team_form(matches: DataFrame, last: int = 5) -> DataFrame:
     its newest rows.
     """
     rows = m.team_match_results(m.stg_matches(matches)).where(F.col("team_id").isNotNull())
-    order = Window.partitionBy("team_id").orderBy(F.desc("match_date"), F.desc("match_id"))
+    order = Window.partitionBy("team_id").orderBy(F.desc_nulls_last("match_date"), F.desc("match_id"))
     recent = rows.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= last)
     return (recent.groupBy("team_id").agg(
         F.max("match_date").alias("last_match_date"),
@@ -158,7 +160,7 @@ def scoreline_distribution(matches: DataFrame) -> DataFrame:
 def rest_days(matches: DataFrame) -> DataFrame:
     """Calendar days each team rested before every finished match."""
     rows = m.team_match_results(m.stg_matches(matches)).where(F.col("team_id").isNotNull())
-    order = Window.partitionBy("team_id").orderBy("match_date", "match_id")
+    order = Window.partitionBy("team_id").orderBy(F.asc_nulls_last("match_date"), "match_id")
     prev_id = F.lag("match_id").over(order)
     prev_date = F.lag("match_date").over(order)
     return rows.select("team_id", "match_id", "match_date", prev_id.alias("previous_match_id"),
@@ -166,37 +168,39 @@ def rest_days(matches: DataFrame) -> DataFrame:
 
 
 def unbeaten_runs(matches: DataFrame) -> DataFrame:
-    """Longest and current unbeaten runs per team (gaps and islands over its matches)."""
+    """Longest and current unbeaten runs per team (gaps and islands over its matches).
+
+    Each team's rows get an ordinal in kickoff order (unknown kickoffs last);
+    a running count of losses and unknown results numbers the islands, and the
+    unbeaten rows of one island form a run.
+    """
     rows = m.team_match_results(m.stg_matches(matches)).where(F.col("team_id").isNotNull())
-    unbeaten = F.col("result").isin(fb.WIN, fb.DRAW)
-    order = Window.partitionBy("team_id").orderBy("match_date", "match_id")
-    marked = rows.select("team_id", "match_id", "match_date", unbeaten.alias("ok"),
+    unbeaten = F.coalesce(F.col("result").isin(fb.WIN, fb.DRAW), F.lit(False))
+    order = Window.partitionBy("team_id").orderBy(F.asc_nulls_last("match_date"), "match_id")
+    marked = rows.select("team_id", "match_date", unbeaten.alias("ok"),
+                         F.row_number().over(order).alias("seq"),
                          F.sum(F.when(unbeaten, 0).otherwise(1)).over(order).alias("island"))
     runs = (marked.where("ok").groupBy("team_id", "island").agg(
-        F.count(F.lit(1)).alias("length"),
-        F.min(F.struct("match_date", "match_id")).alias("first"),
-        F.max(F.struct("match_date", "match_id")).alias("last")))
-    # The longest run per team; among equal lengths the earliest one.
-    pick = Window.partitionBy("team_id").orderBy(F.desc("length"), F.asc("first"))
+        F.count(F.lit(1)).alias("length"), F.min("seq").alias("first_seq"),
+        F.min_by("match_date", "seq").alias("run_start"), F.max_by("match_date", "seq").alias("run_end")))
+    pick = Window.partitionBy("team_id").orderBy(F.desc("length"), F.asc("first_seq"))
     best = (runs.withColumn("rn", F.row_number().over(pick)).where(F.col("rn") == 1)
-            .select("team_id", F.struct("length", "first", "last").alias("b")))
-    teams = marked.groupBy("team_id").agg(
-        F.max("island").alias("last_island"),
-        F.max_by("ok", F.struct("match_date", "match_id")).alias("last_ok"))
-    current = runs.select("team_id", F.col("island").alias("last_island"), F.col("length").alias("current_len"))
-    out = (teams.join(best, "team_id", "left")
-           .join(current, ["team_id", "last_island"], "left"))
+            .select("team_id", F.col("length").alias("longest"), "run_start", "run_end"))
+    last = (marked.groupBy("team_id").agg(F.max_by(F.struct("ok", "island"), "seq").alias("newest"))
+            .select("team_id", F.col("newest.ok").alias("newest_ok"), F.col("newest.island").alias("island")))
+    current = runs.select("team_id", "island", F.col("length").alias("current_len"))
+    out = last.join(best, "team_id", "left").join(current, ["team_id", "island"], "left")
     return out.select(
-        "team_id",
-        F.coalesce(F.col("b.length"), F.lit(0)).cast("int").alias("longest_unbeaten"),
-        F.col("b.first.match_date").alias("run_start"), F.col("b.last.match_date").alias("run_end"),
-        F.when(F.col("last_ok"), F.col("current_len")).otherwise(0).cast("int").alias("current_unbeaten"))
+        "team_id", F.coalesce(F.col("longest"), F.lit(0)).cast("int").alias("longest_unbeaten"),
+        "run_start", "run_end",
+        F.when(F.col("newest_ok"), F.col("current_len")).otherwise(0).cast("int").alias("current_unbeaten"))
 
 
 def cumulative_points(matches: DataFrame) -> DataFrame:
     """Running points, goal difference and games after each match of a competition season."""
     rows = _results_with_season(matches).where(F.col("team_id").isNotNull())
-    order = Window.partitionBy("competition_code", "season_id", "team_id").orderBy("match_date", "match_id")
+    order = (Window.partitionBy("competition_code", "season_id", "team_id")
+             .orderBy(F.asc_nulls_last("match_date"), "match_id"))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
         "competition_code", "season_id", "team_id", "match_id", "match_date",
@@ -345,3 +349,197 @@ def run_fixtures_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def run_team_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return team_season_summary(tables.matches(spark, root), tables.teams(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# storage names; tests compare each report with its statement.
+
+_SIDES = f"sides AS ({m.TEAM_SIDES_SQL})"
+_STG = f"stg AS ({m.STG_MATCHES_SQL})"
+
+LEAGUE_TABLES_SQL = f"""
+WITH {_SIDES},
+t AS (SELECT competition_code, season_id, stage, group_name, team_id, count(*) AS played,
+             CAST(count(*) FILTER (WHERE result = 'WIN') AS BIGINT) AS won, CAST(count(*) FILTER (WHERE result = 'DRAW') AS BIGINT) AS draw,
+             CAST(count(*) FILTER (WHERE result = 'LOSS') AS BIGINT) AS lost, CAST(sum(goals_scored) AS BIGINT) AS goals_for,
+             CAST(sum(goals_conceded) AS BIGINT) AS goals_against,
+             CAST(sum(goals_scored) - sum(goals_conceded) AS BIGINT) AS goal_difference,
+             CAST(sum(points_earned) AS BIGINT) AS points
+      FROM sides WHERE team_id IS NOT NULL
+      GROUP BY competition_code, season_id, stage, group_name, team_id)
+SELECT *, CAST(row_number() OVER (PARTITION BY competition_code, season_id, stage, group_name
+               ORDER BY points DESC, goal_difference DESC, goals_for DESC, team_id) AS INTEGER) AS position
+FROM t"""
+
+STANDINGS_RECONCILIATION_SQL = f"""
+WITH lt AS ({LEAGUE_TABLES_SQL}),
+d AS (SELECT competition_code, season_id, stage, group_name, team_id,
+             arg_max_null(played_games, id) AS played, arg_max_null(points, id) AS points, true AS has_d
+      FROM standing_records WHERE season_id IS NOT NULL AND team_id IS NOT NULL
+      GROUP BY ALL),
+c AS (SELECT *, true AS has_c FROM lt WHERE season_id IS NOT NULL)
+SELECT coalesce(d.competition_code, c.competition_code) AS competition_code,
+       coalesce(d.season_id, c.season_id) AS season_id,
+       CASE WHEN d.has_d THEN d.stage ELSE c.stage END AS stage,
+       CASE WHEN d.has_d THEN d.group_name ELSE c.group_name END AS group_name,
+       CASE WHEN d.has_d THEN d.team_id ELSE c.team_id END AS team_id,
+       CAST(d.played AS BIGINT) AS delivered_played, c.played AS computed_played,
+       CAST(d.points AS BIGINT) AS delivered_points, c.points AS computed_points,
+       CASE WHEN d.has_d AND c.has_c THEN
+                 CASE WHEN d.played IS NOT DISTINCT FROM c.played AND d.points IS NOT DISTINCT FROM c.points
+                      THEN 'match' ELSE 'differs' END
+            WHEN d.has_d THEN 'only_delivered' ELSE 'only_computed' END AS status
+FROM d FULL OUTER JOIN c
+  ON d.competition_code = c.competition_code AND d.season_id = c.season_id
+ AND d.stage IS NOT DISTINCT FROM c.stage AND d.group_name IS NOT DISTINCT FROM c.group_name
+ AND d.team_id = c.team_id"""
+
+_LATEST_SCORERS = """
+latest AS (SELECT competition_code, season_id, player_id,
+                  arg_max_null(player_name, id) AS player_name, arg_max_null(team_id, id) AS team_id,
+                  arg_max_null(team_name, id) AS team_name, arg_max_null(coalesce(goals, 0), id) AS goals,
+                  arg_max_null(coalesce(assists, 0), id) AS assists, arg_max_null(penalties, id) AS penalties
+           FROM scorer_records GROUP BY competition_code, season_id, player_id)"""
+
+SCORER_LEADERBOARD_SQL = f"""
+WITH {_LATEST_SCORERS},
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY competition_code, season_id
+                                  ORDER BY goals DESC, assists DESC) AS INTEGER) AS rank FROM latest)
+SELECT competition_code, season_id, player_id, player_name, team_id, team_name, goals, assists,
+       penalties, rank FROM r WHERE rank <= 10"""
+
+TEAM_FORM_SQL = f"""
+WITH {_SIDES},
+r AS (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY match_date DESC NULLS LAST, match_id DESC) AS rn
+      FROM sides WHERE team_id IS NOT NULL)
+SELECT team_id, max(match_date) AS last_match_date,
+       string_agg(CASE result WHEN 'WIN' THEN 'W' WHEN 'DRAW' THEN 'D' WHEN 'LOSS' THEN 'L' ELSE '-' END, ''
+                  ORDER BY rn) AS form,
+       CAST(sum(points_earned) AS INTEGER) AS points_last5
+FROM r WHERE rn <= 5 GROUP BY team_id"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH {_STG},
+p AS (SELECT least(home_team_id, away_team_id) AS team_a, greatest(home_team_id, away_team_id) AS team_b,
+             home_team_id < away_team_id AS a_home, winner, home_score, away_score
+      FROM stg WHERE is_finished AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+        AND home_team_id <> away_team_id)
+SELECT team_a, team_b, count(*) AS matches,
+       CAST(count(*) FILTER (WHERE (a_home AND winner = 'HOME_TEAM') OR (NOT a_home AND winner = 'AWAY_TEAM')) AS BIGINT) AS team_a_wins,
+       CAST(count(*) FILTER (WHERE winner = 'DRAW') AS BIGINT) AS draws,
+       CAST(count(*) FILTER (WHERE (a_home AND winner = 'AWAY_TEAM') OR (NOT a_home AND winner = 'HOME_TEAM')) AS BIGINT) AS team_b_wins,
+       CAST(sum(CASE WHEN a_home THEN home_score ELSE away_score END) AS BIGINT) AS team_a_goals,
+       CAST(sum(CASE WHEN a_home THEN away_score ELSE home_score END) AS BIGINT) AS team_b_goals
+FROM p GROUP BY team_a, team_b"""
+
+HOME_ADVANTAGE_SQL = f"""
+WITH {_STG}
+SELECT competition_code, season_id, count(*) AS finished,
+       CAST(count(*) FILTER (WHERE winner = 'HOME_TEAM') AS BIGINT) AS home_wins,
+       CAST(count(*) FILTER (WHERE winner = 'DRAW') AS BIGINT) AS draws,
+       CAST(count(*) FILTER (WHERE winner = 'AWAY_TEAM') AS BIGINT) AS away_wins,
+       count(*) FILTER (WHERE winner = 'HOME_TEAM') / count(*) AS home_win_rate,
+       avg(CAST(home_score AS DOUBLE)) AS avg_home_goals, avg(CAST(away_score AS DOUBLE)) AS avg_away_goals
+FROM stg WHERE is_finished GROUP BY competition_code, season_id"""
+
+SCORELINE_DISTRIBUTION_SQL = f"""
+WITH {_STG},
+c AS (SELECT competition_code, home_score, away_score, count(*) AS matches
+      FROM stg WHERE is_finished GROUP BY ALL)
+SELECT *, matches / sum(matches) OVER (PARTITION BY competition_code) AS share FROM c"""
+
+REST_DAYS_SQL = f"""
+WITH {_SIDES}
+SELECT team_id, match_id, match_date,
+       lag(match_id) OVER w AS previous_match_id,
+       CAST(date_diff('day', CAST(lag(match_date) OVER w AS DATE), CAST(match_date AS DATE)) AS INTEGER) AS rest_days
+FROM sides WHERE team_id IS NOT NULL
+WINDOW w AS (PARTITION BY team_id ORDER BY match_date ASC NULLS LAST, match_id)"""
+
+UNBEATEN_RUNS_SQL = f"""
+WITH {_SIDES},
+r AS (SELECT team_id, match_date, coalesce(result IN ('WIN', 'DRAW'), false) AS ok,
+             row_number() OVER w AS seq,
+             sum(CASE WHEN coalesce(result IN ('WIN', 'DRAW'), false) THEN 0 ELSE 1 END) OVER w AS island
+      FROM sides WHERE team_id IS NOT NULL
+      WINDOW w AS (PARTITION BY team_id ORDER BY match_date ASC NULLS LAST, match_id)),
+runs AS (SELECT team_id, island, count(*) AS len, min(seq) AS first_seq,
+                arg_min_null(match_date, seq) AS run_start, arg_max_null(match_date, seq) AS run_end
+         FROM r WHERE ok GROUP BY team_id, island),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY len DESC, first_seq) AS k
+                        FROM runs) WHERE k = 1),
+last AS (SELECT team_id, arg_max_null(ok, seq) AS ok, arg_max_null(island, seq) AS island FROM r GROUP BY team_id)
+SELECT l.team_id, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_unbeaten, b.run_start, b.run_end,
+       CAST(CASE WHEN l.ok THEN c.len ELSE 0 END AS INTEGER) AS current_unbeaten
+FROM last l LEFT JOIN best b ON l.team_id = b.team_id
+LEFT JOIN runs c ON c.team_id = l.team_id AND c.island = l.island"""
+
+CUMULATIVE_POINTS_SQL = f"""
+WITH {_SIDES}
+SELECT competition_code, season_id, team_id, match_id, match_date,
+       CAST(row_number() OVER w AS INTEGER) AS matches_after,
+       CAST(sum(points_earned) OVER w AS INTEGER) AS points_after,
+       CAST(sum(goals_scored - goals_conceded) OVER w AS INTEGER) AS goal_difference_after
+FROM sides WHERE team_id IS NOT NULL
+WINDOW w AS (PARTITION BY competition_code, season_id, team_id ORDER BY match_date ASC NULLS LAST, match_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+BIGGEST_WINS_SQL = f"""
+WITH {_STG},
+r AS (SELECT *, abs(home_score - away_score) AS margin,
+             row_number() OVER (ORDER BY abs(home_score - away_score) DESC, total_goals DESC, match_id) AS rn
+      FROM stg WHERE is_finished)
+SELECT CAST(rn AS INTEGER) AS rank, match_id, competition_code, match_date, home_team_name, away_team_name,
+       home_score, away_score, CAST(margin AS INTEGER) AS margin
+FROM r WHERE rn <= 20"""
+
+SCORER_TEAM_SHARE_SQL = f"""
+WITH {_SIDES}, {_LATEST_SCORERS},
+tg AS (SELECT competition_code, season_id, team_id, sum(goals_scored) AS g FROM sides
+       WHERE team_id IS NOT NULL GROUP BY ALL)
+SELECT l.competition_code, l.season_id, l.player_id, l.team_id, l.goals,
+       CAST(coalesce(tg.g, 0) AS BIGINT) AS team_goals,
+       CASE WHEN coalesce(tg.g, 0) <> 0 THEN CAST(l.goals AS DOUBLE) / tg.g END AS share
+FROM latest l LEFT JOIN tg ON l.competition_code = tg.competition_code AND l.season_id = tg.season_id
+ AND l.team_id = tg.team_id
+WHERE l.season_id IS NOT NULL AND l.team_id IS NOT NULL"""
+
+KNOCKOUT_REACH_SQL = f"""
+WITH {_STG},
+s AS (SELECT match_id, season_id, stage, home_team_id AS team_id FROM stg WHERE competition_code = 'WC'
+      UNION
+      SELECT match_id, season_id, stage, away_team_id FROM stg WHERE competition_code = 'WC'),
+k AS (SELECT *, list_position(['GROUP_STAGE', 'LAST_32', 'LAST_16', 'QUARTER_FINALS', 'SEMI_FINALS',
+                               'THIRD_PLACE', 'FINAL'], stage) AS known FROM s WHERE team_id IS NOT NULL)
+SELECT season_id, team_id, count(*) AS matches,
+       arg_max_null(stage, (CASE WHEN stage IS NULL THEN 0 WHEN known IS NULL THEN 1 ELSE known + 1 END,
+                       CASE WHEN known IS NULL THEN coalesce(stage, '') ELSE '' END)) AS furthest_stage
+FROM k GROUP BY season_id, team_id"""
+
+SEASON_SUMMARY_SQL = f"""
+WITH {_STG},
+t AS (SELECT competition_code, season_id, count(DISTINCT team_id) AS teams FROM (
+        SELECT competition_code, season_id, home_team_id AS team_id FROM stg
+        UNION ALL SELECT competition_code, season_id, away_team_id FROM stg) GROUP BY ALL),
+a AS (SELECT competition_code, season_id, count(*) AS matches, CAST(count(*) FILTER (WHERE is_finished) AS BIGINT) AS finished,
+             CAST(coalesce(sum(CASE WHEN is_finished THEN total_goals END), 0) AS BIGINT) AS goals,
+             min(match_date) AS first_kickoff, max(match_date) AS last_kickoff
+      FROM stg GROUP BY ALL)
+SELECT a.competition_code, a.season_id, a.matches, a.finished, a.goals,
+       CASE WHEN a.finished > 0 THEN {m.rounded_mean_sql('a.goals', 'a.finished')} END AS avg_goals,
+       a.first_kickoff, a.last_kickoff, t.teams
+FROM a JOIN t ON a.competition_code IS NOT DISTINCT FROM t.competition_code
+ AND a.season_id IS NOT DISTINCT FROM t.season_id"""
+
+FIXTURES_CALENDAR_SQL = """
+SELECT CAST(utc_date AS DATE) AS match_day, competition_code, status, count(*) AS matches
+FROM match_records GROUP BY ALL"""
+
+TEAM_SEASON_SUMMARY_SQL = f"""
+WITH {_SIDES},
+a AS (SELECT competition_code, season_id, team_id, team_name, {m.SUMMARY_SELECT_SQL}
+      FROM sides GROUP BY competition_code, season_id, team_id, team_name)
+SELECT a.competition_code, a.season_id, a.team_id, a.team_name, a.matches_played, a.wins, a.draws, a.losses,
+       a.total_points, a.goals_scored, a.goals_conceded, a.goal_difference, a.avg_goals_scored,
+       a.last_match_date, t.tla
+FROM a LEFT JOIN team_records t ON a.team_id = t.id"""
