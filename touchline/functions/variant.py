@@ -75,20 +75,26 @@ def read_field(doc: Column, path: str, kind: str) -> Column:
     return text_at(doc, path)
 
 
+# Type names (as ``schema_of_variant`` reports them) a field of each kind may hold;
+# VOID is JSON null and stands for an absent field too.
+NUMERIC_TYPES_PATTERN = r"^(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+
+
 def wrong_type(doc: Column, path: str, kind: str) -> Column:
-    """True when a present, non-null value cannot be stored as ``kind``."""
-    t = type_at(doc, path)
-    absent = t.isNull() | (t == "VOID")
+    """True when a present, non-null value cannot be stored as ``kind``.
+
+    Each field's type is read once; fractional numbers are accepted for integer
+    kinds (they are rounded on load), and dates and times must parse.
+    """
+    t = F.coalesce(type_at(doc, path), F.lit("VOID"))
     if kind in ("long", "int"):
-        numeric = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-        ok = numeric & read_field(doc, path, kind).isNotNull()
-    elif kind == "date":
-        ok = (t == "STRING") & date_at(doc, path).isNotNull()
-    elif kind == "timestamp":
-        ok = (t == "STRING") & timestamp_at(doc, path).isNotNull()
-    else:
-        ok = t == "STRING"
-    return ~(absent | ok)
+        return ~t.rlike(NUMERIC_TYPES_PATTERN)
+    if kind == "date":
+        return F.when(t == "VOID", F.lit(False)).when(t == "STRING", date_at(doc, path).isNull()).otherwise(True)
+    if kind == "timestamp":
+        return (F.when(t == "VOID", F.lit(False)).when(t == "STRING", timestamp_at(doc, path).isNull())
+                .otherwise(True))
+    return ~t.isin("VOID", "STRING")
 
 
 def too_long(doc: Column, path: str, limit: int | None) -> Column:

@@ -21,10 +21,32 @@ REASONS = ["malformed_json", "not_a_list", "missing_id", "wrong_type", "too_long
 DOC_META = ["file_path", "competition_code", "extraction_date", "endpoint", "fetched_at", "landed_at"]
 
 
+def spread(snapshots: DataFrame) -> DataFrame:
+    """Spread documents over every core when the scan yields fewer tasks than cores.
+
+    Landing files are few and large, so a scan of one Parquet file can arrive
+    as a single task while parsing and validation are CPU-bound. A round-robin
+    repartition with an explicit count (which adaptive execution keeps) fixes
+    that; a scan that is already wide enough is left as it is.
+    """
+    if snapshots.isStreaming:
+        return snapshots
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= cores:
+        return snapshots
+    return snapshots.repartition(cores * 2)
+
+
 def parse_documents(snapshots: DataFrame) -> DataFrame:
-    """Landing rows with ``doc`` (the body as a variant, NULL unless one JSON object) in place of ``body``."""
+    """Landing rows with ``doc`` (the body as a variant, NULL unless one JSON object) in place of ``body``.
+
+    The parse is the output of a one-element generator. Filters on values
+    derived from ``doc`` then stay above it: the optimizer cannot inline the
+    parse into each predicate (which would parse a body once per reference)
+    or push it back into the scan, ahead of the spread.
+    """
     cols = [c for c in snapshots.columns if c != "body"]
-    return snapshots.select(*cols, vj.parse_object(F.col("body")).alias("doc"))
+    return spread(snapshots).select(*cols, F.explode_outer(F.array(vj.parse_object(F.col("body")))).alias("doc"))
 
 
 def _any(arr: Column, pred) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_root
+
 # Largest number of batch rows (keys or slices) shipped to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -28,11 +30,32 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def fold_batch(batch: DataFrame, key: str, frozen: list[str], update_cols: list[str],
+               order: list[str]) -> DataFrame:
+    """Collapse batch rows to one per key: first frozen values and last updated values.
+
+    The fold keeps its order keys, so folds of separate batches merge again
+    with ``refold`` in any order: the merge is associative and commutative.
+    """
+    order_key = F.struct(*order)
+    return batch.groupBy(key).agg(
+        F.min_by(F.struct(*frozen), order_key).alias("_first"), F.min(order_key).alias("_first_key"),
+        F.max_by(F.struct(*update_cols), order_key).alias("_last"), F.max(order_key).alias("_last_key"))
+
+
+def refold(folds: DataFrame, key: str) -> DataFrame:
+    """Merge several folds of the same key into one."""
+    return folds.groupBy(key).agg(
+        F.min_by("_first", "_first_key").alias("_first"), F.min("_first_key").alias("_first_key"),
+        F.max_by("_last", "_last_key").alias("_last"), F.max("_last_key").alias("_last_key"))
+
+
 def upsert(state: DataFrame, batch: DataFrame, key: str, update_cols: list[str], order: list[str],
            loaded_at, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Insert new keys and update only ``update_cols`` of known keys, as ordered statements would.
@@ -43,14 +66,21 @@ def upsert(state: DataFrame, batch: DataFrame, key: str, update_cols: list[str],
     row, then the updated columns from its last. Touched rows get ``loaded_at``
     as ``extracted_at``; untouched rows are copied unchanged.
     """
+    frozen = [c for c in state.columns if c not in update_cols and c not in (key, "extracted_at")]
+    folded = materialize(fold_batch(batch, key, frozen, update_cols, order))
+    return apply_fold(state, folded, key, update_cols, loaded_at, max_broadcast_rows)
+
+
+def apply_fold(state: DataFrame, folded: DataFrame, key: str, update_cols: list[str], loaded_at,
+               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Merge a folded batch (one row per key) into the state; see ``upsert``.
+
+    When the fold passes the row-count check, the state is probed against the
+    broadcast fold and never shuffled; otherwise both sides are sort-merged.
+    ``loaded_at`` None keeps the folded rows' own ``extracted_at`` unset (NULL).
+    """
     columns = state.columns
-    frozen = [c for c in columns if c not in update_cols and c not in (key, "extracted_at")]
-    order_key = F.struct(*order)
-    folded = batch.groupBy(key).agg(
-        F.min_by(F.struct(*frozen), order_key).alias("_first"),
-        F.max_by(F.struct(*update_cols), order_key).alias("_last"))
-    folded = _materialize(folded)
-    stamp = loaded_at_literal(loaded_at)
+    stamp = loaded_at_literal(loaded_at) if loaded_at is not None else F.lit(None).cast("timestamp_ntz")
 
     def pick(c: str, touched: Column, from_state: Column) -> Column:
         if c == key:
@@ -125,7 +155,7 @@ def replace_slices(state: DataFrame, entries: DataFrame, slice_docs: DataFrame,
     kept_docs = (slice_docs.withColumn("_rank", F.when(keyed, F.row_number().over(newest)).otherwise(F.lit(1)))
                  .where(F.col("_rank") == 1).drop("_rank"))
     kept_docs = document_offsets(kept_docs, ["_seq"], "_rows")
-    kept_docs = _materialize(kept_docs)
+    kept_docs = materialize(kept_docs)
     small = fits_broadcast(kept_docs, max_broadcast_rows)
 
     replaced = kept_docs.where(keyed).select(*slice_keys).distinct()

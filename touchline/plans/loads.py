@@ -109,7 +109,7 @@ def _sequence(selected: DataFrame, codes: list[str]) -> DataFrame:
 def checked_documents(spark: SparkSession, selected: DataFrame, codes: list[str]) -> DataFrame:
     """Sequenced, parsed and validated documents of one load, materialized once."""
     parsed = docs_op.parse_documents(_sequence(selected, codes))
-    return docs_op.validate_documents(parsed).checkpoint(eager=True)
+    return merge.materialize(docs_op.validate_documents(parsed))
 
 
 def _write(df: DataFrame, path: str) -> tuple[str, ...]:
@@ -363,7 +363,7 @@ def _all_documents_checked(spark: SparkSession, root: str) -> DataFrame:
     snaps = tables.snapshot_files(spark, root)
     meta = snaps.select("file_path", F.row_number().over(Window.orderBy(*DOC_ORDER)).cast("int").alias("_seq"))
     parsed = docs_op.parse_documents(snaps.join(F.broadcast(meta), "file_path"))
-    return docs_op.validate_documents(parsed).checkpoint(eager=True)
+    return merge.materialize(docs_op.validate_documents(parsed))
 
 
 def _batch_loaded_at(snaps: DataFrame) -> str:

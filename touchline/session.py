@@ -7,6 +7,7 @@ every executor can reach, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,20 +39,21 @@ def build_session(master: str = "local[8]", app_name: str = "touchline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, registered for ``checkpoint()``.
 
-    The setting is read from the session; it is an error to run a job that
-    persists data when the cluster names no shared folder.
+    The setting is read from the session. Only a local-mode session (tests,
+    a laptop) that names none gets a fresh scratch folder; on a cluster an
+    unset folder is an error, since executor-local folders do not survive the
+    loss of an executor.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:  # sparkContext is unavailable on some session kinds
-        root = None
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        root = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
