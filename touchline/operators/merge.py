@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint_root
+from touchline.session import work_dir
 
 # Largest number of batch rows (keys or slices) shipped to every executor.
 BROADCAST_MAX_ROWS = 200_000
@@ -31,9 +31,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared checkpoint folder and scan it back.
+
+    The returned DataFrame starts from a plain Parquet scan, so its plan keeps
+    no reference to how it was computed: iterative jobs stay at a constant plan
+    size, and a lost executor costs a re-read rather than a recomputation.
+    """
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fold_batch(batch: DataFrame, key: str, frozen: list[str], update_cols: list[str],

@@ -33,14 +33,18 @@ def _decided(matches: DataFrame) -> DataFrame:
 
 # Random-walk strength ranking ------------------------------------------------------------
 
-def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                          max_iterations: int = 300, check_every: int = 5) -> DataFrame:
+def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+                          max_iterations: int = 400, steps_per_pass: int = 20) -> DataFrame:
     """Stationary score of a random walk that follows losses to the teams that inflicted them.
 
     Each decided match adds weight 1 from loser to winner, or 0.5 each way for a
-    draw. Scores solve s = (1 - d)/N + d * (s P + dangling mass / N) and sum to
-    one; power iteration stops once the L1 change falls below ``tolerance``.
-    Only team-level tables (nodes and weighted edges) take part in the loop.
+    draw. The score solves s = (1 - d)/N + d * (s P + dangling mass / N) and
+    sums to one. Both uniform terms are the same for every team, so s is
+    proportional to the solution of y = 1/N + d * y P, which is iterated without
+    any per-step global sum and normalised once at the end. Each pass unrolls
+    several steps over the team-level tables and writes the result, so plans
+    stay small; iteration stops when a pass changes no score by more than
+    ``tolerance``.
     """
     spark = matches.sparkSession
     games = _decided(matches)
@@ -52,43 +56,51 @@ def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance:
                  F.when(w == fb.AWAY_TEAM, 1.0).when(w == fb.DRAW, 0.5).otherwise(0.0).alias("w")))))
     edges = edges.where(F.col("w") > 0).groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = materialize(edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    nodes = games.select(F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).distinct()
-    nodes = materialize(nodes.join(out_weight.select(F.col("src").alias("team_id"), F.lit(False).alias("dangling")),
-                                   "team_id", "left").select("team_id", F.col("dangling").isNull().alias("dangling")))
+    transitions = materialize(edges.join(out_weight, "src")
+                              .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p")))
+    nodes = materialize(games.select(F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).distinct())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "team_id bigint, score double, rank int")
-    scores = materialize(nodes.select("team_id", "dangling", F.lit(1.0 / n).alias("score")))
-    for step in range(1, max_iterations + 1):
-        dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-        flow = (transitions.join(scores.select(F.col("team_id").alias("src"), "score"), "src")
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-        updated = (scores.join(flow, scores.team_id == flow.dst, "left")
-                   .select("team_id", "dangling", "score",
-                           (F.lit((1 - damping) / n) + F.lit(damping)
-                            * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("next")))
-        updated = materialize(updated)
-        done = step % check_every == 0 and updated.agg(F.sum(F.abs(F.col("next") - F.col("score")))).first()[0] < tolerance
-        scores = updated.select("team_id", "dangling", F.col("next").alias("score"))
-        if done:
+    base = F.lit(1.0 / n)
+    scores = nodes.select("team_id", base.alias("y"))
+    for _ in range(0, max_iterations, steps_per_pass):
+        previous = scores
+        current = scores
+        for _ in range(steps_per_pass):
+            flow = (transitions.join(current.select(F.col("team_id").alias("src"), "y"), "src")
+                    .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("inflow")))
+            current = (nodes.join(flow, nodes.team_id == flow.dst, "left")
+                       .select("team_id", (base + F.coalesce("inflow", F.lit(0.0))).alias("y")))
+        scores = materialize(current)
+        change = (scores.join(previous.withColumnRenamed("y", "y_prev"), "team_id")
+                  .agg(F.max(F.abs(F.col("y") - F.col("y_prev")))).first()[0])
+        if change is not None and change < tolerance:
             break
+    total = scores.agg(F.sum("y")).first()[0]
     ranked = Window.orderBy(F.desc("score"))
-    return scores.select("team_id", "score", F.rank().over(ranked).cast("int").alias("rank"))
+    return (scores.select("team_id", (F.col("y") / F.lit(total)).alias("score"))
+            .select("team_id", "score", F.rank().over(ranked).cast("int").alias("rank")))
 
 
 # Outcome model ----------------------------------------------------------------------------
 
-FORM_FEATURES = ["ppg", "gd_pg", "gf_pg", "played"]
+FORM_FEATURES = ["ppg", "gd_pg", "played"]
+
+# Pseudo-matches of average form blended into a team's season-to-date record, so
+# a team with few matches so far is pulled towards the average.
+FORM_PRIOR_MATCHES = 5.0
+AVERAGE_POINTS = 1.37
 
 
 def _pre_kickoff_form(matches: DataFrame) -> DataFrame:
-    """Each team's record from finished matches that kicked off strictly before each of its matches.
+    """Each team's season-to-date record from finished matches that kicked off before each of its matches.
 
-    One row per (match, side) of every match with a kickoff, finished or not;
-    windows are partitioned by team and ordered by kickoff time, with frames
-    ending just before the current kickoff, so no match sees its own result or
-    anything later.
+    Team strength shifts between seasons, so the record covers the current
+    competition season only. One row per (match, side) of every match with a
+    kickoff, finished or not; windows are partitioned by team, competition and
+    season and ordered by kickoff time, with frames ending just before the
+    current kickoff, so no match sees its own result or anything later.
     """
     stg = m.stg_matches(matches).where(F.col("match_date").isNotNull())
     finished = F.col("is_finished")
@@ -98,39 +110,37 @@ def _pre_kickoff_form(matches: DataFrame) -> DataFrame:
         res = fb.side_result(w, own, other)
         return F.struct(F.col(f"{team}_team_id").alias("team_id"), F.lit(tag).alias("side"),
                         F.when(finished, fb.points_for(res)).alias("pts"),
-                        F.when(finished, F.col(f"{team}_score") - F.col(f"{opp}_score")).alias("gd"),
-                        F.when(finished, F.col(f"{team}_score")).alias("gf"))
+                        F.when(finished, F.col(f"{team}_score") - F.col(f"{opp}_score")).alias("gd"))
 
-    sides = (stg.select("match_id", F.unix_micros(F.col("match_date").cast("timestamp")).alias("t"),
+    sides = (stg.select("match_id", "competition_code", "season_id",
+                        F.unix_micros(F.col("match_date").cast("timestamp")).alias("t"),
                         F.inline(F.array(side("home", "away", fb.HOME_TEAM, fb.AWAY_TEAM, "home"),
                                          side("away", "home", fb.AWAY_TEAM, fb.HOME_TEAM, "away"))))
              .where(F.col("team_id").isNotNull()))
-    before = Window.partitionBy("team_id").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy("team_id", "competition_code", "season_id").orderBy("t")
+              .rangeBetween(Window.unboundedPreceding, -1))
     played = F.count("pts").over(before)
+    k = F.lit(FORM_PRIOR_MATCHES)
     return sides.select(
         "match_id", "side", played.cast("double").alias("played"),
-        F.coalesce(F.sum("pts").over(before) / played, F.lit(0.0)).alias("ppg"),
-        F.coalesce(F.sum("gd").over(before) / played, F.lit(0.0)).alias("gd_pg"),
-        F.coalesce(F.sum("gf").over(before) / played, F.lit(0.0)).alias("gf_pg"))
+        ((F.coalesce(F.sum("pts").over(before), F.lit(0)) + k * AVERAGE_POINTS) / (played + k)).alias("ppg"),
+        (F.coalesce(F.sum("gd").over(before), F.lit(0)) / (played + k)).alias("gd_pg"))
 
 
 def outcome_features(matches: DataFrame) -> DataFrame:
-    """Matches with both sides' pre-kickoff form as model features."""
+    """Matches with both sides' pre-kickoff season form as model features."""
     form = _pre_kickoff_form(matches)
     home = form.where(F.col("side") == "home").select("match_id", *[F.col(c).alias(f"home_{c}") for c in FORM_FEATURES])
     away = form.where(F.col("side") == "away").select("match_id", *[F.col(c).alias(f"away_{c}") for c in FORM_FEATURES])
     stg = m.stg_matches(matches).select("match_id", "match_date", "status", "is_finished", "winner")
     joined = stg.join(home, "match_id", "left").join(away, "match_id", "left")
-    cols = [f"{s}_{c}" for s in ("home", "away") for c in FORM_FEATURES]
-    joined = joined.fillna(0.0, subset=cols)
-    return joined.withColumn("log_home_played", F.log1p("home_played")).withColumn(
-        "log_away_played", F.log1p("away_played")).withColumn(
-        "ppg_diff", F.col("home_ppg") - F.col("away_ppg")).withColumn(
-        "gd_diff", F.col("home_gd_pg") - F.col("away_gd_pg"))
+    joined = joined.fillna({"home_ppg": AVERAGE_POINTS, "away_ppg": AVERAGE_POINTS, "home_gd_pg": 0.0,
+                            "away_gd_pg": 0.0, "home_played": 0.0, "away_played": 0.0})
+    return (joined.withColumn("ppg_diff", F.col("home_ppg") - F.col("away_ppg"))
+            .withColumn("gd_diff", F.col("home_gd_pg") - F.col("away_gd_pg")))
 
 
-MODEL_INPUTS = ["home_ppg", "away_ppg", "home_gd_pg", "away_gd_pg", "home_gf_pg", "away_gf_pg",
-                "log_home_played", "log_away_played", "ppg_diff", "gd_diff"]
+MODEL_INPUTS = ["ppg_diff", "gd_diff"]
 
 
 def _label() -> F.Column:
@@ -185,64 +195,81 @@ def outcome_log_loss(matches: DataFrame, cutoff: str = "2026-07-01", until: str
 
 # Poisson goal strength model ---------------------------------------------------------------
 
-def goal_strength_model(matches: DataFrame, iterations: int = 60, tolerance: float = 1e-9) -> DataFrame:
+def _damped(previous, proposed):
+    """Geometric mean of the previous and proposed value.
+
+    Updating attack, defence and home factor simultaneously lets a common scale
+    error flip sign every step; averaging on the log scale removes that
+    oscillation and leaves the fixed point unchanged.
+    """
+    return F.when((previous > 0) & (proposed > 0), F.sqrt(previous * proposed)).otherwise(proposed)
+
+
+def goal_strength_model(matches: DataFrame, max_iterations: int = 30, tolerance: float = 1e-5,
+                        check_every: int = 5) -> DataFrame:
     """Attack and defence strength per team and one home factor explaining goals scored.
 
-    Goals of a side are modelled as Poisson with mean attack(team) * defence(opponent)
-    * home (home side only). The maximum-likelihood fit alternates closed-form
-    updates, each a distributed aggregation over team sides joined to the
-    team-level strengths; attacks are normalised to a geometric mean of 1.
-    Output per team: attack, defence (goals conceded relative to an average
-    side), expected goals for and against per match against an average
-    opponent on neutral ground, and matches used.
+    Goals of a side are modelled as Poisson with mean attack(team) *
+    defence(opponent) * home (home side only). The maximum-likelihood fit
+    iterates the closed-form scaling updates simultaneously, damped on the log
+    scale: each step is a single aggregation over team sides joined to the team-level strengths
+    (one row per team), checkpointed to keep lineage short. Attacks are
+    normalised to a geometric mean of one at the end. Output per team: attack,
+    defence (relative to an average side), the shared home factor, expected
+    goals for and against per match against an average opponent on neutral
+    ground, and the matches used.
     """
-    spark = matches.sparkSession
     games = _decided(matches)
     sides = materialize(games.select(F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("away_team_id").alias("opp_id"),
-                 F.lit(1).alias("home"), F.col("home_score").cast("double").alias("goals")),
+                 F.lit(True).alias("home"), F.col("home_score").cast("double").alias("goals")),
         F.struct(F.col("away_team_id").alias("team_id"), F.col("home_team_id").alias("opp_id"),
-                 F.lit(0).alias("home"), F.col("away_score").cast("double").alias("goals"))))))
-    teams = materialize(sides.groupBy("team_id").agg(
-        F.sum("goals").alias("scored"), F.count(F.lit(1)).alias("matches")).join(
-        sides.groupBy(F.col("opp_id").alias("team_id")).agg(F.sum("goals").alias("conceded")), "team_id", "full_outer")
-        .fillna(0.0, subset=["scored", "conceded"]))
-    strengths = teams.select("team_id", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence"))
+                 F.lit(False).alias("home"), F.col("away_score").cast("double").alias("goals"))))))
+    totals = materialize(
+        sides.groupBy("team_id").agg(F.sum("goals").alias("scored"), F.count(F.lit(1)).alias("matches"))
+        .join(sides.groupBy(F.col("opp_id").alias("team_id")).agg(F.sum("goals").alias("conceded")), "team_id"))
+    home_goals = sides.where("home").agg(F.sum("goals")).first()[0] or 0.0
+    strengths = materialize(totals.select("team_id", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence")))
     home = 1.0
-    for _ in range(iterations):
-        att = strengths.select(F.col("team_id").alias("opp_id"), F.col("attack").alias("opp_attack"),
-                               F.col("defence").alias("opp_defence"))
-        exposure = sides.join(att, "opp_id").withColumn("h", F.when(F.col("home") == 1, F.lit(home)).otherwise(1.0))
-        attack = exposure.groupBy("team_id").agg(F.sum(F.col("opp_defence") * F.col("h")).alias("a_den"))
-        new = (teams.join(attack, "team_id", "left")
-               .select("team_id", (F.col("scored") / F.col("a_den")).alias("attack"), "conceded"))
-        geo = new.where(F.col("attack") > 0).agg(F.exp(F.avg(F.log("attack")))).first()[0] or 1.0
-        new = new.withColumn("attack", F.col("attack") / geo)
-        own = new.select(F.col("team_id").alias("opp_id"), F.col("attack").alias("opp_attack"))
-        conceded_den = (sides.join(own, "opp_id")
-                        .withColumn("h", F.when(F.col("home") == 0, F.lit(home)).otherwise(1.0))
-                        .groupBy("team_id").agg(F.sum(F.col("opp_attack") * F.col("h")).alias("d_den")))
-        new = materialize(new.join(conceded_den, "team_id", "left")
-                          .select("team_id", "attack", (F.col("conceded") / F.col("d_den")).alias("defence")))
-        ratio = (sides.where(F.col("home") == 1)
-                 .join(new.select("team_id", "attack"), "team_id")
-                 .join(new.select(F.col("team_id").alias("opp_id"), F.col("defence").alias("opp_defence")), "opp_id")
-                 .agg(F.sum("goals").alias("g"), F.sum(F.col("attack") * F.col("opp_defence")).alias("e")).first())
-        next_home = float(ratio["g"] / ratio["e"]) if ratio["e"] else 1.0
-        change = strengths.join(new.withColumnRenamed("attack", "a2").withColumnRenamed("defence", "d2"), "team_id").agg(
-            F.max(F.greatest(F.abs(F.col("attack") - F.col("a2")), F.abs(F.col("defence") - F.col("d2"))))).first()[0]
-        strengths, converged = new, (change or 0.0) < tolerance and abs(next_home - home) < tolerance
-        home = next_home
-        if converged:
+    for step in range(1, max_iterations + 1):
+        own = strengths.select("team_id", F.col("attack").alias("a"))
+        opp = strengths.select(F.col("team_id").alias("opp_id"), F.col("defence").alias("d"))
+        h = F.when(F.col("home"), F.lit(home)).otherwise(F.lit(1.0))
+        # Each side contributes exposure to its team's attack, to its opponent's
+        # defence, and (home sides only) to the home factor.
+        rows = sides.join(own, "team_id").join(opp, "opp_id").select(F.inline(F.array(
+            F.struct(F.col("team_id").alias("key"), F.lit("a").alias("part"), (F.col("d") * h).alias("x")),
+            F.struct(F.col("opp_id").alias("key"), F.lit("d").alias("part"), (F.col("a") * h).alias("x")),
+            F.struct(F.lit(None).cast("long").alias("key"), F.lit("h").alias("part"),
+                     F.when(F.col("home"), F.col("a") * F.col("d")).otherwise(F.lit(0.0)).alias("x")))))
+        exposure = materialize(rows.groupBy("key", "part").agg(F.sum("x").alias("x")))
+        home_exposure = exposure.where(F.col("part") == "h").first()["x"]
+        a_den = exposure.where(F.col("part") == "a").select(F.col("key").alias("team_id"), F.col("x").alias("a_den"))
+        d_den = exposure.where(F.col("part") == "d").select(F.col("key").alias("team_id"), F.col("x").alias("d_den"))
+        raw_a = F.coalesce(F.try_divide(F.col("scored"), F.col("a_den")), F.lit(0.0))
+        raw_d = F.coalesce(F.try_divide(F.col("conceded"), F.col("d_den")), F.lit(0.0))
+        updated = materialize(
+            totals.join(a_den, "team_id").join(d_den, "team_id").join(strengths, "team_id")
+            .select("team_id", F.col("attack").alias("prev_a"), F.col("defence").alias("prev_d"),
+                    _damped(F.col("attack"), raw_a).alias("attack"), _damped(F.col("defence"), raw_d).alias("defence")))
+        next_home = (home * (home_goals / home_exposure)) ** 0.5 if home_exposure else 1.0
+        done = False
+        if step % check_every == 0:
+            change = updated.agg(F.max(F.greatest(F.abs(F.col("attack") * F.col("defence")
+                                                        - F.col("prev_a") * F.col("prev_d")),
+                                                  F.abs(F.col("attack") - F.col("prev_a"))))).first()[0]
+            done = (change or 0.0) < tolerance and abs(next_home - home) < tolerance
+        strengths, home = updated.select("team_id", "attack", "defence"), next_home
+        if done:
             break
-    base = teams.agg((F.sum("scored") / F.sum("matches")).alias("rate")).first()["rate"] or 0.0
-    mean_defence = strengths.agg(F.exp(F.avg(F.log(F.when(F.col("defence") > 0, F.col("defence")))))).first()[0] or 1.0
-    scale = base / mean_defence if mean_defence else 0.0
-    out = strengths.join(teams.select("team_id", "matches"), "team_id")
-    return out.select("team_id", "attack", (F.col("defence") / F.lit(mean_defence)).alias("defence"),
+    geo = strengths.where(F.col("attack") > 0).agg(F.exp(F.avg(F.log("attack")))).first()[0] or 1.0
+    normalised = strengths.select("team_id", (F.col("attack") / geo).alias("attack"), (F.col("defence") * geo).alias("defence"))
+    mean_defence = (normalised.where(F.col("defence") > 0).agg(F.exp(F.avg(F.log("defence")))).first()[0] or 1.0)
+    out = normalised.join(totals.select("team_id", "matches"), "team_id")
+    return out.select("team_id", "attack", (F.col("defence") / mean_defence).alias("defence"),
                       F.lit(home).alias("home_advantage"),
-                      (F.col("attack") * F.lit(scale) * F.lit(mean_defence)).alias("expected_goals_for"),
-                      (F.col("defence") * F.lit(scale)).alias("expected_goals_against"),
+                      (F.col("attack") * mean_defence).alias("expected_goals_for"),
+                      F.col("defence").alias("expected_goals_against"),
                       F.col("matches").cast("long").alias("matches"))
 
 

@@ -26,9 +26,15 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[8]", app_name: str = "touchline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+    """Create (or reuse) a session with the library's settings.
+
+    In local mode the driver JVM also runs every task, so it gets the memory
+    a small executor would have.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = "8g"
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
