@@ -21,20 +21,20 @@ REASONS = ["malformed_json", "not_a_list", "missing_id", "wrong_type", "too_long
 DOC_META = ["file_path", "competition_code", "extraction_date", "endpoint", "fetched_at", "landed_at"]
 
 
-def spread(snapshots: DataFrame) -> DataFrame:
-    """Spread documents over every core when the scan yields fewer tasks than cores.
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer tasks than cores.
 
     Landing files are few and large, so a scan of one Parquet file can arrive
-    as a single task while parsing and validation are CPU-bound. A round-robin
-    repartition with an explicit count (which adaptive execution keeps) fixes
-    that; a scan that is already wide enough is left as it is.
+    as a single task while JSON parsing is CPU-bound. A round-robin repartition
+    with an explicit count (which adaptive execution keeps) fixes that; a scan
+    that is already wide enough is left as it is.
     """
-    if snapshots.isStreaming:
-        return snapshots
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() >= cores:
-        return snapshots
-    return snapshots.repartition(cores * 2)
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores * 2)
 
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:

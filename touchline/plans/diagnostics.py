@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
 from touchline.functions import variant as vj
+from touchline.operators.documents import spread
 from touchline.sources import tables
 
 NOT_PLAYED_STATUSES = ["SCHEDULED", "TIMED", "IN_PLAY", "PAUSED", "LIVE"]
@@ -111,8 +112,14 @@ def _text(c: Column) -> Column:
 
 
 def payload_consistency(matches: DataFrame) -> DataFrame:
-    """Raw matches whose typed columns differ from the payload they were loaded from."""
-    doc = vj.parse_object(F.col("raw_payload"))
+    """Raw matches whose typed columns differ from the payload they were loaded from.
+
+    Each payload is parsed once (behind a one-element generator, so the parse
+    is not repeated per compared field) after spreading the rows over all
+    cores, since parsing dominates the cost.
+    """
+    parsed = spread(matches).select("*", F.explode_outer(F.array(vj.parse_object(F.col("raw_payload")))).alias("_doc"))
+    doc = F.col("_doc")
     fmt = "yyyy-MM-dd HH:mm:ss"
     payload_kick = vj.timestamp_at(doc, "$.utcDate")
     pairs = [
@@ -133,7 +140,7 @@ def payload_consistency(matches: DataFrame) -> DataFrame:
     bad_doc = F.struct(F.lit("raw_payload").alias("column_name"), F.lit(None).cast("string").alias("column_value"),
                        F.lit(None).cast("string").alias("payload_value"), F.lit(True).alias("differs"))
     checks = F.when(doc.isNull(), F.array(bad_doc)).otherwise(F.array(*items))
-    return (matches.select("id", F.inline(checks)).where("differs")
+    return (parsed.select("id", F.inline(checks)).where("differs")
             .select("id", "column_name", "column_value", "payload_value"))
 
 
