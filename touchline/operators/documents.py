@@ -158,7 +158,7 @@ def _read(elem: Column, f: Field) -> Column:
 
 
 def _order_cols(docs: DataFrame) -> list[str]:
-    return [c for c in ("extraction_date", "fetched_at") if c in docs.columns]
+    return [c for c in ("extraction_date", "fetched_at", "_seq") if c in docs.columns]
 
 
 def flatten_matches(docs: DataFrame) -> DataFrame:

@@ -107,9 +107,27 @@ def _sequence(selected: DataFrame, codes: list[str]) -> DataFrame:
 
 
 def checked_documents(spark: SparkSession, selected: DataFrame, codes: list[str]) -> DataFrame:
-    """Sequenced, parsed and validated documents of one load, materialized once."""
-    parsed = docs_op.parse_documents(_sequence(selected, codes))
-    return merge.materialize(docs_op.validate_documents(parsed))
+    """Sequenced documents of one load with their verdicts (``reason``, ``records``) and parsed body.
+
+    See ``with_verdicts``.
+    """
+    return with_verdicts(_sequence(selected, codes))
+
+
+def with_verdicts(sequenced: DataFrame) -> DataFrame:
+    """Parsed documents carrying a verdict computed and written once.
+
+    Validation runs once over the documents and only its small result (one
+    row per document: order, reason, input rows) is written. The returned
+    frame re-parses bodies lazily and joins that verdict back, so later steps
+    filter on a stored column instead of re-deriving the rules, and nothing
+    writes parsed documents.
+    """
+    verdicts = merge.materialize(docs_op.validate_documents(docs_op.parse_documents(sequenced))
+                                 .select("file_path", "reason", "records"))
+    small = merge.fits_broadcast(verdicts)
+    joined = sequenced.join(F.broadcast(verdicts) if small else verdicts, "file_path")
+    return docs_op.parse_documents(joined)
 
 
 def _write(df: DataFrame, path: str) -> tuple[str, ...]:
@@ -127,16 +145,14 @@ def apply_documents(spark: SparkSession, state: RawState, checked: DataFrame, lo
     next_state = state
     by_ep = {e: checked.where(F.col("endpoint") == e) for e in schemas.ENDPOINTS}
 
-    matches_batch = docs_op.flatten_matches(by_ep["matches"].drop("reason")).join(
-        checked.select("file_path", "_seq"), "file_path")
+    matches_batch = docs_op.flatten_matches(by_ep["matches"])
     if not matches_batch.isEmpty():
         prior = state.read(spark, "matches")
         new = merge.upsert(prior, matches_batch.drop("file_path", "extraction_date", "fetched_at"),
                            "id", MATCH_UPDATE_COLS, ["_seq", "position"], loaded_at)
         next_state = replace(next_state, matches=_write(new, f"{out_root}/match_records.parquet"))
 
-    teams_batch = docs_op.flatten_teams(by_ep["teams"].drop("reason")).join(
-        checked.select("file_path", "_seq"), "file_path")
+    teams_batch = docs_op.flatten_teams(by_ep["teams"])
     if not teams_batch.isEmpty():
         prior = state.read(spark, "teams")
         new = merge.upsert(prior, teams_batch.drop("file_path", "extraction_date", "fetched_at"),
@@ -174,7 +190,7 @@ def _standing_entries(docs: DataFrame) -> DataFrame:
     groups = docs.select("file_path", F.transform(
         F.coalesce(F.try_variant_get(F.col("doc"), "$.standings", "array<variant>"), F.array().cast("array<variant>")),
         lambda g: F.coalesce(F.size(F.try_variant_get(g, "$.table", "array<variant>")), F.lit(0))).alias("_sizes"))
-    flat = docs_op.flatten_standings(docs.drop("reason"))
+    flat = docs_op.flatten_standings(docs)
     starts = groups.select("file_path", F.transform(
         "_sizes", lambda s, i: F.aggregate(F.slice("_sizes", 1, i), F.lit(0), lambda a, b: a + b)).alias("_starts"))
     return (flat.join(starts, "file_path")
@@ -184,7 +200,7 @@ def _standing_entries(docs: DataFrame) -> DataFrame:
 
 
 def _scorer_entries(docs: DataFrame) -> DataFrame:
-    return docs_op.flatten_scorers(docs.drop("reason")).withColumn("_index", F.col("position").cast("long"))
+    return docs_op.flatten_scorers(docs).withColumn("_index", F.col("position").cast("long"))
 
 
 def audit_rows(checked: DataFrame, loaded_at, first_id: int) -> DataFrame:
@@ -207,7 +223,8 @@ def snapshot_load(spark: SparkSession, state: RawState, snapshots: DataFrame, co
     an error and nothing after it is applied or logged.
     """
     checked = checked_documents(spark, select_documents(snapshots, codes, extraction_date), codes)
-    failed_seq, failed_file = (checked.where(F.col("reason").isNotNull())
+    verdicts = checked.select("file_path", "_seq", "reason")
+    failed_seq, failed_file = (verdicts.where(F.col("reason").isNotNull())
                                .agg(F.min_by(F.struct("_seq", "file_path"), "_seq").alias("f")).first()[0] or (None, None))
     applied = checked if failed_seq is None else checked.where(F.col("_seq") < failed_seq)
     logged = checked if failed_seq is None else checked.where(F.col("_seq") <= failed_seq)
@@ -362,8 +379,7 @@ def _all_documents_checked(spark: SparkSession, root: str) -> DataFrame:
     """Every landed document, validated and numbered in (date, fetch time, path) order."""
     snaps = tables.snapshot_files(spark, root)
     meta = snaps.select("file_path", F.row_number().over(Window.orderBy(*DOC_ORDER)).cast("int").alias("_seq"))
-    parsed = docs_op.parse_documents(snaps.join(F.broadcast(meta), "file_path"))
-    return merge.materialize(docs_op.validate_documents(parsed))
+    return with_verdicts(snaps.join(F.broadcast(meta), "file_path"))
 
 
 def _batch_loaded_at(snaps: DataFrame) -> str:
@@ -374,7 +390,7 @@ def upserted_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     """Prior match state, the merged state written as a table, and the batch ids."""
     checked = _all_documents_checked(spark, root)
     valid = checked.where(F.col("reason").isNull() & (F.col("endpoint") == "matches"))
-    batch = docs_op.flatten_matches(valid.drop("reason")).join(checked.select("file_path", "_seq"), "file_path")
+    batch = docs_op.flatten_matches(valid)
     prior = tables.matches(spark, root)
     new = merge.upsert(prior, batch.drop("file_path", "extraction_date", "fetched_at"), "id", MATCH_UPDATE_COLS,
                        ["_seq", "position"], _batch_loaded_at(tables.snapshot_files(spark, root)))
@@ -395,7 +411,7 @@ def run_match_change_log(spark: SparkSession, root: str) -> DataFrame:
 def run_upsert_teams(spark: SparkSession, root: str) -> DataFrame:
     checked = _all_documents_checked(spark, root)
     valid = checked.where(F.col("reason").isNull() & (F.col("endpoint") == "teams"))
-    batch = docs_op.flatten_teams(valid.drop("reason")).join(checked.select("file_path", "_seq"), "file_path")
+    batch = docs_op.flatten_teams(valid)
     new = merge.upsert(tables.teams(spark, root), batch.drop("file_path", "extraction_date", "fetched_at"), "id",
                        TEAM_UPDATE_COLS, ["_seq", "position"], _batch_loaded_at(tables.snapshot_files(spark, root)))
     path = f"{work_dir(spark, 'upsert-teams')}/team_records.parquet"

@@ -155,10 +155,9 @@ def _fold_and_record(folds_dir: str, rejected_dir: str):
     """Per micro-batch: record rejected documents and write the batch's per-id fold."""
     def write(documents: DataFrame, batch_id: int) -> None:
         checked = docs_op.validate_documents(docs_op.parse_documents(documents.where(F.col("endpoint") == "matches")))
-        checked = merge.materialize(checked)
         (checked.where(F.col("reason").isNotNull()).select(*docs_op.DOC_META, "reason")
          .write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}"))
-        batch = docs_op.flatten_matches(checked.drop("reason"))
+        batch = docs_op.flatten_matches(checked)
         fold = merge.fold_batch(batch, "id", _match_frozen_cols(), MATCH_UPDATE_COLS, ORDER)
         fold.write.mode("overwrite").parquet(f"{folds_dir}/batch_id={batch_id}")
     return write
