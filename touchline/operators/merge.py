@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from touchline.session import work_dir
 
-# Largest number of batch rows (keys or slices) shipped to every executor.
-BROADCAST_MAX_ROWS = 200_000
+# Largest number of batch rows (keys or slices) shipped to every executor. A
+# folded match row carries its payload (about 1.5 KB), so this bounds a
+# broadcast at roughly 75 MB.
+BROADCAST_MAX_ROWS = 50_000
 
 
 def loaded_at_literal(loaded_at) -> Column:

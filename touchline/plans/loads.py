@@ -376,10 +376,13 @@ def run_flatten_scorers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_documents_checked(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed document, validated and numbered in (date, fetch time, path) order."""
+    """Every landed document, validated, with its apply order as a sortable (date, fetch time, path) key.
+
+    The key is the struct itself rather than a dense number, so ordering the
+    whole landing history needs no single-task window.
+    """
     snaps = tables.snapshot_files(spark, root)
-    meta = snaps.select("file_path", F.row_number().over(Window.orderBy(*DOC_ORDER)).cast("int").alias("_seq"))
-    return with_verdicts(snaps.join(F.broadcast(meta), "file_path"))
+    return with_verdicts(snaps.withColumn("_seq", F.struct(*DOC_ORDER)))
 
 
 def _batch_loaded_at(snaps: DataFrame) -> str:
