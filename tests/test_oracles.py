@@ -37,6 +37,7 @@ CASES = {
     "season_summary": (reports.run_season_summary, reports.SEASON_SUMMARY_SQL),
     "fixtures_calendar": (reports.run_fixtures_calendar, reports.FIXTURES_CALENDAR_SQL),
     "team_season_summary": (reports.run_team_season_summary, reports.TEAM_SEASON_SUMMARY_SQL),
+    "fixture_congestion": (reports.run_fixture_congestion, reports.FIXTURE_CONGESTION_SQL),
     "team_lookup_misses": (diagnostics.run_team_lookup_misses, diagnostics.TEAM_LOOKUP_MISSES_SQL),
     "team_name_conflicts": (diagnostics.run_team_name_conflicts, diagnostics.TEAM_NAME_CONFLICTS_SQL),
     "stale_fixtures": (diagnostics.run_stale_fixtures, diagnostics.STALE_FIXTURES_SQL),

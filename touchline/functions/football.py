@@ -64,3 +64,9 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2,
 def count_where(condition: Column) -> Column:
     """Number of rows where the condition is true, as BIGINT."""
     return F.count_if(condition).cast("long")
+
+
+def wall_clock_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no time-zone conversion."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

@@ -77,10 +77,6 @@ def _not_array(doc: Column, path: str) -> Column:
     return ~vj.is_missing(doc, path) & vj.array_at(doc, path).isNull()
 
 
-def _tables(groups: Column) -> Column:
-    return F.transform(groups, lambda g: vj.array_at(g, "$.table"))
-
-
 def rejection_reason(doc: Column, endpoint: Column) -> Column:
     """The first reason a load must reject the document, or NULL when it is loadable."""
     items = {e: vj.array_at(doc, schemas.LIST_KEYS[e]) for e in schemas.ENDPOINTS}

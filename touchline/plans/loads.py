@@ -10,7 +10,7 @@ are idempotent).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,7 +62,6 @@ class LoadResult:
     failed: bool
     state: RawState
     failed_file: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 class LoadFailed(RuntimeError):

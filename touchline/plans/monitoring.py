@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.functions import football as fb
+from touchline.functions import grouped
 from touchline.plans import models as m
 from touchline.sources import tables
 
@@ -44,34 +44,6 @@ LATE_SCHEMA = T.StructType([
 ])
 
 
-def _count_newer_landed_before(group: pd.DataFrame) -> pd.DataFrame:
-    """For each file, how many files with a later folder date landed before it.
-
-    Files are visited from the newest folder date down; each visit counts the
-    already-seen (strictly newer-dated) landing times that are earlier, using a
-    sorted list, so a group of n files costs O(n log n) comparisons rather
-    than n^2 pairs.
-    """
-    import bisect
-
-    g = group.sort_values(["extraction_date", "landed_at"], ascending=[False, True]).reset_index(drop=True)
-    seen: list = []
-    counts = [0] * len(g)
-    i = 0
-    dates = g["extraction_date"].tolist()
-    landed = g["landed_at"].tolist()
-    while i < len(g):
-        j = i
-        while j < len(g) and dates[j] == dates[i]:
-            counts[j] = bisect.bisect_left(seen, landed[j])
-            j += 1
-        for k in range(i, j):
-            bisect.insort(seen, landed[k])
-        i = j
-    g["newer_landed_before"] = counts
-    return g[g["newer_landed_before"] > 0][[f.name for f in LATE_SCHEMA.fields]]
-
-
 def late_landed_files(snapshots: DataFrame) -> DataFrame:
     """Files that landed after a newer-dated file of the same competition and endpoint.
 
@@ -80,7 +52,7 @@ def late_landed_files(snapshots: DataFrame) -> DataFrame:
     the small metadata columns travel, never the bodies.
     """
     meta = snapshots.select("file_path", "competition_code", "endpoint", "extraction_date", "landed_at")
-    return meta.groupBy("competition_code", "endpoint").applyInPandas(_count_newer_landed_before, LATE_SCHEMA)
+    return meta.groupBy("competition_code", "endpoint").applyInPandas(grouped.count_newer_landed_before, LATE_SCHEMA)
 
 
 def approx_distinct_teams(matches: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -287,6 +287,26 @@ def team_season_summary(matches: DataFrame, teams: DataFrame) -> DataFrame:
                          "avg_goals_scored", "last_match_date", "tla")
 
 
+def fixture_congestion(matches: DataFrame, days: int = 7) -> DataFrame:
+    """Matches each team played in the ``days`` days up to and including each finished match.
+
+    A measure of fixture load for rotation and injury analysis. Rows with an
+    unknown team or kickoff are left out. The window is partitioned by team and
+    framed by kickoff time, so each task sees one team's calendar.
+    """
+    rows = (m.team_match_results(m.stg_matches(matches))
+            .where(F.col("team_id").isNotNull() & F.col("match_date").isNotNull())
+            .withColumn("_t", fb.wall_clock_seconds("match_date")))
+    window = Window.partitionBy("team_id").orderBy("_t").rangeBetween(-days * 86400, 0)
+    return rows.select("team_id", "match_id", "match_date",
+                       F.count(F.lit(1)).over(window).cast("int").alias("matches_in_window"),
+                       (F.sum("goals_scored").over(window)).cast("int").alias("goals_in_window"))
+
+
+def run_fixture_congestion(spark: SparkSession, root: str) -> DataFrame:
+    return fixture_congestion(tables.matches(spark, root))
+
+
 def run_league_tables(spark: SparkSession, root: str) -> DataFrame:
     return league_tables(tables.matches(spark, root))
 
@@ -543,3 +563,12 @@ SELECT a.competition_code, a.season_id, a.team_id, a.team_name, a.matches_played
        a.total_points, a.goals_scored, a.goals_conceded, a.goal_difference, a.avg_goals_scored,
        a.last_match_date, t.tla
 FROM a LEFT JOIN team_records t ON a.team_id = t.id"""
+
+FIXTURE_CONGESTION_SQL = f"""
+WITH {_SIDES}
+SELECT team_id, match_id, match_date,
+       CAST(count(*) OVER w AS INTEGER) AS matches_in_window,
+       CAST(sum(goals_scored) OVER w AS INTEGER) AS goals_in_window
+FROM sides WHERE team_id IS NOT NULL AND match_date IS NOT NULL
+WINDOW w AS (PARTITION BY team_id ORDER BY match_date
+             RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW)"""

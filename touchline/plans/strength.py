@@ -113,7 +113,7 @@ def _pre_kickoff_form(matches: DataFrame) -> DataFrame:
                         F.when(finished, F.col(f"{team}_score") - F.col(f"{opp}_score")).alias("gd"))
 
     sides = (stg.select("match_id", "competition_code", "season_id",
-                        F.unix_micros(F.col("match_date").cast("timestamp")).alias("t"),
+                        fb.wall_clock_seconds("match_date").alias("t"),
                         F.inline(F.array(side("home", "away", fb.HOME_TEAM, fb.AWAY_TEAM, "home"),
                                          side("away", "home", fb.AWAY_TEAM, fb.HOME_TEAM, "away"))))
              .where(F.col("team_id").isNotNull()))

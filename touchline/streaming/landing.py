@@ -9,14 +9,12 @@ after a failure overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline import schemas
+from touchline.functions import grouped
 from touchline.operators import documents as docs_op
 from touchline.operators import merge
 from touchline.plans.loads import MATCH_UPDATE_COLS
@@ -86,30 +84,6 @@ COUNT_DELTAS = "competition_code string, status string, delta long"
 CURRENT_STATE = "k_date string, k_fetched string, k_path string, k_position long, competition_code string, status string"
 
 
-def _track_current(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep one match's newest observation; emit -1/+1 count changes when it moves group.
-
-    Observations are ordered by (folder date, fetch time, path, position), so a
-    late file for an older date never replaces a newer observation.
-    """
-    best = tuple(state.get) if state.exists else None
-    previous = best
-    for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            candidate = (row.k_date, row.k_fetched, row.k_path, int(row.k_position),
-                         row.competition_code, row.status)
-            if best is None or candidate[:4] > best[:4]:
-                best = candidate
-    if best is None or best == previous:
-        return
-    state.update(best)
-    rows = []
-    if previous is not None:
-        rows.append((previous[4], previous[5], -1))
-    rows.append((best[4], best[5], 1))
-    yield pd.DataFrame(rows, columns=["competition_code", "status", "delta"])
-
-
 def current_observation_deltas(documents: DataFrame) -> DataFrame:
     """Count changes per (competition, status) as each match's newest observation moves."""
     obs = docs_op.flatten_matches(docs_op.parse_documents(documents))
@@ -119,7 +93,7 @@ def current_observation_deltas(documents: DataFrame) -> DataFrame:
         F.col("file_path").alias("k_path"), F.col("position").cast("long").alias("k_position"),
         "competition_code", "status")
     return keyed.groupBy("id").applyInPandasWithState(
-        _track_current, COUNT_DELTAS, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
+        grouped.track_current_observation, COUNT_DELTAS, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def _fold_counts(out_dir: str):
