@@ -110,23 +110,27 @@ def checked_documents(spark: SparkSession, selected: DataFrame, codes: list[str]
 
     See ``with_verdicts``.
     """
-    return with_verdicts(_sequence(selected, codes))
+    return with_verdicts(_sequence(selected, codes))[0]
 
 
-def with_verdicts(sequenced: DataFrame) -> DataFrame:
-    """Parsed documents carrying a verdict computed and written once.
+VERDICT_COLUMNS = ["file_path", "competition_code", "endpoint", "_seq", "reason", "records"]
+
+
+def with_verdicts(sequenced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed documents carrying a verdict computed and written once, and the verdict table itself.
 
     Validation runs once over the documents and only its small result (one
     row per document: order, reason, input rows) is written. The returned
-    frame re-parses bodies lazily and joins that verdict back, so later steps
+    documents re-parse bodies lazily and join that verdict back, so later steps
     filter on a stored column instead of re-deriving the rules, and nothing
     writes parsed documents.
     """
     verdicts = merge.materialize(docs_op.validate_documents(docs_op.parse_documents(sequenced))
-                                 .select("file_path", "reason", "records"))
+                                 .select(*VERDICT_COLUMNS))
     small = merge.fits_broadcast(verdicts)
-    joined = sequenced.join(F.broadcast(verdicts) if small else verdicts, "file_path")
-    return docs_op.parse_documents(joined)
+    joined = sequenced.join(F.broadcast(verdicts.select("file_path", "reason", "records")) if small
+                            else verdicts.select("file_path", "reason", "records"), "file_path")
+    return docs_op.parse_documents(joined), verdicts
 
 
 def _write(df: DataFrame, path: str) -> tuple[str, ...]:
@@ -134,25 +138,34 @@ def _write(df: DataFrame, path: str) -> tuple[str, ...]:
     return (path,)
 
 
-def apply_documents(spark: SparkSession, state: RawState, checked: DataFrame, loaded_at, out_root: str) -> RawState:
+def apply_documents(spark: SparkSession, state: RawState, checked: DataFrame, loaded_at, out_root: str,
+                    endpoints: set[str] | None = None) -> RawState:
     """Apply valid, sequenced documents to the state and write the changed tables.
 
     ``checked`` holds parsed documents with ``_seq`` (apply order) and a NULL
     ``reason``. Matches and teams are upserted; standings and scorers replace
-    their delivered slices. Returns the next state.
+    their delivered slices. ``endpoints``, when given, names the endpoints
+    that have documents, so the others are skipped without running a job.
+    Returns the next state.
     """
     next_state = state
+
+    def has(endpoint: str, frame: DataFrame) -> bool:
+        if endpoints is not None and endpoint not in endpoints:
+            return False
+        return not frame.isEmpty()
+
     by_ep = {e: checked.where(F.col("endpoint") == e) for e in schemas.ENDPOINTS}
 
     matches_batch = docs_op.flatten_matches(by_ep["matches"])
-    if not matches_batch.isEmpty():
+    if has("matches", matches_batch):
         prior = state.read(spark, "matches")
         new = merge.upsert(prior, matches_batch.drop("file_path", "extraction_date", "fetched_at"),
                            "id", MATCH_UPDATE_COLS, ["_seq", "position"], loaded_at)
         next_state = replace(next_state, matches=_write(new, f"{out_root}/match_records.parquet"))
 
     teams_batch = docs_op.flatten_teams(by_ep["teams"])
-    if not teams_batch.isEmpty():
+    if has("teams", teams_batch):
         prior = state.read(spark, "teams")
         new = merge.upsert(prior, teams_batch.drop("file_path", "extraction_date", "fetched_at"),
                            "id", TEAM_UPDATE_COLS, ["_seq", "position"], loaded_at)
@@ -161,7 +174,7 @@ def apply_documents(spark: SparkSession, state: RawState, checked: DataFrame, lo
     for name, stored, flatten in (("standings", "standing_records", _standing_entries),
                                   ("scorers", "scorer_records", _scorer_entries)):
         slice_docs = _slice_documents(by_ep[name])
-        if slice_docs.isEmpty():
+        if not has(name, slice_docs):
             continue
         prior = state.read(spark, name)
         first_id = merge.next_ids(prior) + 1
@@ -221,13 +234,16 @@ def snapshot_load(spark: SparkSession, state: RawState, snapshots: DataFrame, co
     Documents before the first rejection are applied; the rejection is logged as
     an error and nothing after it is applied or logged.
     """
-    checked = checked_documents(spark, select_documents(snapshots, codes, extraction_date), codes)
-    verdicts = checked.select("file_path", "_seq", "reason")
-    failed_seq, failed_file = (verdicts.where(F.col("reason").isNotNull())
-                               .agg(F.min_by(F.struct("_seq", "file_path"), "_seq").alias("f")).first()[0] or (None, None))
+    checked, verdicts = with_verdicts(_sequence(select_documents(snapshots, codes, extraction_date), codes))
+    files = verdicts.collect()  # one small row per document of this load
+    failed = min((r for r in files if r.reason is not None), key=lambda r: r._seq, default=None)
+    failed_seq = None if failed is None else failed._seq
+    failed_file = None if failed is None else failed.file_path
     applied = checked if failed_seq is None else checked.where(F.col("_seq") < failed_seq)
-    logged = checked if failed_seq is None else checked.where(F.col("_seq") <= failed_seq)
-    next_state = apply_documents(spark, state, applied.where(F.col("reason").isNull()), loaded_at, out_root)
+    endpoints = {r.endpoint for r in files if r.reason is None and (failed_seq is None or r._seq < failed_seq)}
+    next_state = apply_documents(spark, state, applied.where(F.col("reason").isNull()), loaded_at, out_root,
+                                 endpoints)
+    logged = verdicts if failed_seq is None else verdicts.where(F.col("_seq") <= failed_seq)
     first_audit_id = merge.next_ids(state.read(spark, "extraction_log")) + 1
     audit = audit_rows(logged, loaded_at, first_audit_id)
     audit_path = f"{out_root}/load_audit_rows.parquet"
@@ -381,7 +397,7 @@ def _all_documents_checked(spark: SparkSession, root: str) -> DataFrame:
     whole landing history needs no single-task window.
     """
     snaps = tables.snapshot_files(spark, root)
-    return with_verdicts(snaps.withColumn("_seq", F.struct(*DOC_ORDER)))
+    return with_verdicts(snaps.withColumn("_seq", F.struct(*DOC_ORDER)))[0]
 
 
 def _batch_loaded_at(snaps: DataFrame) -> str:
@@ -445,9 +461,9 @@ def run_load_audit_append(spark: SparkSession, root: str, codes: list[str] | Non
     codes = codes or ["WC"]
     snaps = tables.snapshot_files(spark, root)
     day = newest_folder_date(snaps, codes)
-    checked = checked_documents(spark, select_documents(snaps, codes, day), codes)
+    _, verdicts = with_verdicts(_sequence(select_documents(snaps, codes, day), codes))
     first_id = merge.next_ids(tables.load_audit(spark, root)) + 1
-    rows = audit_rows(checked, default_loaded_at(day), first_id)
+    rows = audit_rows(verdicts, default_loaded_at(day), first_id)
     path = f"{work_dir(spark, 'audit')}/load_audit.parquet"
     rows.write.parquet(path)
     return spark.read.parquet(path).drop("id")
