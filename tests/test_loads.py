@@ -134,3 +134,12 @@ def test_raw_tables_created_empty_and_typed(spark):
     assert all(second.values())
     for stored in schemas.RAW_TABLE_NAMES.values():
         assert tables.read_table(spark, root, stored).schema == schemas.TABLES[stored]
+
+
+def test_folder_date_comes_from_the_fetch_day(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "docs")
+    rows = [b.row("WC", DAY1, "teams", {"teams": []})]
+    frame = b.snapshot_frame(spark, rows).drop("extraction_date")
+    snapshots.land_documents(frame, store)
+    got = snapshots.read_landed(spark, store).collect()
+    assert [(r.competition_code, str(r.extraction_date), r.endpoint) for r in got] == [("WC", DAY1, "teams")]

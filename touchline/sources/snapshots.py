@@ -27,6 +27,15 @@ LANDED = T.StructType([
 PARTITIONS = ["competition_code", "extraction_date", "endpoint"]
 
 
+def folder_date(fetched_at: str = "fetched_at"):
+    """The UTC calendar day that keys a snapshot folder: the date part of the fetch time.
+
+    Fetch times are stored as UTC wall-clock TIMESTAMP_NTZ, so taking the date
+    needs no time-zone conversion.
+    """
+    return F.to_date(F.col(fetched_at))
+
+
 def newest_per_folder(documents: DataFrame) -> DataFrame:
     """The document each folder keeps when documents are written in landing order.
 
@@ -42,7 +51,12 @@ def newest_per_folder(documents: DataFrame) -> DataFrame:
 
 
 def land_documents(documents: DataFrame, root: str) -> None:
-    """Store documents below ``root``; each written folder is replaced, others are kept."""
+    """Store documents below ``root``; each written folder is replaced, others are kept.
+
+    Documents without a folder date take the UTC day of their fetch time.
+    """
+    if "extraction_date" not in documents.columns:
+        documents = documents.withColumn("extraction_date", folder_date())
     (newest_per_folder(documents).select("body", *PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
