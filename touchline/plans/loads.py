@@ -390,13 +390,15 @@ def run_flatten_scorers(spark: SparkSession, root: str) -> DataFrame:
     return flat.drop("extraction_date", "fetched_at")
 
 
-def _all_documents_checked(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed document, validated, with its apply order as a sortable (date, fetch time, path) key.
+def _all_documents_checked(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
+    """Every landed document of one endpoint, validated, with its apply order as a sortable key.
 
-    The key is the struct itself rather than a dense number, so ordering the
-    whole landing history needs no single-task window.
+    The endpoint filter reaches the Parquet scan, so other endpoints' bodies
+    are never read. The key is the (date, fetch time, path) struct itself
+    rather than a dense number, so ordering the whole landing history needs no
+    single-task window.
     """
-    snaps = tables.snapshot_files(spark, root)
+    snaps = tables.snapshot_files(spark, root).where(F.col("endpoint") == endpoint)
     return with_verdicts(snaps.withColumn("_seq", F.struct(*DOC_ORDER)))[0]
 
 
@@ -406,8 +408,8 @@ def _batch_loaded_at(snaps: DataFrame) -> str:
 
 def upserted_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Prior match state, the merged state written as a table, and the batch ids."""
-    checked = _all_documents_checked(spark, root)
-    valid = checked.where(F.col("reason").isNull() & (F.col("endpoint") == "matches"))
+    checked = _all_documents_checked(spark, root, "matches")
+    valid = checked.where(F.col("reason").isNull())
     batch = docs_op.flatten_matches(valid)
     prior = tables.matches(spark, root)
     new = merge.upsert(prior, batch.drop("file_path", "extraction_date", "fetched_at"), "id", MATCH_UPDATE_COLS,
@@ -427,8 +429,8 @@ def run_match_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_upsert_teams(spark: SparkSession, root: str) -> DataFrame:
-    checked = _all_documents_checked(spark, root)
-    valid = checked.where(F.col("reason").isNull() & (F.col("endpoint") == "teams"))
+    checked = _all_documents_checked(spark, root, "teams")
+    valid = checked.where(F.col("reason").isNull())
     batch = docs_op.flatten_teams(valid)
     new = merge.upsert(tables.teams(spark, root), batch.drop("file_path", "extraction_date", "fetched_at"), "id",
                        TEAM_UPDATE_COLS, ["_seq", "position"], _batch_loaded_at(tables.snapshot_files(spark, root)))
@@ -438,8 +440,8 @@ def run_upsert_teams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _replaced(spark: SparkSession, root: str, name: str, stored: str, entries_of) -> DataFrame:
-    checked = _all_documents_checked(spark, root)
-    valid = checked.where(F.col("reason").isNull() & (F.col("endpoint") == name))
+    checked = _all_documents_checked(spark, root, name)
+    valid = checked.where(F.col("reason").isNull())
     prior = tables.read_table(spark, root, stored)
     new = merge.replace_slices(prior, entries_of(valid), _slice_documents(valid),
                                _batch_loaded_at(tables.snapshot_files(spark, root)), merge.next_ids(prior) + 1)
