@@ -143,3 +143,54 @@ def test_folder_date_comes_from_the_fetch_day(spark):
     snapshots.land_documents(frame, store)
     got = snapshots.read_landed(spark, store).collect()
     assert [(r.competition_code, str(r.extraction_date), r.endpoint) for r in got] == [("WC", DAY1, "teams")]
+
+
+def test_daily_refresh_publishes_models_and_stops_on_bad_files(spark):
+    snaps = b.snapshot_frame(spark, LANDING)
+    state = _empty_state(spark)
+    good = loads.daily_refresh(spark, state, snaps, ["WC"], DAY1, "2026-06-13 07:00:00",
+                               tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = good.checks.collect()
+    assert good.published and len(rows) == 21
+    assert spark.sql("SELECT count(*) FROM fct_matches").first()[0] == 2
+    failing = {(r.model, r.column_name, r.check_name) for r in rows if not r.passed}
+    # Match 1 is unplayed in this made-up landing, so only match 2 gives results; all tests pass.
+    assert failing == set()
+    bad = loads.daily_refresh(spark, good.load.state, snaps, ["WC"], DAY2, "2026-06-14 07:00:00",
+                              tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert not bad.published and bad.checks.count() == 0
+    try:
+        loads.raise_for_failures(bad)
+    except loads.LoadFailed:
+        pass
+    else:
+        raise AssertionError("a rejected document must fail the daily job")
+
+
+def test_change_log_lists_inserts_and_real_updates(spark):
+    from touchline.operators import documents as d
+    from touchline.operators import merge
+    prior = spark.createDataFrame([
+        (1, "WC", None, None, None, None, None, "TIMED", None, None, None, 10, "A", 11, "B", None, None, None,
+         "{}", None),
+        (2, "WC", None, None, None, None, None, "FINISHED", None, None, None, 12, "C", 13, "D", 1, 0, "HOME_TEAM",
+         "{}", None)], schemas.MATCH_RECORDS)
+    body = {"matches": [b.match(1, status="FINISHED", score=(0, 0), winner="DRAW"),
+                        b.match(2, home=(12, "C"), away=(13, "D"), score=(1, 0), winner="HOME_TEAM"),
+                        b.match(3)]}
+    batch = d.flatten_matches(d.parse_documents(b.snapshot_frame(spark, [b.row("WC", DAY1, "matches", body)])))
+    new = merge.upsert(prior, batch, "id", loads.MATCH_UPDATE_COLS,
+                       ["extraction_date", "fetched_at", "file_path", "position"], "2026-06-13 07:00:00")
+    got = {r.id: (r.change_type, r.old_status, r.new_status) for r in
+           loads.match_changes(prior, new, batch.select("id")).collect()}
+    assert got == {1: ("update", "TIMED", "FINISHED"), 3: ("insert", None, "FINISHED")}
+
+
+def test_snapshot_selection_uses_folder_codes_exactly(spark):
+    rows = [b.row("WC", DAY1, "matches", {"competition": {"code": "XX"}, "matches": []}),
+            b.row("wc", DAY1, "teams", {"teams": []}),
+            b.row("WC", DAY2, "teams", {"teams": []}),
+            b.row("CL", DAY1, "teams", "{broken")]
+    got = loads.read_snapshots(b.snapshot_frame(spark, rows), ["WC", "CL"], DAY1).collect()
+    assert sorted((r.competition_code, r.endpoint) for r in got) == [("CL", "teams"), ("WC", "matches")]
+    assert loads.read_snapshots(b.snapshot_frame(spark, rows), ["BSA"], DAY1).count() == 0
