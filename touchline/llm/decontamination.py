@@ -133,7 +133,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         matching(widths, spark.sparkContext.broadcast(marked(passages))),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_words long, "
         "matches array<struct<shingle: long, at: int, base: int, around: array<string>>>"))
-    hits = found.select("doc_id", "text_key", "n_words", F.inline("matches")).join(passages, "shingle").withColumn(
+    hits = found.select("text_key", "n_words", F.inline("matches")).join(passages, "shingle").withColumn(
         "start", F.col("at") - F.col("offset")).filter("start >= 0 AND start + size <= n_words")
     hits = hits.filter("array_join(slice(around, start - base + 1, size), ' ') = passage")
     items = windows.select("item_id", "passage").distinct()
@@ -142,10 +142,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         (so_far, w) -> struct(greatest(so_far.upto, w.end) AS upto,
                               so_far.n + greatest(0, w.end - greatest(so_far.upto, w.start)) AS n),
         so_far -> so_far.n)""")
-    hits = hits.join(items, "passage").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+    hits = hits.join(items, "passage").groupBy("text_key").agg(
         covered.alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    return found.drop("matches").join(hits, same, "left").select(
+    return found.drop("matches").join(hits, "text_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), "text_key")
 

@@ -47,15 +47,17 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
         "digest", F.when(shared, F.col("content")).alias("content"), (-F.col("best.order")).alias("keep_id"),
         "group_size"))
 
-    found = keyed.drop("content").join(winners.filter("content is null").drop("content"), "digest")
+    def looked_up(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+        """Numbers the rows that repeat an id and a text before the join, which Spark can then split."""
+        repeats = Window.partitionBy("doc_id", *keys).orderBy(F.desc("size"), "text_key")
+        return rows.withColumn("place", F.row_number().over(repeats)).join(groups, keys).drop("content")
+
+    found = looked_up(keyed.drop("content"), winners.filter("content is null").drop("content"), ["digest"])
     clashing = winners.filter("content is not null")
     if not clashing.isEmpty():
-        found = found.unionByName(keyed.join(clashing, ["digest", "content"]).drop("content"))
-    repeats = Window.partitionBy("doc_id", "keep_id", "digest").orderBy(F.desc("size"), "text_key")
-    first = F.row_number().over(repeats) == 1
-    return found.select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & first).alias("kept"),
-        F.col("digest").alias("text_sha256"), "text_key")
+        found = found.unionByName(looked_up(keyed, clashing, ["digest", "content"]))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)
+    return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"), "text_key")
 
 
 def run_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

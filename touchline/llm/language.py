@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.llm import tables
 from touchline.llm.words import pieces
@@ -187,8 +188,8 @@ def identified(docs: DataFrame, models: LanguageModels) -> DataFrame:
                                   ["row", "lang_pred", "score", "accepted"])
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("text").alias("_text"))
-    return rows.mapInArrow(
-        identify, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, accepted boolean")
+    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
+    return rows.mapInArrow(identify, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.sources.tables import table_path
@@ -12,13 +12,19 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def fingerprint(text: str = "text") -> Column:
-    """Tells apart rows that share an id but not a text."""
-    return F.xxhash64(F.col(text))
+def fingerprint() -> Column:
+    """Names a document in joins. Rows that share only an id, or only a text, have different fingerprints."""
+    return F.xxhash64("doc_id", "text")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents that `dropped` (doc_id, text_key) does not name, with all their columns."""
-    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key"))
-    named = docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (fingerprint() == F.col("_gone_key"))
-    return docs.join(gone, named, "left_anti")
+    """The documents whose fingerprint is not in `dropped.text_key`, with all their columns."""
+    return docs.join(dropped.select(F.col("text_key").alias("_gone")), fingerprint() == F.col("_gone"), "left_anti")
+
+
+def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose fingerprint is in `kept.text_key`, with all their columns; of repeated rows one stays."""
+    keyed = docs.withColumn("_key", fingerprint())
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    first = keyed.withColumn("_place", place).filter("_place = 1")
+    return first.join(kept.select(F.col("text_key").alias("_key")), "_key", "left_semi").select(docs.columns)

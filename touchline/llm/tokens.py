@@ -133,16 +133,14 @@ def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded string")
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and digests of the ids and of the decoded text, to compare two encodings of one corpus."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
-        tokens = encoded(docs, file.read())
-    return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+def tokenizer_json(folder: str | None = None) -> str:
+    """The tokenizer's definition from a folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        return file.read()
 
 
 def run_token_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Encodes and decodes the documents of `root`."""
-    return token_digests(tables.read(spark, root, "documents"))
+    """Encodes and decodes the documents of `root` and returns counts and digests of the outcome."""
+    return encoded(tables.read(spark, root, "documents"), tokenizer_json()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
