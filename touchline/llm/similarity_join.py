@@ -27,8 +27,10 @@ from touchline.operators.merge import materialize
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in hundredths.
 THRESHOLD = 80
+#: Shared first shingles beyond the first one that a pair must show before its sets are compared.
+SPARE = 4
 #: Parts into which the order of all shingles is cut.
-FRAGMENTS = 8
+FRAGMENTS = 6
 #: Counters for the frequency of shingles. Shingles that share one seem more frequent, which costs time and no links.
 COUNTER_BITS, BLOCK_BITS = 24, 16
 
@@ -142,12 +144,22 @@ def similar(overlap: Column) -> Column:
 
 
 def linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The pairs (a, b, n_a, n_b) that are similar, by overlaps counted in each fragment and then summed."""
+    """The pairs (a, b, n_a, n_b) that are similar, by overlaps counted in each fragment and then summed.
+
+    The first fragment is counted alone: most pairs share so little of it that the others cannot make up for it.
+    """
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right"))
-    counts = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("left", "right")).alias("overlap")).distinct()
-    return counts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap")).filter(similar(F.col("overlap")))
+
+    def counted(pairs: DataFrame, chosen: str) -> DataFrame:
+        return pairs.join(left.filter(chosen), "a").join(right.filter(chosen), ["b", "fragment"]).select(
+            *pairs.columns, "fragment", F.size(F.array_intersect("left", "right")).alias("overlap"),
+            F.least(F.col("n_a") - F.size("left"), F.col("n_b") - F.size("right")).alias("others")).distinct()
+
+    first = counted(pairs, "fragment = 0").filter(similar(F.col("overlap") + F.col("others")))
+    first = materialize(first.select("a", "b", "n_a", "n_b", F.col("overlap").alias("begun")))
+    total = counted(first, "fragment > 0").groupBy("a", "b", "n_a", "n_b", "begun").agg(F.sum("overlap").alias("overlap"))
+    return total.filter(similar(F.col("overlap") + F.col("begun")))
 
 
 def similarity_groups(docs: DataFrame) -> DataFrame:
@@ -165,18 +177,21 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
 
     levels = spark.sparkContext.broadcast(frequency_levels(texts))
     entries = texts.select("text").mapInArrow(first_shingles(levels), "shingle long, node long, n int, place int")
-    typical = entries.groupBy("shingle").agg(
-        F.min(F.struct("place", "n", "node")).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = materialize(entries.join(typical.filter("low < high").select("shingle", "hub"), "shingle"))
+    place = F.struct("place", "n", "node")
+    typical = F.first(place).over(Window.partitionBy("shingle").orderBy("place", "n", "node"))
+    joined = materialize(entries.withColumn("hub", typical).filter("node <> hub.node"))
+    shared = joined.drop("hub").union(joined.select("shingle", "hub.node", "hub.n", "hub.place")).distinct()
 
     members = shared.select("node").distinct().join(
         sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
     fragments = materialize(texts.join(members, "text_key").select("node", "text").mapInArrow(
         cut_sets, "node long, fragment int, shingles array<long>"))
 
-    near = shared.filter("node <> hub.node").groupBy(
+    near = joined.groupBy(
         F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")).count()
-    near = near.filter(similar(F.least("n_a", "n_b")))
+    # Two similar sets share at least this many of their first shingles; one hub may stand for only half of them.
+    least = F.ceil((F.col("n_a") + F.col("n_b")) * THRESHOLD / (100 + THRESHOLD)) - F.greatest("n_a", "n_b") * THRESHOLD / 100
+    near = near.filter(similar(F.least("n_a", "n_b")) & (2 * F.col("count") >= least))
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")) == 1
     first = materialize(linked(near.withColumn("best", best).filter("best").drop("best", "count"), fragments).select("a", "b"))
 
@@ -187,11 +202,15 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
     open_entries = materialize(open_entries.join(mixed_buckets, "shingle").distinct())
     a, b = (open_entries.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "component"))) for x in "ab")
-    # After the first shingle that two sets share, they can share no more than what is left of either.
+    # Sets with the overlap `needed` share a shingle before either has fewer than that left, and SPARE further ones
+    # for as many places more. Sets that meet by chance seldom share so many.
+    needed = F.expr(f"({THRESHOLD} * (n_a + n_b) + {99 + THRESHOLD}) div {100 + THRESHOLD}")
+    spare = F.least(F.lit(SPARE), needed - F.expr(f"({THRESHOLD} * greatest(n_a, n_b) + 99) div 100"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     across = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("node_a") < F.col("node_b")) & (
-        F.col("component_a") != F.col("component_b")) & similar(rest))
-    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").distinct()
+        F.col("component_a") != F.col("component_b")) & similar(F.least("n_a", "n_b")) & (rest >= needed - spare))
+    across = across.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count().filter(
+        F.col("count") > spare).drop("count")
     second = linked(across, fragments).select("a", "b")
     groups = components(first.union(second))
 
