@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
+from touchline.functions import variant
 from touchline.operators import documents as d
 from touchline.sources import tables
 
@@ -130,3 +131,13 @@ def test_landed_tables_against_reference(spark, folder):
     expected = sum(len(json.loads(r.body).get("matches") or []) for r in bodies
                    if r.endpoint == "matches" and want[r.file_path] is None)
     assert flat == expected
+
+
+def test_typed_reads_agree_with_validation(spark):
+    values = [('"2026"', "date", None), ('"2026-06-12Tjunk"', "date", None), ('"2026-06-12"', "date", "2026-06-12"),
+              ("3000000000", "int", None), ("2.4999999", "int", "2"), ("2.5", "int", "3"), ('"2026-06-12"', "timestamp", None)]
+    for text, kind, expected in values:
+        doc = spark.range(1).select(F.parse_json(F.lit(f'{{"x": {text}}}')).alias("doc"))
+        row = doc.select(variant.read_field(F.col("doc"), "$.x", kind).cast("string").alias("value"),
+                         variant.wrong_type(F.col("doc"), "$.x", kind).alias("wrong")).first()
+        assert (row.value, row.wrong) == (expected, expected is None)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column) -> Column:
@@ -45,21 +44,27 @@ def array_at(doc: Column, path: str) -> Column:
 
 
 def integer_at(doc: Column, path: str, spark_type: str = "long") -> Column:
-    """An integer field, fractions rounded half away from zero."""
-    return F.round(F.try_variant_get(doc, path, "decimal(38,6)"), 0).cast(spark_type)
+    """An integer field, fractions rounded half away from zero; NULL when out of the type's range."""
+    return F.round(F.try_variant_get(doc, path, "decimal(38,17)"), 0).try_cast(spark_type)
 
 
 def text_at(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+# A cast also takes parts of a date, or a date with anything behind it.
+FULL_DATE = r"^\d{4}-\d{2}-\d{2}"
+
+
 def date_at(doc: Column, path: str) -> Column:
-    return text_at(doc, path).try_cast("date")
+    text = text_at(doc, path)
+    return F.when(text.rlike(FULL_DATE + "$"), text.try_cast("date"))
 
 
 def timestamp_at(doc: Column, path: str) -> Column:
     """Wall-clock date and time digits as written; a Z or offset suffix is ignored."""
-    return text_at(doc, path).try_cast("timestamp_ntz")
+    text = text_at(doc, path)
+    return F.when(text.rlike(FULL_DATE + r"[T ]\d{2}:\d{2}"), text.try_cast("timestamp_ntz"))
 
 
 def read_field(doc: Column, path: str, kind: str) -> Column:
@@ -84,11 +89,11 @@ def wrong_type(doc: Column, path: str, kind: str) -> Column:
     """True when a present, non-null value cannot be stored as ``kind``.
 
     Each field's type is read once; fractional numbers are accepted for integer
-    kinds (they are rounded on load), and dates and times must parse.
+    kinds (they are rounded on load) while they are in range, and dates and times must parse.
     """
     t = F.coalesce(type_at(doc, path), F.lit("VOID"))
     if kind in ("long", "int"):
-        return ~t.rlike(NUMERIC_TYPES_PATTERN)
+        return ~t.rlike(NUMERIC_TYPES_PATTERN) | ((t != "VOID") & integer_at(doc, path, kind).isNull())
     if kind == "date":
         return F.when(t == "VOID", F.lit(False)).when(t == "STRING", date_at(doc, path).isNull()).otherwise(True)
     if kind == "timestamp":

@@ -16,7 +16,6 @@ from touchline import schemas
 from touchline.functions import variant as vj
 from touchline.schemas import Field
 
-REASONS = ["malformed_json", "not_a_list", "missing_id", "wrong_type", "too_long"]
 
 DOC_META = ["file_path", "competition_code", "extraction_date", "endpoint", "fetched_at", "landed_at"]
 

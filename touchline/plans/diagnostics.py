@@ -85,11 +85,12 @@ def duplicate_slice_entries(standings: DataFrame, scorers: DataFrame) -> DataFra
 
 
 def season_date_violations(matches: DataFrame) -> DataFrame:
-    """Matches whose kickoff date lies outside their season's dates."""
+    """Matches whose kickoff date lies outside their season's dates, all three of which must be known."""
     day = F.to_date("utc_date")
     before = day < F.col("season_start_date")
     after = day > F.col("season_end_date")
-    return (matches.where(before | after).select(
+    known = day.isNotNull() & F.col("season_start_date").isNotNull() & F.col("season_end_date").isNotNull()
+    return (matches.where(known & (before | after)).select(
         "id", "competition_code", "season_id",
         F.when(before, "before").otherwise("after").alias("side"),
         F.when(before, F.datediff(F.col("season_start_date"), day))
@@ -234,7 +235,8 @@ SELECT id, competition_code, season_id,
                  THEN date_diff('day', CAST(utc_date AS DATE), season_start_date)
                  ELSE date_diff('day', season_end_date, CAST(utc_date AS DATE)) END AS INTEGER) AS days_outside
 FROM match_records
-WHERE CAST(utc_date AS DATE) < season_start_date OR CAST(utc_date AS DATE) > season_end_date"""
+WHERE utc_date IS NOT NULL AND season_start_date IS NOT NULL AND season_end_date IS NOT NULL
+  AND CAST(utc_date AS DATE) NOT BETWEEN season_start_date AND season_end_date"""
 
 SCORE_WINNER_MISMATCH_SQL = """
 SELECT * FROM (

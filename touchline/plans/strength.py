@@ -33,7 +33,7 @@ def _decided(matches: DataFrame) -> DataFrame:
 
 # Random-walk strength ranking ------------------------------------------------------------
 
-def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
                           max_iterations: int = 400, steps_per_pass: int = 20) -> DataFrame:
     """Stationary score of a random walk that follows losses to the teams that inflicted them.
 
@@ -44,7 +44,7 @@ def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance:
     any per-step global sum and normalised once at the end. Each pass unrolls
     several steps over the team-level tables and writes the result, so plans
     stay small; iteration stops when a pass changes no score by more than
-    ``tolerance``.
+    ``tolerance`` times the mean score, and raises if it never gets there.
     """
     spark = matches.sparkSession
     games = _decided(matches)
@@ -75,8 +75,10 @@ def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance:
         scores = materialize(current)
         change = (scores.join(previous.withColumnRenamed("y", "y_prev"), "team_id")
                   .agg(F.max(F.abs(F.col("y") - F.col("y_prev")))).first()[0])
-        if change is not None and change < tolerance:
+        if change is not None and change < tolerance / n:
             break
+    else:
+        raise RuntimeError(f"the ranking has not converged after {max_iterations} steps")
     total = scores.agg(F.sum("y")).first()[0]
     ranked = Window.orderBy(F.desc("score"))
     return (scores.select("team_id", (F.col("y") / F.lit(total)).alias("score"))
@@ -205,7 +207,7 @@ def _damped(previous, proposed):
     return F.when((previous > 0) & (proposed > 0), F.sqrt(previous * proposed)).otherwise(proposed)
 
 
-def goal_strength_model(matches: DataFrame, max_iterations: int = 30, tolerance: float = 1e-5,
+def goal_strength_model(matches: DataFrame, max_iterations: int = 500, tolerance: float = 1e-5,
                         check_every: int = 5) -> DataFrame:
     """Attack and defence strength per team and one home factor explaining goals scored.
 
@@ -224,9 +226,10 @@ def goal_strength_model(matches: DataFrame, max_iterations: int = 30, tolerance:
         F.struct(F.col("home_team_id").alias("team_id"), F.col("away_team_id").alias("opp_id"),
                  F.lit(True).alias("home"), F.col("home_score").cast("double").alias("goals")),
         F.struct(F.col("away_team_id").alias("team_id"), F.col("home_team_id").alias("opp_id"),
-                 F.lit(False).alias("home"), F.col("away_score").cast("double").alias("goals"))))))
+                 F.lit(False).alias("home"), F.col("away_score").cast("double").alias("goals")))))
+        .groupBy("team_id", "opp_id", "home").agg(F.sum("goals").alias("goals"), F.count(F.lit(1)).alias("n")))
     totals = materialize(
-        sides.groupBy("team_id").agg(F.sum("goals").alias("scored"), F.count(F.lit(1)).alias("matches"))
+        sides.groupBy("team_id").agg(F.sum("goals").alias("scored"), F.sum("n").alias("matches"))
         .join(sides.groupBy(F.col("opp_id").alias("team_id")).agg(F.sum("goals").alias("conceded")), "team_id"))
     home_goals = sides.where("home").agg(F.sum("goals")).first()[0] or 0.0
     strengths = materialize(totals.select("team_id", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence")))
@@ -234,14 +237,14 @@ def goal_strength_model(matches: DataFrame, max_iterations: int = 30, tolerance:
     for step in range(1, max_iterations + 1):
         own = strengths.select("team_id", F.col("attack").alias("a"))
         opp = strengths.select(F.col("team_id").alias("opp_id"), F.col("defence").alias("d"))
-        h = F.when(F.col("home"), F.lit(home)).otherwise(F.lit(1.0))
+        h = F.when(F.col("home"), F.lit(home)).otherwise(F.lit(1.0)) * F.col("n")
         # Each side contributes exposure to its team's attack, to its opponent's
         # defence, and (home sides only) to the home factor.
         rows = sides.join(own, "team_id").join(opp, "opp_id").select(F.inline(F.array(
             F.struct(F.col("team_id").alias("key"), F.lit("a").alias("part"), (F.col("d") * h).alias("x")),
             F.struct(F.col("opp_id").alias("key"), F.lit("d").alias("part"), (F.col("a") * h).alias("x")),
             F.struct(F.lit(None).cast("long").alias("key"), F.lit("h").alias("part"),
-                     F.when(F.col("home"), F.col("a") * F.col("d")).otherwise(F.lit(0.0)).alias("x")))))
+                     F.when(F.col("home"), F.col("a") * F.col("d") * F.col("n")).otherwise(F.lit(0.0)).alias("x")))))
         exposure = materialize(rows.groupBy("key", "part").agg(F.sum("x").alias("x")))
         home_exposure = exposure.where(F.col("part") == "h").first()["x"]
         a_den = exposure.where(F.col("part") == "a").select(F.col("key").alias("team_id"), F.col("x").alias("a_den"))
@@ -262,6 +265,8 @@ def goal_strength_model(matches: DataFrame, max_iterations: int = 30, tolerance:
         strengths, home = updated.select("team_id", "attack", "defence"), next_home
         if done:
             break
+    else:
+        raise RuntimeError(f"the strengths have not converged after {max_iterations} steps")
     geo = strengths.where(F.col("attack") > 0).agg(F.exp(F.avg(F.log("attack")))).first()[0] or 1.0
     normalised = strengths.select("team_id", (F.col("attack") / geo).alias("attack"), (F.col("defence") * geo).alias("defence"))
     mean_defence = (normalised.where(F.col("defence") > 0).agg(F.exp(F.avg(F.log("defence")))).first()[0] or 1.0)
