@@ -182,10 +182,14 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     joined = materialize(entries.withColumn("hub", typical).filter("node <> hub.node"))
     shared = joined.drop("hub").union(joined.select("shingle", "hub.node", "hub.n", "hub.place")).distinct()
 
-    members = shared.select("node").distinct().join(
-        sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
-    fragments = materialize(texts.join(members, "text_key").select("node", "text").mapInArrow(
-        cut_sets, "node long, fragment int, shingles array<long>"))
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The linked ones among the pairs; only the sets that occur in them are cut up and shuffled."""
+        pairs = materialize(pairs)
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        members = nodes.join(sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
+        fragments = materialize(texts.join(members, "text_key").select("node", "text").mapInArrow(
+            cut_sets, "node long, fragment int, shingles array<long>"))
+        return linked(pairs, fragments).select("a", "b")
 
     near = joined.groupBy(
         F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")).count()
@@ -193,7 +197,7 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     least = F.ceil((F.col("n_a") + F.col("n_b")) * THRESHOLD / (100 + THRESHOLD)) - F.greatest("n_a", "n_b") * THRESHOLD / 100
     near = near.filter(similar(F.least("n_a", "n_b")) & (2 * F.col("count") >= least))
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")) == 1
-    first = materialize(linked(near.withColumn("best", best).filter("best").drop("best", "count"), fragments).select("a", "b"))
+    first = materialize(compared(near.withColumn("best", best).filter("best").drop("best", "count")))
 
     groups = components(first)
     open_entries = shared.join(groups, "node", "left").select(
@@ -211,7 +215,7 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
         F.col("component_a") != F.col("component_b")) & similar(F.least("n_a", "n_b")) & (rest >= needed - spare))
     across = across.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count().filter(
         F.col("count") > spare).drop("count")
-    second = linked(across, fragments).select("a", "b")
+    second = compared(across)
     groups = components(first.union(second))
 
     placed = materialize(sets.join(groups, "node", "left").withColumn(
