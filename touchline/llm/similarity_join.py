@@ -103,7 +103,7 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
 
 
 def first_shingles(levels: Broadcast):
-    """The shingles of each distinct set that have to be joined, with their places in the set's order."""
+    """The shingles of each distinct set that have to be joined, each with its spot: place in the set's order << 32 | set size."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
@@ -118,9 +118,8 @@ def first_shingles(levels: Broadcast):
             chosen = (place < np.repeat(needed, sizes)) & np.repeat(fresh, sizes)
             owners = owners[chosen]
             yield pa.record_batch(
-                [pa.array(shingles[order][chosen].view(np.int64)), pa.array(nodes[owners]),
-                 pa.array(sizes[owners].astype(np.int32)), pa.array(place[chosen].astype(np.int32))],
-                ["shingle", "node", "n", "place"])
+                [pa.array(shingles[order][chosen].view(np.int64)), pa.array(nodes[owners]), pa.array(place[chosen] << 32 | sizes[owners])],
+                ["shingle", "node", "spot"])
 
     return select
 
@@ -176,10 +175,15 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     sets = materialize(texts.mapInArrow(describe, f"doc_id {kind}, text_key long, n long, node long"))
 
     levels = spark.sparkContext.broadcast(frequency_levels(texts))
-    entries = texts.select("text").mapInArrow(first_shingles(levels), "shingle long, node long, n int, place int")
-    place = F.struct("place", "n", "node")
-    typical = F.first(place).over(Window.partitionBy("shingle").orderBy("place", "n", "node"))
-    joined = materialize(entries.withColumn("hub", typical).filter("node <> hub.node"))
+    entries = texts.select("text").mapInArrow(first_shingles(levels), "shingle long, node long, spot long")
+    typical = F.first(F.struct("spot", "node")).over(Window.partitionBy("shingle").orderBy("spot", "node"))
+    met = entries.withColumn("hub", typical).filter("node <> hub.node")
+
+    def unpacked(spot: str) -> list[Column]:
+        return [F.col(spot).bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("n"),
+                F.shiftright(spot, 32).cast("int").alias("place")]
+
+    joined = materialize(met.select("shingle", "node", *unpacked("spot"), F.struct(*unpacked("hub.spot"), "hub.node").alias("hub")))
     shared = joined.drop("hub").union(joined.select("shingle", "hub.node", "hub.n", "hub.place")).distinct()
 
     def compared(pairs: DataFrame) -> DataFrame:
