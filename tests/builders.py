@@ -14,15 +14,18 @@ from touchline import schemas
 SNAPSHOT_COLUMNS = ["file_path", "competition_code", "extraction_date", "endpoint", "fetched_at", "landed_at", "body"]
 
 
-def match(mid, home=(10, "Brazil"), away=(11, "Argentina"), score=(2, 1), winner="HOME_TEAM", status="FINISHED",
-          utc="2026-06-12T18:00:00Z", season=(1, "2026-06-11", "2026-07-19"), stage="GROUP_STAGE", group="GROUP_A",
-          **extra):
+KICKOFF = "2031-02-03T04:05:06Z"
+
+
+def match(mid, home=(701, "Upper Village"), away=(702, "Lower Village"), score=(2, 0), winner="HOME_TEAM",
+          status="FINISHED", utc=KICKOFF, season=(1, "2031-01-01", "2031-12-31"), **extra):
+    """A match element; tests name the fields that they are about."""
     element = {
-        "id": mid, "utcDate": utc, "status": status, "matchday": 1, "stage": stage, "group": group,
+        "id": mid, "utcDate": utc, "status": status, "matchday": 9, "stage": "ROUND", "group": None,
         "homeTeam": None if home is None else {"id": home[0], "name": home[1]},
         "awayTeam": None if away is None else {"id": away[0], "name": away[1]},
         "score": {"winner": winner, "fullTime": {"home": score[0], "away": score[1]}},
-        "competition": {"name": "World Cup"},
+        "competition": {"name": "Village Cup"},
         "season": None if season is None else {"id": season[0], "startDate": season[1], "endDate": season[2]},
     }
     element.update(extra)

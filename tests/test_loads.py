@@ -6,11 +6,13 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
 from touchline import schemas
-from touchline.plans import loads
+from touchline.operators.quality import DataQualityError
+from touchline.plans import loads, models
 from touchline.sources import snapshots, tables
 
 
@@ -31,14 +33,13 @@ LANDING = [
     b.row("WC", DAY1, "matches", {"matches": [b.match(1, status="TIMED", score=(None, None), winner=None,
                                                        home=None, away=None),
                                               b.match(2)]}),
-    b.row("WC", DAY1, "teams", {"teams": [b.team(10, "Brazil", "BRA"), b.team(11, "Argentina", "ARG")]}),
+    b.row("WC", DAY1, "teams", {"teams": [b.team(701, "Upper Village"), b.team(702, "Lower Village")]}),
     b.row("WC", DAY1, "standings", {"season": {"id": 1}, "standings": [
-        {"stage": "GROUP_STAGE", "group": "GROUP_A", "table": [b.standing_entry(1, 10, "Brazil")]}]}),
+        {"stage": "GROUP_STAGE", "group": "GROUP_A", "table": [b.standing_entry(1, 701, "Upper Village")]}]}),
     b.row("WC", DAY1, "scorers", {"scorers": [b.scorer(1, "Made Up", 10, 2)]}),
-    b.row("WC", DAY2, "matches", {"matches": [b.match(1, utc="2026-06-20T18:00:00Z", home=(10, "Brazil"),
-                                                       away=(12, "France")),
+    b.row("WC", DAY2, "matches", {"matches": [b.match(1, utc="2031-02-20T18:00:00Z"),
                                               b.match(3, status="SCHEDULED", score=(None, None), winner=None)]}),
-    b.row("WC", DAY2, "teams", '{"teams": [{"id": 12, "name": "France"'),
+    b.row("WC", DAY2, "teams", '{"teams": [{"id": 703, "name": "Cut off'),
     b.row("WC", DAY2, "standings", {"season": {"id": 1}, "standings": []}),
     b.row("BSA", DAY2, "matches", {"matches": [b.match(9)]}),
 ]
@@ -61,7 +62,7 @@ def test_load_stops_at_first_rejected_document(spark):
     matches = {r.id: r for r in second.state.read(spark, "matches").collect()}
     assert sorted(matches) == [1, 2, 3]
     # Kickoff and teams stay as first loaded; status and score follow the newest document.
-    assert matches[1].home_team_id is None and str(matches[1].utc_date) == "2026-06-12 18:00:00"
+    assert matches[1].home_team_id is None and str(matches[1].utc_date) == "2031-02-03 04:05:06"
     assert (matches[1].status, matches[1].home_score, matches[1].winner) == ("FINISHED", 2, "HOME_TEAM")
     audit = second.state.read(spark, "extraction_log").orderBy("id").collect()
     assert [(a.endpoint, a.status) for a in audit][-2:] == [("matches", "success"), ("teams", "error")]
@@ -151,20 +152,64 @@ def test_daily_refresh_publishes_models_and_stops_on_bad_files(spark):
     good = loads.daily_refresh(spark, state, snaps, ["WC"], DAY1, "2026-06-13 07:00:00",
                                tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     rows = good.checks.collect()
-    assert good.published and len(rows) == 21
-    assert spark.sql("SELECT count(*) FROM fct_matches").first()[0] == 2
-    failing = {(r.model, r.column_name, r.check_name) for r in rows if not r.passed}
     # Match 1 is unplayed in this made-up landing, so only match 2 gives results; all tests pass.
-    assert failing == set()
-    bad = loads.daily_refresh(spark, good.load.state, snaps, ["WC"], DAY2, "2026-06-14 07:00:00",
-                              tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert not bad.published and bad.checks.count() == 0
-    try:
-        loads.raise_for_failures(bad)
-    except loads.LoadFailed:
-        pass
+    assert len(rows) == 21 and all(r.passed for r in rows)
+    assert spark.sql("SELECT count(*) FROM fct_matches").first()[0] == 2
+    with pytest.raises(loads.LoadFailed):
+        loads.daily_refresh(spark, good.load.state, snaps, ["WC"], DAY2, "2026-06-14 07:00:00",
+                            tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert spark.sql("SELECT count(*) FROM fct_matches").first()[0] == 2
+    assert str(loads.newest_accepted_date(snaps, ["WC"])) == DAY1
+    assert loads.newest_accepted_date(snaps, ["XX"]) is None
+
+
+def test_daily_refresh_raises_after_writing_a_failed_check(spark):
+    # Made-up landing: the status is none of the accepted ones.
+    snaps = b.snapshot_frame(spark, [b.row("WC", DAY1, "matches", {"matches": [b.match(1, status="ABANDONED")]})])
+    with pytest.raises(DataQualityError) as failure:
+        loads.daily_refresh(spark, _empty_state(spark), snaps, ["WC"], DAY1, "2026-06-13 07:00:00",
+                            tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = failure.value.results.collect()
+    assert len(rows) == 21
+    assert {(r.column_name, r.check_name) for r in rows if not r.passed} == {("status", "accepted_values")}
+    assert spark.sql("SELECT status FROM stg_matches").first()[0] == "ABANDONED"
+
+
+def test_published_models_see_rows_added_later(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.init_raw_tables(spark, root)
+    assert {r.row_count for r in models.run_publish_models(spark, root).collect()} == {0}
+    team = spark.createDataFrame([(1, "WC", "Upper Village")], "id long, competition_code string, name string")
+    empty = tables.empty_table(spark, "team_records")
+    empty.unionByName(team, allowMissingColumns=True).write.mode("append").parquet(tables.table_path(root, "team_records"))
+    assert [tuple(r) for r in spark.sql("SELECT team_id, team_name FROM stg_teams").collect()] == [(1, "Upper Village")]
+
+
+def test_codes_without_a_folder_load_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.init_raw_tables(spark, root)
+    b.snapshot_frame(spark, LANDING).write.parquet(tables.table_path(root, "snapshot_files"))
+    for job in (loads.run_snapshot_read, loads.run_snapshot_load, loads.run_load_audit_append, loads.run_backfill_load):
+        assert job(spark, root, codes=["XX"]).count() == 0
+
+
+@pytest.mark.parametrize("as_files", [True, False])
+def test_landed_documents_can_be_loaded(spark, as_files):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    documents = [r for r in LANDING if str(r[2]) == DAY1]
+    if as_files:
+        for path, *_, body in documents:
+            os.makedirs(os.path.dirname(f"{store}/{path}"), exist_ok=True)
+            with open(f"{store}/{path}", "w", encoding="utf-8") as file:
+                file.write(body)
+        landed = snapshots.read_json_files(spark, store)
     else:
-        raise AssertionError("a rejected document must fail the daily job")
+        snapshots.land_documents(b.snapshot_frame(spark, documents), f"{store}/documents")
+        landed = snapshots.read_landed(spark, f"{store}/documents")
+    result = loads.snapshot_load(spark, _empty_state(spark), landed, ["WC"], DAY1, "2026-06-13 07:00:00",
+                                 tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert not result.failed and result.log.count() == 4
+    assert sorted(r.id for r in result.state.read(spark, "matches").collect()) == [1, 2]
 
 
 def test_change_log_lists_inserts_and_real_updates(spark):

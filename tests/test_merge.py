@@ -44,12 +44,16 @@ BATCH_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("broadcast_rows", [merge.BROADCAST_MAX_ROWS, 0])
-def test_upsert_equals_sequential_statements(spark, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_upsert_equals_sequential_statements(spark, broadcast_bytes):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, broadcast_bytes)
     state = spark.createDataFrame(STATE_ROWS, STATE)
     batch = spark.createDataFrame(BATCH_ROWS, BATCH)
-    got = merge.upsert(state, batch, "id", UPDATE, ["seq", "position"], LOADED, max_broadcast_rows=broadcast_rows)
-    assert sorted(tuple(r) for r in got.collect()) == sequential_upsert(STATE_ROWS, BATCH_ROWS)
+    got = merge.upsert(state, batch, "id", UPDATE, ["seq", "position"], LOADED).collect()
+    spark.conf.set(setting, before)
+    assert sorted(tuple(r) for r in got) == sequential_upsert(STATE_ROWS, BATCH_ROWS)
 
 
 def test_upsert_twice_changes_only_load_time(spark):

@@ -55,7 +55,7 @@ def test_streamed_state_equals_ordered_upsert_and_survives_restart(spark):
     assert sorted(map(tuple, streamed.drop(*strip).collect())) == sorted(map(tuple, expected.drop(*strip).collect()))
     first = {r.id: r for r in streamed.collect()}
     # The late older file does not override the newer status; frozen kickoff comes from the older date.
-    assert first[1].status == "FINISHED" and str(first[1].utc_date) == "2026-06-12 18:00:00"
+    assert first[1].status == "FINISHED" and str(first[1].utc_date) == "2031-02-03 04:05:06"
     rejected = spark.read.parquet(f"{work}/rejected_documents").collect()
     assert [r.file_path for r in rejected] == []
 

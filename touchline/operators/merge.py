@@ -4,9 +4,9 @@ A load never edits a table in place. Each operator returns the next state as
 a DataFrame that the caller writes to a new folder, so a failed write leaves
 the prior state readable.
 
-The batch (one load's documents) is small next to the state. The operators
-therefore shuffle the batch, never the state, whenever the batch passes a row
-count check; beyond that bound they fall back to sort-merge joins.
+The batch (one load's documents) is written once before it meets the state, so
+Spark knows its size: it ships a small batch to the state, which then needs no
+shuffle, and sort-merges a large one.
 """
 
 from __future__ import annotations
@@ -16,20 +16,10 @@ from pyspark.sql import functions as F
 
 from touchline.session import work_dir
 
-# Largest number of batch rows (keys or slices) shipped to every executor. A
-# folded match row carries its payload (about 1.5 KB), so this bounds a
-# broadcast at roughly 75 MB.
-BROADCAST_MAX_ROWS = 50_000
-
 
 def loaded_at_literal(loaded_at) -> Column:
-    """A load time as TIMESTAMP_NTZ, taken as written (no zone shift)."""
-    return F.lit(str(loaded_at)).cast("timestamp_ntz")
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """A load time as TIMESTAMP_NTZ, taken as written (no zone shift); NULL when there is none."""
+    return F.lit(None if loaded_at is None else str(loaded_at)).cast("timestamp_ntz")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,7 +55,7 @@ def refold(folds: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(state: DataFrame, batch: DataFrame, key: str, update_cols: list[str], order: list[str],
-           loaded_at, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           loaded_at) -> DataFrame:
     """Insert new keys and update only ``update_cols`` of known keys, as ordered statements would.
 
     ``batch`` rows apply in ``order``. For a key already in ``state`` the frozen
@@ -76,19 +66,18 @@ def upsert(state: DataFrame, batch: DataFrame, key: str, update_cols: list[str],
     """
     frozen = [c for c in state.columns if c not in update_cols and c not in (key, "extracted_at")]
     folded = materialize(fold_batch(batch, key, frozen, update_cols, order))
-    return apply_fold(state, folded, key, update_cols, loaded_at, max_broadcast_rows)
+    return apply_fold(state, folded, key, update_cols, loaded_at)
 
 
-def apply_fold(state: DataFrame, folded: DataFrame, key: str, update_cols: list[str], loaded_at,
-               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def apply_fold(state: DataFrame, folded: DataFrame, key: str, update_cols: list[str], loaded_at) -> DataFrame:
     """Merge a folded batch (one row per key) into the state; see ``upsert``.
 
-    When the fold passes the row-count check, the state is probed against the
-    broadcast fold and never shuffled; otherwise both sides are sort-merged.
-    ``loaded_at`` None keeps the folded rows' own ``extracted_at`` unset (NULL).
+    Known keys are updated by a left join from the state and new keys are added
+    by an anti join, so neither join has to shuffle the state for a small fold.
+    ``loaded_at`` None leaves ``extracted_at`` of the folded rows unset (NULL).
     """
     columns = state.columns
-    stamp = loaded_at_literal(loaded_at) if loaded_at is not None else F.lit(None).cast("timestamp_ntz")
+    stamp = loaded_at_literal(loaded_at)
 
     def pick(c: str, touched: Column, from_state: Column) -> Column:
         if c == key:
@@ -101,24 +90,14 @@ def apply_fold(state: DataFrame, folded: DataFrame, key: str, update_cols: list[
 
     s = state.select(*[F.col(c).alias(f"_s_{c}") for c in columns])
     b = folded.select(F.col(key).alias(f"_b_{key}"), "_first", "_last")
-    if fits_broadcast(folded, max_broadcast_rows):
-        # Known keys: probe the state against the broadcast batch (no state shuffle).
-        updated = s.join(F.broadcast(b), F.col(f"_s_{key}") == F.col(f"_b_{key}"), "left")
-        touched = F.col(f"_b_{key}").isNotNull()
-        kept = updated.select(*[pick(c, touched, F.lit(True)) for c in columns])
-        # New keys: batch keys whose key the state lacks, found by a semi join
-        # of the state's key column with the broadcast batch keys.
-        known = (state.select(F.col(key).alias(f"_k_{key}"))
-                 .join(F.broadcast(b.select(f"_b_{key}")), F.col(f"_k_{key}") == F.col(f"_b_{key}"), "left_semi"))
-        fresh = b.join(F.broadcast(known), F.col(f"_b_{key}") == F.col(f"_k_{key}"), "left_anti")
-        for c in columns:
-            fresh = fresh.withColumn(f"_s_{c}", F.lit(None).cast(state.schema[c].dataType))
-        inserted = fresh.select(*[pick(c, F.lit(True), F.lit(False)) for c in columns])
-        return kept.unionByName(inserted)
-    joined = s.join(b, F.col(f"_s_{key}") == F.col(f"_b_{key}"), "full_outer")
     touched = F.col(f"_b_{key}").isNotNull()
-    from_state = F.col(f"_s_{key}").isNotNull()
-    return joined.select(*[pick(c, touched, from_state) for c in columns])
+    kept = s.join(b, F.col(f"_s_{key}") == F.col(f"_b_{key}"), "left").select(
+        *[pick(c, touched, F.lit(True)) for c in columns])
+    known = state.select(F.col(key).alias(f"_k_{key}")).join(
+        b.select(f"_b_{key}"), F.col(f"_k_{key}") == F.col(f"_b_{key}"), "left_semi")
+    fresh = b.join(known, F.col(f"_b_{key}") == F.col(f"_k_{key}"), "left_anti").select(
+        "*", *[F.lit(None).cast(state.schema[c].dataType).alias(f"_s_{c}") for c in columns])
+    return kept.unionByName(fresh.select(*[pick(c, F.lit(True), F.lit(False)) for c in columns]))
 
 
 def next_ids(prior: DataFrame, id_col: str = "id") -> int:
@@ -139,8 +118,7 @@ def document_offsets(docs: DataFrame, order: list[str], count_col: str) -> DataF
 
 
 def replace_slices(state: DataFrame, entries: DataFrame, slice_docs: DataFrame, loaded_at,
-                   first_id: int, slice_keys: tuple[str, ...] = ("competition_code", "season_id"),
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   first_id: int, slice_keys: tuple[str, ...] = ("competition_code", "season_id")) -> DataFrame:
     """Replace each delivered slice with its newest document's entries.
 
     ``slice_docs`` has one row per document with a non-empty list, carrying
@@ -164,14 +142,13 @@ def replace_slices(state: DataFrame, entries: DataFrame, slice_docs: DataFrame,
                  .where(F.col("_rank") == 1).drop("_rank"))
     kept_docs = document_offsets(kept_docs, ["_seq"], "_rows")
     kept_docs = materialize(kept_docs)
-    small = fits_broadcast(kept_docs, max_broadcast_rows)
 
     replaced = kept_docs.where(keyed).select(*slice_keys).distinct()
     cond = [state[k] == replaced[k] for k in slice_keys]
-    remaining = state.join(F.broadcast(replaced) if small else replaced, cond, "left_anti")
+    remaining = state.join(replaced, cond, "left_anti")
 
     doc_ids = kept_docs.select("file_path", "_offset")
-    inserted = entries.join(F.broadcast(doc_ids) if small else doc_ids, "file_path")
+    inserted = entries.join(doc_ids, "file_path")
     stamp = loaded_at_literal(loaded_at)
     new_rows = inserted.select(*[
         (F.lit(first_id) + F.col("_offset") + F.col("_index")).alias(c) if c == "id"

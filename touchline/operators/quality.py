@@ -80,10 +80,11 @@ def check_failures(models: dict[str, DataFrame], checks: list[Check]) -> DataFra
 
 
 class DataQualityError(RuntimeError):
-    """Raised when a check suite reports failures."""
+    """Raised when a check suite reports failures; ``results`` holds all its rows."""
 
-    def __init__(self, failed: list[tuple]):
+    def __init__(self, failed: list[tuple], results: DataFrame):
         self.failed = failed
+        self.results = results
         names = ", ".join(f"{m}.{c} {k}={n}" for m, c, k, n in failed)
         super().__init__(f"{len(failed)} data tests failed: {names}")
 
@@ -93,4 +94,4 @@ def raise_on_failures(results: DataFrame) -> None:
     failed = [tuple(r) for r in results.where(~F.col("passed"))
               .select("model", "column_name", "check_name", "failures").collect()]
     if failed:
-        raise DataQualityError(failed)
+        raise DataQualityError(failed, results)

@@ -86,10 +86,6 @@ def run_check_suite(spark: SparkSession, root: str) -> DataFrame:
     return check_suite(m.models_at(spark, root))
 
 
-def suite_passed(results: DataFrame) -> bool:
-    return results.where(~F.col("passed")).limit(1).count() == 0
-
-
 # Reference SQL (DuckDB dialect) for the three check reports and the suite.
 
 _MODEL_CTES = (f"stg_matches AS ({m.STG_MATCHES_SQL}), stg_teams AS ({m.STG_TEAMS_SQL}), "

@@ -68,16 +68,21 @@ class LoadFailed(RuntimeError):
     """Raised by jobs that must stop when a document is rejected."""
 
 
-def default_loaded_at(extraction_date) -> str:
-    """The morning run after a folder date: 07:00 UTC on the following day."""
+def default_loaded_at(extraction_date) -> str | None:
+    """The morning run after a folder date: 07:00 UTC on the following day; None without a date."""
+    if extraction_date is None:
+        return None
     day = dt.date.fromisoformat(str(extraction_date)) + dt.timedelta(days=1)
     return f"{day.isoformat()} 07:00:00"
 
 
 def select_documents(snapshots: DataFrame, codes: list[str], extraction_date) -> DataFrame:
-    """Landed documents of the given competitions and one folder date (codes compare exactly)."""
-    return snapshots.where(F.col("competition_code").isin(*codes)
-                           & (F.col("extraction_date") == F.lit(str(extraction_date)).cast("date")))
+    """Landed documents of the given competitions and one folder date (codes compare exactly).
+
+    Without a date there are none, so codes that have no folder load nothing.
+    """
+    day = F.lit(None if extraction_date is None else str(extraction_date)).cast("date")
+    return snapshots.where(F.col("competition_code").isin(*codes) & (F.col("extraction_date") == day))
 
 
 def read_snapshots(snapshots: DataFrame, codes: list[str], extraction_date) -> DataFrame:
@@ -91,6 +96,14 @@ def newest_folder_date(snapshots: DataFrame, codes: list[str]):
     return snapshots.where(F.col("competition_code").isin(*codes)).agg(F.max("extraction_date")).first()[0]
 
 
+def newest_accepted_date(snapshots: DataFrame, codes: list[str]):
+    """Latest folder date on which the codes have documents and none is rejected (one scalar), or None."""
+    checked = docs_op.validate_documents(docs_op.parse_documents(
+        snapshots.where(F.col("competition_code").isin(*codes)).withColumn("_seq", F.lit(0))))
+    rejected = checked.groupBy("extraction_date").agg(F.count("reason").alias("rejected"))
+    return rejected.where("rejected = 0").agg(F.max("extraction_date")).first()[0]
+
+
 def _sequence(selected: DataFrame, codes: list[str]) -> DataFrame:
     """Processing order: competitions as listed, then matches, teams, standings, scorers.
 
@@ -127,9 +140,7 @@ def with_verdicts(sequenced: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     verdicts = merge.materialize(docs_op.validate_documents(docs_op.parse_documents(sequenced))
                                  .select(*VERDICT_COLUMNS))
-    small = merge.fits_broadcast(verdicts)
-    joined = sequenced.join(F.broadcast(verdicts.select("file_path", "reason", "records")) if small
-                            else verdicts.select("file_path", "reason", "records"), "file_path")
+    joined = sequenced.join(verdicts.select("file_path", "reason", "records"), "file_path")
     return docs_op.parse_documents(joined), verdicts
 
 
@@ -227,6 +238,11 @@ def audit_rows(checked: DataFrame, loaded_at, first_id: int) -> DataFrame:
         merge.loaded_at_literal(loaded_at).alias("extracted_at"))
 
 
+def append_log(state: RawState, rows: DataFrame, path: str) -> RawState:
+    """Add rows to the load log as one more folder at ``path``; earlier rows are never rewritten."""
+    return replace(state, audit=state.audit + _write(rows, path))
+
+
 def snapshot_load(spark: SparkSession, state: RawState, snapshots: DataFrame, codes: list[str],
                   extraction_date, loaded_at, out_root: str) -> LoadResult:
     """Load one date's documents for the codes, stopping at the first rejected document.
@@ -245,10 +261,7 @@ def snapshot_load(spark: SparkSession, state: RawState, snapshots: DataFrame, co
                                  endpoints)
     logged = verdicts if failed_seq is None else verdicts.where(F.col("_seq") <= failed_seq)
     first_audit_id = merge.next_ids(state.read(spark, "extraction_log")) + 1
-    audit = audit_rows(logged, loaded_at, first_audit_id)
-    audit_path = f"{out_root}/load_audit_rows.parquet"
-    audit.write.mode("errorifexists").parquet(audit_path)
-    next_state = replace(next_state, audit=state.audit + (audit_path,))
+    next_state = append_log(next_state, audit_rows(logged, loaded_at, first_audit_id), f"{out_root}/load_audit_rows.parquet")
     log = logged.select(F.col("_seq").alias("seq"), "competition_code", "endpoint",
                         F.when(F.col("reason").isNull(), "success").otherwise("error").alias("status"),
                         F.when(F.col("reason").isNull(), F.col("records")).otherwise(0).cast("int")
@@ -259,8 +272,9 @@ def snapshot_load(spark: SparkSession, state: RawState, snapshots: DataFrame, co
 def backfill_load(spark: SparkSession, state: RawState, snapshots: DataFrame, codes: list[str],
                   first_date, last_date, out_root: str, loaded_at_for=default_loaded_at) -> tuple[DataFrame, RawState]:
     """Run the daily load once per folder date, oldest first, each from the state the last one left."""
+    first, last = (F.lit(None if d is None else str(d)).cast("date") for d in (first_date, last_date))
     dates = [r[0] for r in (snapshots.where(F.col("competition_code").isin(*codes)
-                                            & F.col("extraction_date").between(str(first_date), str(last_date)))
+                                            & F.col("extraction_date").between(first, last))
                             .select("extraction_date").distinct().orderBy("extraction_date").collect())]
     logs = []
     for day in dates:
@@ -279,45 +293,38 @@ def backfill_load(spark: SparkSession, state: RawState, snapshots: DataFrame, co
 
 @dataclass
 class RefreshResult:
+    """A daily run that passed: its written check rows and its load."""
+
     checks: DataFrame
     load: LoadResult
-    published: bool
 
 
 def daily_refresh(spark: SparkSession, state: RawState, snapshots: DataFrame, codes: list[str],
                   extraction_date, loaded_at, out_root: str) -> RefreshResult:
-    """Load the date, then publish the seven models over the new state and run the 21 checks.
+    """Load the date, publish the seven models over the new state and run the 21 checks.
 
-    When the load stops at a rejected document, neither models nor checks run
-    and the result has no check rows. ``raise_for_failures`` turns either
-    outcome into an exception for schedulers.
+    Raises ``LoadFailed`` at a rejected document, before any model is published.
+    Raises ``DataQualityError`` when a check fails; by then the models are
+    published and the check rows written below ``out_root``.
     """
     load = snapshot_load(spark, state, snapshots, codes, extraction_date, loaded_at, out_root)
     if load.failed:
-        empty = spark.createDataFrame([], "model string, column_name string, check_name string, "
-                                          "failures bigint, passed boolean")
-        return RefreshResult(checks=empty, load=load, published=False)
+        raise LoadFailed(f"load stopped at rejected document {load.failed_file}")
     s = load.state
-    built = models.build_models(s.read(spark, "matches"), s.read(spark, "teams"), s.read(spark, "standings"),
-                                s.read(spark, "scorers"))
-    models.publish_models(spark, built)
-    return RefreshResult(checks=checks.check_suite(built), load=load, published=True)
-
-
-def raise_for_failures(result: RefreshResult) -> None:
-    if result.load.failed:
-        raise LoadFailed(f"load stopped at rejected document {result.load.failed_file}")
-    quality.raise_on_failures(result.checks)
+    models.publish_models(spark, {"match_records": s.matches, "team_records": s.teams,
+                                  "standing_records": s.standings, "scorer_records": s.scorers})
+    built = models.build_models(*(s.read(spark, name) for name in ("matches", "teams", "standings", "scorers")))
+    results = spark.read.parquet(*_write(checks.check_suite(built), f"{out_root}/check_results.parquet"))
+    quality.raise_on_failures(results)
+    return RefreshResult(checks=results, load=load)
 
 
 def match_changes(prior: DataFrame, new: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """What an upsert changed: inserted ids, and ids whose status, scores or winner differ."""
     cols = ["status", "home_score", "away_score", "winner"]
     ids = batch_ids.select("id").distinct()
-    small = merge.fits_broadcast(ids)
-    pick = F.broadcast(ids) if small else ids
-    old = prior.join(pick, "id", "left_semi").select("id", *[F.col(c).alias(f"old_{c}") for c in cols])
-    cur = new.join(pick, "id", "left_semi").select("id", *[F.col(c).alias(f"new_{c}") for c in cols],
+    old = prior.join(ids, "id", "left_semi").select("id", *[F.col(c).alias(f"old_{c}") for c in cols])
+    cur = new.join(ids, "id", "left_semi").select("id", *[F.col(c).alias(f"new_{c}") for c in cols],
                                                       F.lit(True).alias("_present"))
     both = cur.join(old.withColumn("_was", F.lit(True)), "id", "left")
     differs = F.lit(False)
@@ -465,10 +472,9 @@ def run_load_audit_append(spark: SparkSession, root: str, codes: list[str] | Non
     day = newest_folder_date(snaps, codes)
     _, verdicts = with_verdicts(_sequence(select_documents(snaps, codes, day), codes))
     first_id = merge.next_ids(tables.load_audit(spark, root)) + 1
-    rows = audit_rows(verdicts, default_loaded_at(day), first_id)
-    path = f"{work_dir(spark, 'audit')}/load_audit.parquet"
-    rows.write.parquet(path)
-    return spark.read.parquet(path).drop("id")
+    log = append_log(RawState.at(root), audit_rows(verdicts, default_loaded_at(day), first_id),
+                     f"{work_dir(spark, 'audit')}/load_audit.parquet")
+    return log.read(spark, "extraction_log").where(F.col("id") >= first_id).drop("id")
 
 
 def run_snapshot_load(spark: SparkSession, root: str, codes: list[str] | None = None) -> DataFrame:
@@ -493,13 +499,18 @@ def run_backfill_load(spark: SparkSession, root: str, codes: list[str] | None =
 
 
 def run_daily_refresh(spark: SparkSession, root: str, codes: list[str] | None = None) -> DataFrame:
-    """The daily job for the newest landed date of the scheduled competitions."""
+    """Check rows of the daily job for the newest date of the scheduled competitions without a rejected file.
+
+    The rows tell which tests failed, so a failed run returns them instead of raising.
+    """
     codes = codes or DAILY_CODES
     snaps = tables.snapshot_files(spark, root)
-    day = newest_folder_date(snaps, codes)
-    result = daily_refresh(spark, RawState.at(root), snaps, codes, day, default_loaded_at(day),
-                           work_dir(spark, "daily"))
-    return result.checks
+    day = newest_accepted_date(snaps, codes)
+    try:
+        return daily_refresh(spark, RawState.at(root), snaps, codes, day, default_loaded_at(day),
+                             work_dir(spark, "daily")).checks
+    except quality.DataQualityError as failure:
+        return failure.results
 
 
 def run_match_status_history(spark: SparkSession, root: str) -> DataFrame:

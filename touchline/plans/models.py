@@ -6,6 +6,8 @@ behave like views: they read the raw tables as they are when an action runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,16 +201,21 @@ def models_at(spark: SparkSession, root: str, competition: str = "WC") -> dict[s
                         tables.standings(spark, root), tables.scorers(spark, root), competition)
 
 
-def publish_models(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
-    """Register every model as a temporary view and report its row count.
+def publish_models(spark: SparkSession, places: dict[str, Sequence[str]]) -> DataFrame:
+    """Register the raw tables and every model as temporary views and report each model's row count.
 
-    Row counts are computed through SQL over the registered names, so the
-    output also proves each name resolves.
+    ``places`` names the folders of each raw table. The views are kept as SQL
+    text, so each query lists those folders again and sees rows added since. Row
+    counts are computed through the registered names.
     """
-    for name, frame in models.items():
-        frame.createOrReplaceTempView(name)
+    for name, folders in places.items():
+        scans = " UNION ALL ".join("SELECT * FROM parquet.`{}`".format(f.replace("`", "``")) for f in folders)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {scans}")
+    for name, statement in MODEL_SQL.items():
+        # Spark writes integer division as div.
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement.replace('//', 'div')}")
     counts = [spark.sql(f"SELECT '{name}' AS model_name, count(*) AS row_count FROM {name}")
-              for name in models]
+              for name in MODEL_SQL]
     out = counts[0]
     for frame in counts[1:]:
         out = out.unionByName(frame)
@@ -252,12 +259,13 @@ def run_competition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_publish_models(spark: SparkSession, root: str) -> DataFrame:
-    return publish_models(spark, models_at(spark, root))
+    return publish_models(spark, {name: [tables.table_path(root, name)] for name in (
+        "match_records", "team_records", "standing_records", "scorer_records")})
 
 
-# Reference SQL (DuckDB dialect) stating what each model returns, over the raw
-# tables registered as views under their storage names. Tests compare the
-# DataFrame models with these statements.
+# SQL (DuckDB dialect) stating what each model returns, over the raw tables
+# registered as views under their storage names. ``publish_models`` registers the
+# statements of the seven models, and tests compare the DataFrame models with them.
 
 STG_MATCHES_SQL = """
 SELECT id AS match_id, competition_code, competition_name, season_id, season_start_date,
@@ -356,6 +364,17 @@ SELECT a.*, t.tla, t.crest_url,
                          ORDER BY a.total_points DESC, a.goal_difference DESC) AS INTEGER) AS rank
 FROM a LEFT JOIN team_records t ON a.team_id = t.id"""
 
+#: What each published name returns, over the raw tables by their storage names.
+MODEL_SQL = {
+    "stg_matches": STG_MATCHES_SQL,
+    "stg_teams": STG_TEAMS_SQL,
+    "stg_standings": STG_STANDINGS_SQL,
+    "stg_scorers": STG_SCORERS_SQL,
+    "int_team_match_results": TEAM_MATCH_RESULTS_SQL,
+    "fct_matches": FCT_MATCHES_SQL,
+    "mart_world_cup_summary": TOURNAMENT_SUMMARY_SQL,
+}
+
 PUBLISH_MODELS_SQL = f"""
 SELECT 'stg_matches' AS model_name, count(*) AS row_count FROM match_records
 UNION ALL SELECT 'stg_teams', count(*) FROM team_records

@@ -255,14 +255,23 @@ def knockout_reach(matches: DataFrame, competition: str = "WC") -> DataFrame:
 
 
 def season_summary(matches: DataFrame) -> DataFrame:
-    """Fixtures, finished matches, goals and span per competition season."""
-    stg = m.stg_matches(matches)
-    finished = fb.count_where(F.col("is_finished"))
-    goals = F.coalesce(F.sum(F.when(F.col("is_finished"), F.col("total_goals"))).cast("long"), F.lit(0).cast("long"))
-    agg = stg.groupBy("competition_code", "season_id").agg(
-        F.count(F.lit(1)).alias("matches"), finished.alias("finished"), goals.alias("goals"),
-        F.min("match_date").alias("first_kickoff"), F.max("match_date").alias("last_kickoff"),
-        F.size(F.array_union(F.collect_set("home_team_id"), F.collect_set("away_team_id"))).cast("long").alias("teams"))
+    """Fixtures, finished matches, goals and span per competition season.
+
+    Both sides of a match are grouped by team first, so teams are counted without
+    holding their ids in memory; the home side alone carries the match's figures.
+    """
+    season = ["competition_code", "season_id"]
+    sides = m.stg_matches(matches).select(
+        *season, "match_date", "is_finished", "total_goals", F.posexplode(F.array("home_team_id", "away_team_id")))
+    home, finished = F.col("pos") == 0, (F.col("pos") == 0) & F.col("is_finished")
+    by_team = sides.groupBy(*season, "col").agg(
+        F.count_if(home).alias("matches"), F.count_if(finished).alias("finished"),
+        F.sum(F.when(finished, F.col("total_goals")).otherwise(0)).alias("goals"),
+        F.min("match_date").alias("first_kickoff"), F.max("match_date").alias("last_kickoff"))
+    agg = by_team.groupBy(*season).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("matches", "finished", "goals")],
+        F.min("first_kickoff").alias("first_kickoff"), F.max("last_kickoff").alias("last_kickoff"),
+        F.count("col").alias("teams"))
     return agg.select("competition_code", "season_id", "matches", "finished", "goals",
                       fb.rounded_ratio(F.col("goals"), F.col("finished")).alias("avg_goals"),
                       "first_kickoff", "last_kickoff", "teams")

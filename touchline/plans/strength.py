@@ -298,13 +298,19 @@ def team_style_profiles(matches: DataFrame) -> DataFrame:
     return agg.fillna(0.0, subset=STYLE_FEATURES)
 
 
-def team_style_clusters(matches: DataFrame, k: int = 4, min_matches: int = 5, seed: int = 7) -> DataFrame:
-    """KMeans over standardised team profiles; teams with few matches are assigned, not used to fit."""
+def team_style_clusters(matches: DataFrame, k: int = 4, max_iterations: int = 100, seed: int = 7) -> DataFrame:
+    """KMeans over standardised profiles of all teams, each weighing as much as it has matches.
+
+    Raises when the centres still move after ``max_iterations`` steps.
+    """
     profiles = materialize(team_style_profiles(matches))
     assembler = VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=100, tol=1e-6)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles.where(F.col("matches") >= min_matches))
+    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="matches",
+                    maxIter=max_iterations, tol=1e-6)
+    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+    if model.stages[-1].summary.numIter >= max_iterations:
+        raise RuntimeError(f"the clusters have not converged after {max_iterations} steps")
     return model.transform(profiles).select("team_id", F.col("cluster").cast("int").alias("cluster"), "matches",
                                             *STYLE_FEATURES)
 

@@ -11,19 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from touchline.operators import merge
+from touchline import schemas
 from touchline.session import work_dir
 from touchline.sources import tables
 
-LANDED = T.StructType([
-    T.StructField("body", T.StringType()),
-    T.StructField("competition_code", T.StringType()),
-    T.StructField("extraction_date", T.DateType()),
-    T.StructField("endpoint", T.StringType()),
-])
-
 PARTITIONS = ["competition_code", "extraction_date", "endpoint"]
 
 
@@ -46,8 +38,7 @@ def newest_per_folder(documents: DataFrame) -> DataFrame:
     winners = (documents.groupBy(*PARTITIONS)
                .agg(F.max_by("file_path", F.struct("landed_at", "file_path")).alias("file_path"))
                .select("file_path"))
-    small = merge.fits_broadcast(winners)
-    return documents.join(F.broadcast(winners) if small else winners, "file_path", "left_semi")
+    return documents.join(winners, "file_path", "left_semi")
 
 
 def land_documents(documents: DataFrame, root: str) -> None:
@@ -57,18 +48,34 @@ def land_documents(documents: DataFrame, root: str) -> None:
     """
     if "extraction_date" not in documents.columns:
         documents = documents.withColumn("extraction_date", folder_date())
-    (newest_per_folder(documents).select("body", *PARTITIONS)
+    (newest_per_folder(documents).select(schemas.SNAPSHOT_FILES.names)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored document, competition and date taken from its folder."""
-    return spark.read.schema(LANDED).parquet(root).select(*PARTITIONS, "body")
+    """Every stored document as loads take it, competition and date taken from its folder."""
+    return spark.read.schema(schemas.SNAPSHOT_FILES).parquet(root).select(schemas.SNAPSHOT_FILES.names)
+
+
+def read_json_files(spark: SparkSession, root: str) -> DataFrame:
+    """Documents stored as ``<root>/<competition>/<date>/<endpoint>.json``, as loads take them.
+
+    Competition, date and endpoint come from the path, and both times are when
+    the file was last written. Files elsewhere below ``root`` are left out.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root, wholetext=True)
+    parts = F.slice(F.split("_metadata.file_path", "/"), -3, 3)
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    named = files.select(
+        F.array_join(parts, "/").alias("file_path"), parts[0].alias("competition_code"),
+        parts[1].try_cast("date").alias("extraction_date"), F.regexp_replace(parts[2], r"\.json$", "").alias("endpoint"),
+        written.alias("fetched_at"), written.alias("landed_at"), F.col("value").alias("body"))
+    return named.where(F.col("extraction_date").isNotNull() & F.col("endpoint").isin(*schemas.ENDPOINTS))
 
 
 def run_snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     """Land every document of the landed-documents table in a fresh store and read it back."""
     store = f"{work_dir(spark, 'landing-store')}/documents"
     land_documents(tables.snapshot_files(spark, root), store)
-    return read_landed(spark, store)
+    return read_landed(spark, store).select(*PARTITIONS, "body")
