@@ -81,6 +81,6 @@ def test_outcome_model_beats_class_rates_where_results_follow_form(spark):
 
 
 def test_style_clusters_cover_every_team(spark):
-    out = strength.team_style_clusters(_matches(spark), k=2, min_matches=5).collect()
+    out = strength.team_style_clusters(_matches(spark), k=2).collect()
     assert sorted(r.team_id for r in out) == [1, 2, 3, 4, 5, 6]
     assert {r.cluster for r in out} <= {0, 1}

@@ -53,11 +53,10 @@ def track_current_observation(key: tuple, frames: Iterator[pd.DataFrame], state)
     best = tuple(state.get) if state.exists else None
     previous = best
     for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            candidate = (row.k_date, row.k_fetched, row.k_path, int(row.k_position),
-                         row.competition_code, row.status)
-            if best is None or candidate[:4] > best[:4]:
-                best = candidate
+        row = pdf.sort_values(["k_date", "k_fetched", "k_path", "k_position"]).iloc[-1]
+        candidate = (row.k_date, row.k_fetched, row.k_path, int(row.k_position), row.competition_code, row.status)
+        if best is None or candidate[:4] > best[:4]:
+            best = candidate
     if best is None or best == previous:
         return
     state.update(best)
