@@ -79,7 +79,8 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for piece in pieces(batches, "text"):
         cells, n = np.unique(shingle_sets(piece["text"])[0] >> np.uint64(64 - COUNTER_BITS), return_counts=True)
         counts[cells] = np.minimum(counts[cells] + n.astype(np.int64), 65535)
-    blocks = counts.reshape(-1, 1 << BLOCK_BITS)
+    # High and low bytes apart, as the high ones are nearly all zero and compress to nothing.
+    blocks = counts.view(np.uint8).reshape(-1, 1 << BLOCK_BITS, 2).swapaxes(1, 2)
     yield pa.record_batch([pa.array(range(len(blocks)), pa.int32()), pa.array([zlib.compress(b.tobytes(), 1) for b in blocks])],
                           ["block", "counts"])
 
@@ -89,7 +90,8 @@ def add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     total = np.zeros(1 << BLOCK_BITS)
     for batch in batches:
         for counts in batch["counts"].to_pylist():
-            total += np.frombuffer(zlib.decompress(counts), np.uint16)
+            low, high = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(2, -1).astype(np.int64)
+            total += low + 256 * high
     levels = np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
     yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()])], ["block", "levels"])
 
@@ -171,17 +173,19 @@ def linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
 
     The first fragment is counted alone: most pairs share so little of it that the others cannot make up for it.
     """
-    left = fragments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left"))
-    right = fragments.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right"))
 
-    def counted(pairs: DataFrame, chosen: str) -> DataFrame:
-        return pairs.join(left.filter(chosen), "a").join(right.filter(chosen), ["b", "fragment"]).select(
-            *pairs.columns, "fragment", F.size(F.array_intersect("left", "right")).alias("overlap"),
+    def counted(pairs: DataFrame, chosen: range) -> DataFrame:
+        # Both joins have the same keys, so the sets are shuffled once for the two.
+        part = fragments.filter(F.col("fragment").isin(list(chosen)))
+        left, right = (part.select(F.col("node").alias(x), "fragment", F.col("shingles").alias(y)) for x, y in (("a", "left"), ("b", "right")))
+        pairs = pairs.withColumn("fragment", F.explode(F.lit(list(chosen))))
+        return pairs.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select(
+            *pairs.columns, F.size(F.array_intersect("left", "right")).alias("overlap"),
             F.least(F.col("n_a") - F.size("left"), F.col("n_b") - F.size("right")).alias("others")).distinct()
 
-    first = counted(pairs, "fragment = 0").filter(similar(F.col("overlap") + F.col("others")))
+    first = counted(pairs, range(1)).filter(similar(F.col("overlap") + F.col("others")))
     first = materialize(first.select("a", "b", "n_a", "n_b", F.col("overlap").alias("begun")))
-    total = counted(first, "fragment > 0").groupBy("a", "b", "n_a", "n_b", "begun").agg(F.sum("overlap").alias("overlap"))
+    total = counted(first, range(1, FRAGMENTS)).groupBy("a", "b", "n_a", "n_b", "begun").agg(F.sum("overlap").alias("overlap"))
     return total.filter(similar(F.col("overlap") + F.col("begun")))
 
 
