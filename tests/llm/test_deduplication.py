@@ -79,3 +79,11 @@ def test_repeated_rows_and_empty_tables(odd_docs):
 def test_selection_keeps_columns_and_one_of_repeated_rows(odd_docs):
     kept = tables.only(odd_docs, odd_docs.select(tables.fingerprint().alias("text_key")))
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.distinct().count()
+
+
+def test_selections_part_the_documents(odd_docs):
+    keys = odd_docs.filter("doc_id % 3 = 0").select(tables.fingerprint().alias("text_key"))
+    chosen = odd_docs.filter("doc_id % 3 = 0")
+    assert sorted(map(str, tables.only(odd_docs, keys).collect())) == sorted(map(str, chosen.distinct().collect()))
+    assert sorted(map(str, tables.without(odd_docs, keys).collect())) == sorted(map(str, odd_docs.exceptAll(chosen).collect()))
+    assert tables.without(odd_docs, keys.filter("false")).count() == odd_docs.count()

@@ -31,8 +31,6 @@ THRESHOLD = 80
 SPARE = 4
 #: Parts into which the order of all shingles is cut.
 FRAGMENTS = 6
-#: Bits of the map that marks the texts to compare. Texts that share one are cut up without need, which changes no result.
-MARK_BITS = 27
 #: Counters for the frequency of shingles. Shingles that share one seem more frequent, which costs time and no links.
 COUNTER_BITS, BLOCK_BITS = 24, 16
 
@@ -128,26 +126,14 @@ def first_shingles(levels: Broadcast):
     return select
 
 
-def marked(keys: DataFrame) -> np.ndarray:
-    """A map of 2**MARK_BITS bits, whatever the number of keys, in which the lowest bits of each `text_key` mark one bit."""
-    slot = F.col("text_key").bitwiseAND(F.lit((1 << MARK_BITS) - 1)) + 1
-    found = keys.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas()
-    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
-    for block, bits in zip(found["block"], found["bits"]):
-        marks[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
-    return marks
-
-
 def cut_sets(marks: Broadcast):
     """The shingles of each set by fragment, for the texts with a mark; a task returns each set once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            slots = np.asarray(batch["text_key"]) & ((1 << MARK_BITS) - 1)
-            chosen = marks.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
-            for piece in pieces([batch.filter(pa.array(chosen.astype(bool)))], "text"):
+            chosen = tables.in_marks(np.asarray(batch["text_key"]), marks.value)
+            for piece in pieces([batch.filter(pa.array(chosen))], "text"):
                 shingles, first = shingle_sets(piece["text"])
                 nodes = set_keys(shingles, first)
                 edges = np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], np.uint64)
@@ -219,7 +205,7 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
         pairs = materialize(pairs)
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         members = nodes.join(sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
-        marks = spark.sparkContext.broadcast(marked(members))
+        marks = spark.sparkContext.broadcast(tables.marks_of(members))
         fragments = materialize(texts.select("text_key", "text").mapInArrow(
             cut_sets(marks), "node long, fragment int, shingles array<long>"))
         return linked(pairs, fragments).select("a", "b")
