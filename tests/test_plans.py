@@ -29,3 +29,7 @@ def test_team_results_need_no_shuffle(spark, sf001):
     plan = _plan(models.run_team_match_results(spark, sf001))
     assert "Exchange" not in plan
     assert "Generate inline" in plan
+
+
+def test_check_suite_reads_each_model_once(spark, sf001):
+    assert _plan(checks.run_check_suite(spark, sf001)).count("match_records.parquet") <= 4

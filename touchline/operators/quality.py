@@ -9,8 +9,9 @@ partial count per task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,35 +49,35 @@ def unexpected_values(df: DataFrame, model: str, column: str, accepted: list[str
                     F.col("_value").cast("string").alias("value"), "rows"))
 
 
+def _suspects(check: Check) -> Column:
+    """The value that a row adds to a check's findings; NULL for a row without one."""
+    c = F.col(check.column)
+    adds = {"unique": c.isNotNull(), "not_null": c.isNull(), "accepted_values": c.isNotNull() & ~c.isin(*check.values)}
+    return F.when(adds[check.kind], F.struct(
+        F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
+        F.lit(check.kind).alias("check_name"), c.cast("string").alias("value")))
+
+
 def check_failures(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """One row per check: model, column, check name, failures and a pass flag.
 
-    Not-null checks of one model share a single aggregation; every check yields
-    exactly one row even when it finds nothing.
+    Every model is read once for all of its checks, and one aggregation counts
+    the findings of all models. A check that finds nothing still has its row.
     """
-    parts = []
-    not_null: dict[str, list[str]] = {}
-    for check in checks:
-        if check.kind == "not_null":
-            not_null.setdefault(check.model, []).append(check.column)
-    for model, columns in not_null.items():
-        parts.append(null_counts(models[model], model, columns)
-                     .select("model", "column_name", F.lit("not_null").alias("check_name"),
-                             F.col("null_rows").alias("failures")))
+    by_model: dict[str, list[Check]] = {}
     for check in checks:
-        if check.kind == "unique":
-            found = duplicated_values(models[check.model], check.model, check.column)
-        elif check.kind == "accepted_values":
-            found = unexpected_values(models[check.model], check.model, check.column, list(check.values))
-        else:
-            continue
-        parts.append(found.agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
-                             F.lit(check.kind).alias("check_name"), "failures"))
-    out = parts[0]
-    for frame in parts[1:]:
-        out = out.unionByName(frame)
-    return out.withColumn("passed", F.col("failures") == 0)
+        by_model.setdefault(check.model, []).append(check)
+    found = [models[name].select(F.inline(F.array_compact(F.array(*map(_suspects, own))))) for name, own in by_model.items()]
+    key = ["model", "column_name", "check_name"]
+    counted = reduce(DataFrame.union, found).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("rows"))
+    kind = F.col("check_name")
+    failing = F.when(kind == "not_null", F.col("rows")).when((kind == "unique") & (F.col("rows") == 1), 0).otherwise(1)
+    totals = counted.groupBy(*key).agg(F.sum(failing).alias("failures"))
+    names = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(key, (c.model, c.column, c.kind))]) for c in checks])
+    listed = totals.sparkSession.range(1).select(F.inline(names))
+    return listed.join(totals, key, "left").select(
+        *key, F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
+        (F.coalesce("failures", F.lit(0)) == 0).alias("passed"))
 
 
 class DataQualityError(RuntimeError):
