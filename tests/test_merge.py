@@ -116,3 +116,11 @@ def test_replace_slices_equals_sequential_documents(spark):
     ids = [r.id for r in got]
     assert len(set(ids)) == len(ids)
     assert all(i > 5 for i in ids if i not in (3, 4))
+
+
+def test_offsets_count_the_rows_of_all_earlier_documents(spark):
+    sizes = [(k * 37 % 101, k % 5) for k in range(101)]
+    docs = spark.createDataFrame(sizes, "seq int, rows int").repartition(7)
+    found = {r.seq: r._offset for r in merge.document_offsets(docs, ["seq"], "rows").collect()}
+    assert found == {seq: sum(n for other, n in sizes if other < seq) for seq, _ in sizes}
+    assert merge.document_offsets(docs.where("false"), ["seq"], "rows").count() == 0

@@ -11,7 +11,7 @@ shuffle, and sort-merges a large one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.session import work_dir
@@ -109,12 +109,17 @@ def next_ids(prior: DataFrame, id_col: str = "id") -> int:
 def document_offsets(docs: DataFrame, order: list[str], count_col: str) -> DataFrame:
     """Running row offsets per document in apply order.
 
-    Runs over one row per document (a load's file list), so the single ordered
-    window sees document metadata only, never data rows.
+    Documents are cut into ranges of that order, and each range adds up its own
+    documents. Only the totals of the ranges, one row each, are added up in a
+    single task.
     """
-    from pyspark.sql import Window
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return docs.withColumn("_offset", F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
+    ranged = materialize(docs.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(count_col).alias("_total"))
+    starts = totals.select("_range", F.sum("_total").over(earlier).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce("_start", F.lit(0)) + F.coalesce(F.sum(count_col).over(within), F.lit(0))
+    return ranged.join(starts, "_range").withColumn("_offset", offset.cast("long")).drop("_range", "_start")
 
 
 def replace_slices(state: DataFrame, entries: DataFrame, slice_docs: DataFrame, loaded_at,
@@ -133,7 +138,6 @@ def replace_slices(state: DataFrame, entries: DataFrame, slice_docs: DataFrame,
     keyed slice survives, and a keyed slice present in the batch loses its
     state rows.
     """
-    from pyspark.sql import Window
     keyed = F.lit(True)
     for k in slice_keys:
         keyed = keyed & F.col(k).isNotNull()
