@@ -7,6 +7,7 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm import decontamination, language, licenses, quality, tables, tokens
@@ -75,3 +76,19 @@ def test_sample_prefers_the_target(spark):
     found = quality.resampled(quality.importance(docs, docs.filter("doc_id % 2 = 1 AND doc_id < 50")), share=0.25).collect()
     drawn = [r.doc_id for r in found if r.drawn]
     assert len(found) == 201 and len(drawn) == 51 and sum(d % 2 for d in drawn) >= 49
+
+
+def test_sample_holds_the_clean_and_few_toxic_documents(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = tables.read(spark, root, "documents"), tables.read(spark, root, "labels")
+    found = quality.resembling(docs, labels.filter(~language.held_out())).join(labels.filter(language.held_out()), "doc_id")
+    drawn = {(r.quality, r.toxic): r.drawn for r in found.groupBy("quality", "toxic").agg(
+        F.avg(F.col("drawn").cast("int")).alias("drawn")).collect()}
+    assert drawn[1, 0] > 0.9 and drawn[1, 1] < 0.4 and max(drawn[0, 0], drawn[0, 1]) < 0.1, drawn
+
+
+def test_sample_is_as_large_as_the_good_share(spark):
+    docs = spark.createDataFrame([(k, f"text {k % 4}") for k in range(100)], "doc_id long, text string")
+    for good in (1, 3):
+        labels = docs.filter("doc_id < 40").selectExpr("doc_id", f"int(doc_id % 4 < {good}) AS quality", "0 AS toxic")
+        assert quality.resembling(docs, labels).filter("drawn").count() == 25 * good
