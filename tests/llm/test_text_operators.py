@@ -70,6 +70,17 @@ def test_notices_are_found_by_line(spark):
     assert [(f.license, f.dice) for f in found[1]] == [("MIT", 1.0)] and found[2] == found[3] == []
 
 
+def test_notices_are_found_inside_longer_passages(spark):
+    by_sa = "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License"
+    rows = [(1, "This project is released under the MIT License."), (2, f"Café notes. {by_sa}, as all of them\nare. " + "More. " * 30),
+            (3, "It is released under the terms of the MIT."), (4, "We use code released under the MIT License, and this text "
+             "is licensed under CC BY-NC 4.0, which the authors chose.")]
+    found = {r.doc_id: r.found for r in licenses.licensed(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(f.license, f.passage) for f in found[1]] == [("MIT", "released under the MIT License")]
+    assert [(f.license, f.passage) for f in found[2]] == [("CC-BY-SA-4.0", by_sa)]
+    assert found[3] == [] and {f.license for f in found[4]} == {"MIT", "CC-BY-NC-4.0"}
+
+
 def test_sample_prefers_the_target(spark):
     rows = [(k, ("good words here " if k % 2 else "other stuff there ") * 20) for k in range(200)] + [(200, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
