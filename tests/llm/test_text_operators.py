@@ -81,6 +81,18 @@ def test_notices_are_found_inside_longer_passages(spark):
     assert found[3] == [] and {f.license for f in found[4]} == {"MIT", "CC-BY-NC-4.0"}
 
 
+def test_usual_licences_are_known(spark):
+    texts = licenses.full_texts()
+    notices = [("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms "
+                "of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                "the License, or (at your option) any later version."), ("ISC", "Licensed under the ISC License.")]
+    rows = [(k, f"Some words before. {text} And after.") for k, (_, text) in enumerate(texts + notices)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.found for r in licenses.licensed(docs, licenses.NOTICES + texts).collect()}
+    best = [max(found[k], key=lambda f: len(f.passage)).license for k in range(len(rows))]
+    assert best == [license for license, _ in texts + notices]
+
+
 def test_sample_prefers_the_target(spark):
     rows = [(k, ("good words here " if k % 2 else "other stuff there ") * 20) for k in range(200)] + [(200, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

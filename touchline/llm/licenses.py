@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from touchline.llm.words import ALPHANUMERIC, pieces, runs, texts_of, words_of
 
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
+GNU = [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+       ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+       ("AGPL-3.0", "Affero General Public License", "3")]
 #: Usual notices, by the SPDX identifier of their licence.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,13 +34,23 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             'documentation files (the "Software"), to deal in the Software without restriction, including without '
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
             "conditions:"),
+    *((license, f"Licensed under the {name}.") for license, name in [
+        ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"),
+        ("MPL-2.0", "Mozilla Public License 2.0"), ("MIT", "MIT License")]),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *((f"{license}-only", f"This work is licensed under the GNU {name}, version {version}.") for license, name, version in GNU),
+    *((f"{license}-{kind}", f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
+                            f"Free Software Foundation, {terms.format(version)}")
+      for license, name, version in GNU
+      for kind, terms in [("or-later", "either version {} of the License, or (at your option) any later version."),
+                          ("only", "version {} of the License.")]),
 ]
 FOUND = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("passage", pa.string())]))
 
@@ -54,6 +68,11 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs[new], owners[new]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The whole texts of usual licences, from files named by their SPDX identifiers."""
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in (files("touchline.llm") / "license_texts").iterdir())
+
+
 @dataclass
 class Notice:
     """A notice with its distinct word pairs and the number of all its pairs."""
@@ -184,6 +203,6 @@ def licensed(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
 
 def run_licensed(spark: SparkSession, root: str) -> DataFrame:
     """Lists the licences that the documents of `root` name."""
-    return licensed(tables.read(spark, root, "documents")).select(
+    return licensed(tables.read(spark, root, "documents"), NOTICES + full_texts()).select(
         "doc_id", F.size("found").alias("n_notices"), F.array_join(F.array_sort(F.array_distinct("found.license")), ",").alias("licenses"),
         F.array_max("found.dice").alias("best_dice"))
