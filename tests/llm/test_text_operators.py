@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,15 @@ def test_texts_without_letters_have_no_language(spark, odd_docs):
     assert models.classify(["abc", "uvw", "12 !", None])[0] == ["x", "y", "und", "und"]
 
 
+def test_rare_grams_of_a_large_language_count(spark):
+    rng = random.Random(5)
+    texts = ["".join(chr(0x4E00 + int(rng.paretovariate(0.5)) % 3000) for _ in range(9000)) for _ in range(131)]
+    models = language.learn_languages(spark.createDataFrame([("x", t) for t in texts[1:]], "lang string, text string"))
+    seen = np.unique(language.grams_of(texts[1:])[0])
+    assert len(seen) > 500_000 and np.array_equal(models.models[0].grams[-1], seen)
+    assert models.classify(texts[:1])[2].all()
+
+
 def test_chunks_encode_like_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE))
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", " ", "　", "\x85", "'s", "1", "!", "<|endoftext|>", "日", "😀", "\r\n"]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +21,6 @@ from touchline.llm.words import pieces
 
 #: Characters of an n-gram, at 16 bits each; characters beyond the basic plane share the codes of others.
 ORDER = 4
-#: A language's model holds at most this many n-grams, the most frequent ones.
-MODEL_GRAMS = 500_000
 SPACE = 32
 UNKNOWN = "und"
 #: A text is rejected when its cost per character exceeds the training text's by this share of it and this many
@@ -165,13 +163,14 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModels:
-    """Fits a model for each non-null `lang` from all rows' whole texts."""
+    """Fits a model for each non-null `lang` from all n-grams of all rows' whole texts."""
     counts = labelled.filter("lang IS NOT NULL").select("lang", "text").mapInArrow(
         count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    found = counts.withColumn("place", place).filter(F.col("place") <= MODEL_GRAMS).drop("place").toPandas()
-    return LanguageModels({lang: CharacterModel.fit(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-                           for lang, rows in found.groupby("lang")})
+    found = counts.toArrow()
+    langs = found["lang"].combine_chunks().dictionary_encode()
+    owner, grams, n = np.asarray(langs.indices), found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    return LanguageModels({lang: CharacterModel.fit(grams[owner == k], n[owner == k])
+                           for k, lang in enumerate(langs.dictionary.to_pylist())})
 
 
 def identified(docs: DataFrame, models: LanguageModels) -> DataFrame:
