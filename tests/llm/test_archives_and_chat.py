@@ -39,3 +39,14 @@ def test_template_that_rewrites_history_is_refused():
 
     with pytest.raises(ValueError, match="earlier turns"):
         list(chat.spans(iter([("user", "one"), ("assistant", "two"), ("user", "three")]), latest_only))
+
+
+def test_template_that_rewrites_an_older_turn_is_refused(spark):
+    def last_two(turns):
+        return "|".join(text if k >= len(turns) - 2 else "..." for k, (_, text) in enumerate(turns))
+
+    # Turns made up for the test.
+    rows = [(1, k, "user", text) for k, text in enumerate(["one", "two", "three"])]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    with pytest.raises(Exception, match="earlier turns"):
+        chat.formatted_turns(turns, last_two).collect()

@@ -71,12 +71,13 @@ def spans(turns: Iterator[Turn], template: Template, memory: int | None = None)
             del earlier[: len(earlier) - memory]
 
 
-def formatted_turns(conversations: DataFrame, template: Template = instruct, memory: int | None = 1) -> DataFrame:
+def formatted_turns(conversations: DataFrame, template: Template = instruct, memory: int | None = None) -> DataFrame:
     """One row per turn, in order: conv_id, formatted, loss_from, loss_to.
 
     A conversation's training text is what its rows say one after the other; the loss covers the texts of the assistant.
     Turns are ordered by `turn`, then role and text; null roles and texts are empty, and repeated rows are repeated turns.
-    Conversations stream through, so their length has no bound. Rows without a conv_id form one conversation.
+    `memory` says on how many earlier turns a turn's part can depend, None on all. With a number, conversations stream
+    through, so their length has no bound. Rows without a conv_id form one conversation.
     """
 
     def format_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +125,7 @@ def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations and describes each by what can be read back from its training text."""
-    return formatted_turns(conversations).mapInArrow(
+    # `instruct` formats each turn alone.
+    return formatted_turns(conversations, memory=1).mapInArrow(
         read_back, f"conv_id {conversations.schema['conv_id'].dataType.simpleString()}, n_turns long, "
         "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
