@@ -35,8 +35,8 @@ END_ID = 1
 BLOCK_BYTES, FILE_BLOCKS = 1 << 20, 64
 #: Memory for the words that a worker remembers; it then starts anew.
 REMEMBERED_BYTES = 200 << 20
-#: Marks behind words.
-STOPS = ".,;:!?"
+#: Letters before this one stay letters when a tokenizer normalises them.
+PLAIN_LETTERS = "\u0130"
 #: What the vocabulary adds to tokens that close a word.
 WORD_END = "</w>"
 #: Stands for a null document id.
@@ -71,45 +71,41 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.held = tokenizer, 0
-        #: Ids of words as written, and of the parts they are encoded in.
         self.ids: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
         self.closing = np.zeros(tokenizer.get_vocab_size(), bool)
         self.closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def learn(self, words: list[str]) -> None:
-        """Encodes new words; letters apart from the stops behind them, which no token or name of a token joins."""
-        cut = []
-        for word in words:
-            stem = word.rstrip(STOPS)
-            cut.append((stem.lower(), word[len(stem):]) if stem.isascii() and stem.isalpha() else (word, ""))
-        new = {part for parts in cut for part in parts} - self.parts.keys()
-        # Words of letters are encoded as one text, in which each ends with its first closing token.
-        plain = [part for part in new if part.isascii() and part.isalpha()]
+        """Encodes new words. Those of plain letters are encoded as one text, in which each ends with its closing token."""
+        plain = [word for word in words if word.isalpha() and max(word) < PLAIN_LETTERS]
         ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.uint32)
-        start = 0
-        for part, end in zip(plain, (np.flatnonzero(self.closing[ids]) + 1).tolist(), strict=True):
-            self.parts[part] = ids[start:end].tobytes()
+        ends = 4 * (np.flatnonzero(self.closing[ids]) + 1)
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist(), strict=True):
+            self.ids[word] = raw[start:end]
             start = end
-        others = list(new.difference(plain))
-        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, np.uint32).tobytes()
-        for word, (stem, stops) in zip(words, cut):
-            self.ids[word] = self.parts[stem] + self.parts[stops]
-        self.held += sum(map(len, new)) + sum(map(len, words)) + 200 * (len(new) + len(words))
+        others = [word for word in words if word not in self.ids]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.ids[word] = np.array(found.ids, np.uint32).tobytes()
+        self.held += sum(map(len, words)) + 200 * len(words)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids begin; a null text has none."""
-        split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-        words = split.flatten().dictionary_encode()
+        # No token and no special token's name joins a letter and a stop behind it.
+        parted = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"(\pL)([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(parted)
+        written = split.flatten().dictionary_encode()
+        # Only words of letters alone change their case here, since names of special tokens have one.
+        words = pc.if_else(pc.ascii_is_alpha(written.dictionary), pc.ascii_lower(written.dictionary), written.dictionary).dictionary_encode()
         known = words.dictionary.to_pylist()
         if self.held > REMEMBERED_BYTES:
-            self.__init__(self.tokenizer)
+            self.ids.clear()
+            self.held = 0
         self.learn([w for w in known if w not in self.ids])
         parts = [self.ids[w] for w in known]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         pool, begins = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes
-        which = np.asarray(words.indices)
+        which = np.asarray(words.indices)[np.asarray(written.indices)]
         ends = np.concatenate([[0], np.cumsum(sizes[which])]).astype(np.int64)
         ids = pool[np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], sizes[which])]
         offsets = np.asarray(split.offsets)
