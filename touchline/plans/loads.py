@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.functions import variant as vj
 from touchline.operators import documents as docs_op
 from touchline.operators import merge
 from touchline.operators import quality
@@ -129,6 +130,11 @@ def checked_documents(spark: SparkSession, selected: DataFrame, codes: list[str]
 VERDICT_COLUMNS = ["file_path", "competition_code", "endpoint", "_seq", "reason", "records"]
 
 
+def verdicts_of(sequenced: DataFrame) -> DataFrame:
+    """Validates documents once and writes one small row for each."""
+    return merge.materialize(docs_op.validate_documents(docs_op.parse_documents(sequenced)).select(*VERDICT_COLUMNS))
+
+
 def with_verdicts(sequenced: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed documents carrying a verdict computed and written once, and the verdict table itself.
 
@@ -138,8 +144,7 @@ def with_verdicts(sequenced: DataFrame) -> tuple[DataFrame, DataFrame]:
     filter on a stored column instead of re-deriving the rules, and nothing
     writes parsed documents.
     """
-    verdicts = merge.materialize(docs_op.validate_documents(docs_op.parse_documents(sequenced))
-                                 .select(*VERDICT_COLUMNS))
+    verdicts = verdicts_of(sequenced)
     joined = sequenced.join(verdicts.select("file_path", "reason", "records"), "file_path")
     return docs_op.parse_documents(joined), verdicts
 
@@ -182,9 +187,9 @@ def apply_documents(spark: SparkSession, state: RawState, checked: DataFrame, lo
                            "id", TEAM_UPDATE_COLS, ["_seq", "position"], loaded_at)
         next_state = replace(next_state, teams=_write(new, f"{out_root}/team_records.parquet"))
 
-    for name, stored, flatten in (("standings", "standing_records", _standing_entries),
-                                  ("scorers", "scorer_records", _scorer_entries)):
-        slice_docs = _slice_documents(by_ep[name])
+    for name, stored, flatten in (("standings", "standing_records", standing_entries),
+                                  ("scorers", "scorer_records", scorer_entries)):
+        slice_docs = slice_documents(by_ep[name])
         if not has(name, slice_docs):
             continue
         prior = state.read(spark, name)
@@ -194,9 +199,9 @@ def apply_documents(spark: SparkSession, state: RawState, checked: DataFrame, lo
     return next_state
 
 
-def _slice_documents(docs: DataFrame) -> DataFrame:
+def slice_documents(docs: DataFrame) -> DataFrame:
     """One row per document with a non-empty list: its slice keys, order and row count."""
-    season = F.round(F.try_variant_get(F.col("doc"), "$.season.id", "decimal(38,6)"), 0).cast("long")
+    season = vj.integer_at(F.col("doc"), schemas.ENVELOPE_SEASON.path)
     return (docs.where(F.col("records").isNotNull() & _non_empty_list(F.col("doc"), F.col("endpoint")))
             .select("file_path", "competition_code", season.alias("season_id"), "_seq",
                     F.col("records").cast("long").alias("_rows")))
@@ -208,7 +213,7 @@ def _non_empty_list(doc, endpoint):
     return F.coalesce(F.size(key) > 0, F.lit(False))
 
 
-def _standing_entries(docs: DataFrame) -> DataFrame:
+def standing_entries(docs: DataFrame) -> DataFrame:
     """Standings entries with their 0-based row index within the document."""
     groups = docs.select("file_path", F.transform(
         F.coalesce(F.try_variant_get(F.col("doc"), "$.standings", "array<variant>"), F.array().cast("array<variant>")),
@@ -222,7 +227,7 @@ def _standing_entries(docs: DataFrame) -> DataFrame:
             .drop("_starts"))
 
 
-def _scorer_entries(docs: DataFrame) -> DataFrame:
+def scorer_entries(docs: DataFrame) -> DataFrame:
     return docs_op.flatten_scorers(docs).withColumn("_index", F.col("position").cast("long"))
 
 
@@ -450,7 +455,7 @@ def _replaced(spark: SparkSession, root: str, name: str, stored: str, entries_of
     checked = _all_documents_checked(spark, root, name)
     valid = checked.where(F.col("reason").isNull())
     prior = tables.read_table(spark, root, stored)
-    new = merge.replace_slices(prior, entries_of(valid), _slice_documents(valid),
+    new = merge.replace_slices(prior, entries_of(valid), slice_documents(valid),
                                _batch_loaded_at(tables.snapshot_files(spark, root)), merge.next_ids(prior) + 1)
     path = f"{work_dir(spark, 'replace-' + name)}/{stored}.parquet"
     new.write.parquet(path)
@@ -458,11 +463,11 @@ def _replaced(spark: SparkSession, root: str, name: str, stored: str, entries_of
 
 
 def run_replace_standings(spark: SparkSession, root: str) -> DataFrame:
-    return _replaced(spark, root, "standings", "standing_records", _standing_entries)
+    return _replaced(spark, root, "standings", "standing_records", standing_entries)
 
 
 def run_replace_scorers(spark: SparkSession, root: str) -> DataFrame:
-    return _replaced(spark, root, "scorers", "scorer_records", _scorer_entries)
+    return _replaced(spark, root, "scorers", "scorer_records", scorer_entries)
 
 
 def run_load_audit_append(spark: SparkSession, root: str, codes: list[str] | None = None) -> DataFrame:

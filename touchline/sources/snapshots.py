@@ -9,6 +9,12 @@ given, byte for byte, malformed ones included.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +68,14 @@ def read_json_files(spark: SparkSession, root: str) -> DataFrame:
     """Documents stored as ``<root>/<competition>/<date>/<endpoint>.json``, as loads take them.
 
     Competition, date and endpoint come from the path, and both times are when
-    the file was last written. Files elsewhere below ``root`` are left out.
+    the file was last written. Files elsewhere below ``root`` are left out. A missing folder has no documents.
     """
-    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root, wholetext=True)
+    try:
+        files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root, wholetext=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return tables.empty_table(spark, "snapshot_files")
     parts = F.slice(F.split("_metadata.file_path", "/"), -3, 3)
     written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     named = files.select(
@@ -74,6 +85,29 @@ def read_json_files(spark: SparkSession, root: str) -> DataFrame:
     return named.where(F.col("extraction_date").isNotNull() & F.col("endpoint").isin(*schemas.ENDPOINTS))
 
 
+def write_json_files(documents: DataFrame, root: str) -> int:
+    """Writes each document unchanged to ``<root>/<competition>/<date>/<endpoint>.json`` and returns how many there are.
+
+    Where documents share a path the one that landed last stays. Tasks write the files themselves, under a name of their
+    own until a file is complete, so a task that is run again does no harm.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for code, day, endpoint, body in zip(*(c.to_pylist() for c in batch.columns)):
+                folder = f"{base}/{code}/{day}"
+                target.create_dir(folder)
+                unfinished = f"{folder}/_{endpoint}-{uuid.uuid4().hex}"
+                with target.open_output_stream(unfinished) as file:
+                    file.write(body)
+                target.move(unfinished, f"{folder}/{endpoint}.json")
+            yield pa.record_batch([pa.array([batch.num_rows])], ["files"])
+
+    rows = newest_per_folder(documents).select(*PARTITIONS, F.col("body").cast("binary"))
+    return rows.mapInArrow(write, "files long").agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
 def run_snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     """Land every document of the landed-documents table in a fresh store and read it back."""
     store = f"{work_dir(spark, 'landing-store')}/documents"
