@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators import merge
@@ -68,13 +69,16 @@ def test_upsert_twice_changes_only_load_time(spark):
     assert without_load_time(once) == without_load_time(twice)
 
 
-def test_folds_merge_in_any_order(spark):
-    batch = spark.createDataFrame(BATCH_ROWS, BATCH)
-    whole = merge.fold_batch(batch, "id", ["kickoff", "team"], UPDATE, ["seq", "position"])
-    halves = [merge.fold_batch(spark.createDataFrame(part, BATCH), "id", ["kickoff", "team"], UPDATE,
-                               ["seq", "position"]) for part in (BATCH_ROWS[3:], BATCH_ROWS[:3])]
-    combined = merge.refold(halves[0].unionByName(halves[1]), "id")
-    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, combined.collect()))
+def test_batches_apply_in_any_order(spark):
+    """Batches that arrive newest first leave the state that one ordered upsert of all their rows gives."""
+    seen = "struct<seq:int,position:int>"
+    state = spark.createDataFrame(STATE_ROWS, STATE)
+    late = state.select("*", *(F.lit(None).cast(seen).alias(c) for c in ("first_seen", "last_seen")))
+    for part in (BATCH_ROWS[3:], BATCH_ROWS[:3]):
+        fold = merge.fold_batch(spark.createDataFrame(part, BATCH), "id", ["kickoff", "team"], UPDATE, ["seq", "position"])
+        late = merge.apply_in_any_order(late, fold, "id", UPDATE, LOADED)
+    got = late.drop("first_seen", "last_seen").collect()
+    assert sorted(tuple(r) for r in got) == sequential_upsert(STATE_ROWS, BATCH_ROWS)
 
 
 SLICE_STATE = T.StructType([T.StructField(n, t) for n, t in [

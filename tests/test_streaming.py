@@ -9,6 +9,7 @@ from tests import builders as b
 from touchline.operators import documents as d
 from touchline.operators import merge
 from touchline.plans.loads import MATCH_UPDATE_COLS
+from touchline.sources import store
 from touchline.streaming import landing
 
 
@@ -29,6 +30,8 @@ def _landing_rows():
               fetched=at("2026-06-14", 7), landed=at("2026-06-14", 8)),
         b.row("WC", "2026-06-14", "teams", "{not json", fetched=at("2026-06-14", 7), landed=at("2026-06-14", 8),
               path="WC/2026-06-14/teams.json"),
+        b.row("BSA", "2026-06-14", "matches", {"matches": [b.match(8, status=5)]},
+              fetched=at("2026-06-14", 7), landed=at("2026-06-14", 9)),
     ]
 
 
@@ -40,12 +43,16 @@ def _land(spark, rows, folder):
 def test_streamed_state_equals_ordered_upsert_and_survives_restart(spark):
     rows = _landing_rows()
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    initial = spark.createDataFrame([], d.schemas.MATCH_RECORDS)
+    known = d.flatten_matches(d.parse_documents(b.snapshot_frame(spark, [
+        b.row("WC", "2026-05-01", "matches", {"matches": [b.match(2, utc="2030-01-01T00:00:00Z"), b.match(77)]})])))
+    initial = merge.upsert(spark.createDataFrame([], d.schemas.MATCH_RECORDS), known, "id", MATCH_UPDATE_COLS, ["position"],
+                           "2026-05-01 07:00:00")
     ordered = sorted(rows, key=lambda r: r[5])
     _land(spark, ordered[:2], f"{work}/landing")
-    landing.run_stream_load_matches(spark, initial, f"{work}/landing", work, files_per_trigger=1)
+    clock = iter(f"2026-06-20 00:00:0{i}" for i in range(9)).__next__
+    landing.run_stream_load_matches(spark, initial, f"{work}/landing", work, files_per_trigger=1, clock=clock)
     _land(spark, ordered[2:], f"{work}/landing")
-    streamed = landing.run_stream_load_matches(spark, initial, f"{work}/landing", work, files_per_trigger=1)
+    streamed = landing.run_stream_load_matches(spark, initial, f"{work}/landing", work, files_per_trigger=1, clock=clock)
 
     docs = d.parse_documents(b.snapshot_frame(spark, rows))
     batch = d.flatten_matches(docs)
@@ -57,7 +64,16 @@ def test_streamed_state_equals_ordered_upsert_and_survives_restart(spark):
     # The late older file does not override the newer status; frozen kickoff comes from the older date.
     assert first[1].status == "FINISHED" and str(first[1].utc_date) == "2031-02-03 04:05:06"
     rejected = spark.read.parquet(f"{work}/rejected_documents").collect()
-    assert [r.file_path for r in rejected] == []
+    assert [(r.file_path, r.reason) for r in rejected] == [("BSA/2026-06-14/matches.json", "wrong_type")]
+    # Each row has the time of the batch that touched it last; match 77 is in no document.
+    times = {i: str(r.extracted_at) for i, r in first.items()}
+    assert times[77] == "2026-05-01 07:00:00" and times[1] == times[2] > times[3] >= "2026-06-20 00:00:00"
+
+    # Running again, and even repeating the last batch, changes nothing.
+    state = store.newest(spark, f"{work}/match_state")
+    landing._merge_into(f"{work}/match_state", f"{work}/unused", clock)(b.snapshot_frame(spark, rows), state.batch)
+    again = landing.run_stream_load_matches(spark, initial, f"{work}/landing", work, files_per_trigger=1, clock=clock)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, streamed.collect()))
 
 
 def test_live_counts_and_monitor_equal_batch_results(spark):
@@ -69,4 +85,4 @@ def test_live_counts_and_monitor_equal_batch_results(spark):
     monitor = landing.run_landing_monitor(spark, f"{work}/landing", work, files_per_trigger=2)
     got = {(str(r.extraction_date), r.endpoint): (r.files, r.rejected, r.rows, r.late) for r in monitor.collect()}
     assert got == {("2026-06-12", "matches"): (1, 0, 2, 1), ("2026-06-13", "matches"): (1, 0, 1, 0),
-                   ("2026-06-14", "matches"): (1, 0, 1, 0), ("2026-06-14", "teams"): (1, 1, 0, 0)}
+                   ("2026-06-14", "matches"): (2, 1, 1, 0), ("2026-06-14", "teams"): (1, 1, 0, 0)}

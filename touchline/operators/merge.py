@@ -36,24 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def fold_batch(batch: DataFrame, key: str, frozen: list[str], update_cols: list[str],
                order: list[str]) -> DataFrame:
-    """Collapse batch rows to one per key: first frozen values and last updated values.
-
-    The fold keeps its order keys, so folds of separate batches merge again
-    with ``refold`` in any order: the merge is associative and commutative.
-    """
+    """Collapse batch rows to one per key: first frozen values and last updated values, with their order keys."""
     order_key = F.struct(*order)
     return batch.groupBy(key).agg(
         F.min_by(F.struct(*frozen), order_key).alias("_first"), F.min(order_key).alias("_first_key"),
         F.max_by(F.struct(*update_cols), order_key).alias("_last"), F.max(order_key).alias("_last_key"))
 
 
-def refold(folds: DataFrame, key: str) -> DataFrame:
-    """Merge several folds of the same key into one."""
-    return folds.groupBy(key).agg(
-        F.min_by("_first", "_first_key").alias("_first"), F.min("_first_key").alias("_first_key"),
-        F.max_by("_last", "_last_key").alias("_last"), F.max("_last_key").alias("_last_key"))
-
-
 def upsert(state: DataFrame, batch: DataFrame, key: str, update_cols: list[str], order: list[str],
            loaded_at) -> DataFrame:
     """Insert new keys and update only ``update_cols`` of known keys, as ordered statements would.
@@ -100,6 +89,26 @@ def apply_fold(state: DataFrame, folded: DataFrame, key: str, update_cols: list[
     return kept.unionByName(fresh.select(*[pick(c, F.lit(True), F.lit(False)) for c in columns]))
 
 
+def apply_in_any_order(state: DataFrame, folded: DataFrame, key: str, update_cols: list[str], loaded_at) -> DataFrame:
+    """Merge a folded batch into a state that remembers where its values come from, whatever the order of batches.
+
+    ``first_seen`` and ``last_seen`` of a state row are the order keys of its frozen and of its updated values. Frozen
+    values give way only to earlier ones, and never where ``first_seen`` is NULL; updated values give way to later ones.
+    """
+    s, b = state.alias("s"), folded.withColumnRenamed(key, "_key").alias("b")
+    known, touched = F.col(f"s.{key}").isNotNull(), F.col("_key").isNotNull()
+    earlier = touched & (~known | F.coalesce(F.col("_first_key") < F.col("s.first_seen"), F.lit(False)))
+    later = touched & F.coalesce(F.col("_last_key") >= F.col("s.last_seen"), F.lit(True))
+    new = {key: F.coalesce(f"s.{key}", "_key"), "first_seen": F.when(earlier, F.col("_first_key")).otherwise(F.col("s.first_seen")),
+           "last_seen": F.when(later, F.col("_last_key")).otherwise(F.col("s.last_seen")),
+           "extracted_at": F.when(touched, loaded_at_literal(loaded_at)).otherwise(F.col("s.extracted_at"))}
+    for c in state.columns:
+        if c not in new:
+            newer, source = (later, "_last") if c in update_cols else (earlier, "_first")
+            new[c] = F.when(newer, F.col(f"{source}.{c}")).otherwise(F.col(f"s.{c}"))
+    return s.join(b, F.col(f"s.{key}") == F.col("_key"), "full_outer").select(*(new[c].alias(c) for c in state.columns))
+
+
 def next_ids(prior: DataFrame, id_col: str = "id") -> int:
     """The largest existing surrogate id (0 for an empty table); one scalar reaches the driver."""
     value = prior.agg(F.max(id_col)).first()[0]

@@ -55,6 +55,14 @@ SNAPSHOT_FILES = _struct(
     ("fetched_at", TS), ("landed_at", TS), ("body", S),
 )
 
+# Where in the landed documents a value stands: later documents, then later elements, win.
+OBSERVED = _struct(("extraction_date", D), ("fetched_at", TS), ("file_path", S), ("position", I))
+
+# Matches merged from documents in any order, with the places of their frozen and of their updated values. Both are NULL
+# on rows that no document has touched, and the first also where the values were there before any document.
+STREAMED_MATCHES = T.StructType([*MATCH_RECORDS.fields, T.StructField("first_seen", OBSERVED),
+                                 T.StructField("last_seen", OBSERVED)])
+
 # Storage names of the tables below a root folder, and their schemas.
 TABLES = {
     "match_records": MATCH_RECORDS,
@@ -63,6 +71,7 @@ TABLES = {
     "scorer_records": SCORER_RECORDS,
     "load_audit": LOAD_AUDIT,
     "snapshot_files": SNAPSHOT_FILES,
+    "streamed_matches": STREAMED_MATCHES,
 }
 
 # The five raw tables by their logical names.

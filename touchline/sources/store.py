@@ -4,7 +4,7 @@ Every table is kept in parts by a hash of its key. A load writes new folders for
 manifest that names the folder of every part. Writing the manifest is the one step that switches all tables at once:
 whoever opens the store reads the newest manifest, and a load that dies earlier leaves only folders nobody names.
 
-    <root>/manifests/<version>/   one JSON file with a line per folder: version, parts, table_name, part, folder
+    <root>/manifests/<version>/   one JSON file with a line per folder, as in MANIFEST
     <root>/loads/<label>/<table>/part=<n>/   rows, in Parquet
 
 One writer at a time; readers need no lock, since folders are never changed or removed.
@@ -27,18 +27,22 @@ from touchline.sources import tables
 PARTS = 16
 #: The columns that decide in which part a row lies. The load log has none: each load adds a folder.
 PART_KEYS = {"match_records": ["id"], "team_records": ["id"], "standing_records": ["competition_code", "season_id"],
-             "scorer_records": ["competition_code", "season_id"]}
-MANIFEST = "version long, parts int, table_name string, part int, folder string"
+             "scorer_records": ["competition_code", "season_id"], "streamed_matches": ["id"]}
+MANIFEST = "version long, parts int, batch long, table_name string, part int, folder string"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of all tables: for each one the folders of its parts, relative to the store."""
+    """A state of all tables: for each one the folders of its parts, relative to the store.
+
+    ``batch`` is the last micro-batch in it, where a stream writes the store.
+    """
 
     root: str
     number: int
     parts: int
     folders: frozenset[tuple[str, int, str]] = frozenset()
+    batch: int = -1
 
     def part(self, name: str) -> Column:
         """The part of a row with the key columns of table ``name``."""
@@ -71,7 +75,8 @@ class Version:
     def commit(self, spark: SparkSession) -> "Version":
         """Makes this the store's newest state. Its manifest is a single file, so readers see all of it or nothing."""
         done = replace(self, number=self.number + 1)
-        rows = [(done.number, done.parts, *folder) for folder in sorted(done.folders)]
+        # A store without any row still has a line, which names no table.
+        rows = [(done.number, done.parts, done.batch, *folder) for folder in sorted(done.folders) or [("", 0, "")]]
         spark.createDataFrame(rows, MANIFEST).coalesce(1).write.json(f"{self.root}/manifests/{done.number}")
         return done
 
@@ -85,16 +90,17 @@ def newest(spark: SparkSession, root: str) -> Version | None:
     """The state that the last completed load left, or None where there is no store."""
     root = root.rstrip("/")
     try:
-        manifests = spark.read.schema(MANIFEST).json(f"{root}/manifests/*")
+        files = spark.read.schema(MANIFEST).option("recursiveFileLookup", True).json(f"{root}/manifests").inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    # As many rows as the store has folders.
-    last = manifests.join(F.broadcast(manifests.agg(F.max("version").alias("version"))), "version").collect()
-    if not last:
+    if not files:
         return None
-    return Version(root, last[0].version, last[0].parts, frozenset((r.table_name, r.part, r.folder) for r in last))
+    # Only names are listed; of the manifests just the newest is read.
+    last = max(int(file.split("/")[-2]) for file in files)
+    rows = spark.read.schema(MANIFEST).json(f"{root}/manifests/{last}").collect()
+    return Version(root, last, rows[0].parts, frozenset((r.table_name, r.part, r.folder) for r in rows), rows[0].batch)
 
 
 def create(spark: SparkSession, root: str, given: dict[str, DataFrame], parts: int = PARTS) -> Version:

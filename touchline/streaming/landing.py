@@ -9,6 +9,10 @@ after a failure overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -18,6 +22,7 @@ from touchline.functions import grouped
 from touchline.operators import documents as docs_op
 from touchline.operators import merge
 from touchline.plans.loads import MATCH_UPDATE_COLS
+from touchline.sources import store
 
 ORDER = ["extraction_date", "fetched_at", "file_path", "position"]
 
@@ -125,33 +130,45 @@ def _match_frozen_cols() -> list[str]:
             if f.name not in MATCH_UPDATE_COLS and f.name not in ("id", "extracted_at")]
 
 
-def _fold_and_record(folds_dir: str, rejected_dir: str):
-    """Per micro-batch: record rejected documents and write the batch's per-id fold."""
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _merge_into(state_dir: str, rejected_dir: str, clock: Callable[[], str]):
+    """Per micro-batch: record rejected documents and merge the others into the parts of the state they touch.
+
+    A batch that is replayed although the state already has it changes nothing.
+    """
     def write(documents: DataFrame, batch_id: int) -> None:
+        spark = documents.sparkSession
+        version = store.newest(spark, state_dir)
+        if version.batch >= batch_id:
+            return
         checked = docs_op.validate_documents(docs_op.parse_documents(documents.where(F.col("endpoint") == "matches")))
         (checked.where(F.col("reason").isNotNull()).select(*docs_op.DOC_META, "reason")
          .write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}"))
-        batch = docs_op.flatten_matches(checked)
-        fold = merge.fold_batch(batch, "id", _match_frozen_cols(), MATCH_UPDATE_COLS, ORDER)
-        fold.write.mode("overwrite").parquet(f"{folds_dir}/batch_id={batch_id}")
+        fold = merge.materialize(merge.fold_batch(
+            docs_op.flatten_matches(checked), "id", _match_frozen_cols(), MATCH_UPDATE_COLS, ORDER))
+        parts = {r[0] for r in fold.select(version.part("streamed_matches")).distinct().collect()}
+        if parts:
+            new = merge.apply_in_any_order(version.read(spark, "streamed_matches", parts), fold, "id", MATCH_UPDATE_COLS, clock())
+            version = version.with_parts("streamed_matches", parts, new, store.new_label(f"batch-{batch_id}"))
+        replace(version, batch=batch_id).commit(spark)
     return write
 
 
-def merged_match_state(spark: SparkSession, initial: DataFrame, folds_dir: str) -> DataFrame:
-    """The initial state with every stream fold applied, as one ordered upsert would give.
+def run_stream_load_matches(spark: SparkSession, initial: DataFrame, landing_dir: str, work: str,
+                            files_per_trigger: int | None = None, clock: Callable[[], str] = _now) -> DataFrame:
+    """Keep a stored match state current from landed matches documents, in any arrival order.
 
-    Folds merge associatively, so the outcome depends on the documents'
-    (date, fetch time, path, position) order only, never on arrival order.
+    The state lies below ``work`` and starts from ``initial``; later runs go on from what they find. The outcome depends
+    on the documents' (date, fetch time, path, position) order only, never on their arrival. ``clock`` gives the load
+    time of a batch in UTC.
     """
-    folds = spark.read.parquet(folds_dir).drop("batch_id")
-    combined = merge.materialize(merge.refold(folds, "id"))
-    return merge.apply_fold(initial, combined, "id", MATCH_UPDATE_COLS, loaded_at=None)
-
-
-def run_stream_load_matches(spark: SparkSession, initial: DataFrame, landing_dir: str, work: str,
-                            files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the match state current from landed matches documents, in any arrival order."""
+    state = f"{work}/match_state"
+    if store.newest(spark, state) is None:
+        unseen = [F.lit(None).cast(schemas.OBSERVED).alias(c) for c in ("first_seen", "last_seen")]
+        store.create(spark, state, {"streamed_matches": initial.select(*schemas.MATCH_RECORDS.names, *unseen)})
     documents = read_landing(spark, landing_dir, files_per_trigger)
-    folds, rejected = f"{work}/match_folds", f"{work}/rejected_documents"
-    _run(documents.writeStream.foreachBatch(_fold_and_record(folds, rejected)), f"{work}/checkpoints/matches")
-    return merged_match_state(spark, initial, folds)
+    _run(documents.writeStream.foreachBatch(_merge_into(state, f"{work}/rejected_documents", clock)), f"{work}/checkpoints/matches")
+    return store.newest(spark, state).read(spark, "streamed_matches").select(schemas.MATCH_RECORDS.names)
