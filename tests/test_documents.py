@@ -141,3 +141,15 @@ def test_typed_reads_agree_with_validation(spark):
         row = doc.select(variant.read_field(F.col("doc"), "$.x", kind).cast("string").alias("value"),
                          variant.wrong_type(F.col("doc"), "$.x", kind).alias("wrong")).first()
         assert (row.value, row.wrong) == (expected, expected is None)
+
+
+def test_teams_are_flattened_with_their_payload(spark):
+    odd = {"id": 5.5, "name": None, "founded": "1900"}
+    rows = [b.row("WC", "2026-06-12", "teams", {"teams": [b.team(701, "Upper Village", founded=1900.5), b.team(702, "Lower", tla=None)]}),
+            b.row("PL", "2026-06-12", "teams", {"teams": [odd]}), b.row("BSA", "2026-06-12", "teams", {"teams": None})]
+    found = d.flatten_teams(d.parse_documents(b.snapshot_frame(spark, rows))).orderBy("position").collect()
+    assert [(r.position, r.id, r.competition_code, r.name, r.short_name, r.tla, r.crest_url, r.website, r.founded, r.club_colors, r.venue)
+            for r in found] == [
+        (0, 701, "WC", "Upper Village", "Upper Vill", "ABC", "https://crest.invalid/701", None, 1901, "Red", "Ground"),
+        (1, 702, "WC", "Lower", "Lower", None, "https://crest.invalid/702", None, 1900, "Red", "Ground")]
+    assert json.loads(found[1].raw_payload) == b.team(702, "Lower", tla=None)

@@ -84,3 +84,9 @@ def test_style_clusters_cover_every_team(spark):
     out = strength.team_style_clusters(_matches(spark), k=2).collect()
     assert sorted(r.team_id for r in out) == [1, 2, 3, 4, 5, 6]
     assert {r.cluster for r in out} <= {0, 1}
+
+
+def test_outcome_model_says_when_it_has_not_converged(spark):
+    features = strength.outcome_features(_matches(spark))
+    with pytest.raises(RuntimeError, match="converged"):
+        strength.fit_outcome_model(features, "2027-01-01", max_iterations=1)

@@ -153,7 +153,8 @@ def _read(elem: Column, f: Field) -> Column:
 
 
 def _order_cols(docs: DataFrame) -> list[str]:
-    return [c for c in ("extraction_date", "fetched_at", "_seq") if c in docs.columns]
+    """Columns of a document that its rows keep, where it has them."""
+    return [c for c in ("extraction_date", "fetched_at", "_seq", "_sizes") if c in docs.columns]
 
 
 def flatten_matches(docs: DataFrame) -> DataFrame:

@@ -215,16 +215,12 @@ def _non_empty_list(doc, endpoint):
 
 def standing_entries(docs: DataFrame) -> DataFrame:
     """Standings entries with their 0-based row index within the document."""
-    groups = docs.select("file_path", F.transform(
-        F.coalesce(F.try_variant_get(F.col("doc"), "$.standings", "array<variant>"), F.array().cast("array<variant>")),
-        lambda g: F.coalesce(F.size(F.try_variant_get(g, "$.table", "array<variant>")), F.lit(0))).alias("_sizes"))
-    flat = docs_op.flatten_standings(docs)
-    starts = groups.select("file_path", F.transform(
-        "_sizes", lambda s, i: F.aggregate(F.slice("_sizes", 1, i), F.lit(0), lambda a, b: a + b)).alias("_starts"))
-    return (flat.join(starts, "file_path")
-            .withColumn("_index", (F.element_at("_starts", F.col("group_position") + 1)
-                                   + F.col("entry_position")).cast("long"))
-            .drop("_starts"))
+    groups = F.coalesce(vj.array_at(F.col("doc"), "$.standings"), F.array().cast("array<variant>"))
+    sizes = F.transform(groups, lambda g: F.coalesce(F.size(vj.array_at(g, "$.table")), F.lit(0)))
+    # Each group's entries follow those of all groups before it.
+    flat = docs_op.flatten_standings(docs.withColumn("_sizes", sizes))
+    before = F.aggregate(F.slice("_sizes", F.lit(1), F.col("group_position")), F.lit(0), lambda a, b: a + b)
+    return flat.withColumn("_index", (before + F.col("entry_position")).cast("long")).drop("_sizes")
 
 
 def scorer_entries(docs: DataFrame) -> DataFrame:
@@ -402,33 +398,38 @@ def run_flatten_scorers(spark: SparkSession, root: str) -> DataFrame:
     return flat.drop("extraction_date", "fetched_at")
 
 
-def _all_documents_checked(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
-    """Every landed document of one endpoint, validated, with its apply order as a sortable key.
+def _landed(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
+    """Every landed document of one endpoint, with its apply order as a sortable key.
 
     The endpoint filter reaches the Parquet scan, so other endpoints' bodies
     are never read. The key is the (date, fetch time, path) struct itself
     rather than a dense number, so ordering the whole landing history needs no
     single-task window.
     """
-    snaps = tables.snapshot_files(spark, root).where(F.col("endpoint") == endpoint)
-    return with_verdicts(snaps.withColumn("_seq", F.struct(*DOC_ORDER)))[0]
+    return tables.snapshot_files(spark, root).where(F.col("endpoint") == endpoint).withColumn("_seq", F.struct(*DOC_ORDER))
 
 
 def _batch_loaded_at(snaps: DataFrame) -> str:
     return default_loaded_at(snaps.agg(F.max("extraction_date")).first()[0])
 
 
+def _upserted(spark: SparkSession, root: str, endpoint: str, stored: str, flatten, updated: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Prior state, the merged state written as a table, and the batch ids.
+
+    Bodies are parsed once: checked, flattened and folded to one row per id in the same pass.
+    """
+    prior = tables.read_table(spark, root, stored)
+    batch = flatten(docs_op.parse_documents(_landed(spark, root, endpoint)))
+    frozen = [c for c in prior.columns if c not in (*updated, "id", "extracted_at")]
+    folded = merge.materialize(merge.fold_batch(batch, "id", frozen, updated, ["_seq", "position"]))
+    new = merge.apply_fold(prior, folded, "id", updated, _batch_loaded_at(tables.snapshot_files(spark, root)))
+    path, = _write(new, f"{work_dir(spark, 'upsert-' + endpoint)}/{stored}.parquet")
+    return prior, spark.read.schema(schemas.TABLES[stored]).parquet(path), folded.select("id")
+
+
 def upserted_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Prior match state, the merged state written as a table, and the batch ids."""
-    checked = _all_documents_checked(spark, root, "matches")
-    valid = checked.where(F.col("reason").isNull())
-    batch = docs_op.flatten_matches(valid)
-    prior = tables.matches(spark, root)
-    new = merge.upsert(prior, batch.drop("file_path", "extraction_date", "fetched_at"), "id", MATCH_UPDATE_COLS,
-                       ["_seq", "position"], _batch_loaded_at(tables.snapshot_files(spark, root)))
-    path = f"{work_dir(spark, 'upsert-matches')}/match_records.parquet"
-    new.write.parquet(path)
-    return prior, spark.read.schema(schemas.MATCH_RECORDS).parquet(path), batch.select("id")
+    return _upserted(spark, root, "matches", "match_records", docs_op.flatten_matches, MATCH_UPDATE_COLS)
 
 
 def run_upsert_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -441,24 +442,19 @@ def run_match_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_upsert_teams(spark: SparkSession, root: str) -> DataFrame:
-    checked = _all_documents_checked(spark, root, "teams")
-    valid = checked.where(F.col("reason").isNull())
-    batch = docs_op.flatten_teams(valid)
-    new = merge.upsert(tables.teams(spark, root), batch.drop("file_path", "extraction_date", "fetched_at"), "id",
-                       TEAM_UPDATE_COLS, ["_seq", "position"], _batch_loaded_at(tables.snapshot_files(spark, root)))
-    path = f"{work_dir(spark, 'upsert-teams')}/team_records.parquet"
-    new.write.parquet(path)
-    return spark.read.schema(schemas.TEAM_RECORDS).parquet(path)
+    return _upserted(spark, root, "teams", "team_records", docs_op.flatten_teams, TEAM_UPDATE_COLS)[1]
 
 
 def _replaced(spark: SparkSession, root: str, name: str, stored: str, entries_of) -> DataFrame:
-    checked = _all_documents_checked(spark, root, name)
-    valid = checked.where(F.col("reason").isNull())
+    """The state after all documents' slices; rejected documents and those without a list are parsed only once."""
+    landed = _landed(spark, root, name)
+    checked = docs_op.validate_documents(docs_op.parse_documents(landed))
+    slices = merge.materialize(slice_documents(checked.where(F.col("reason").isNull())))
+    valid = landed.join(slices.select("file_path"), "file_path", "left_semi").withColumn("reason", F.lit(None).cast("string"))
     prior = tables.read_table(spark, root, stored)
-    new = merge.replace_slices(prior, entries_of(valid), slice_documents(valid),
+    new = merge.replace_slices(prior, entries_of(docs_op.parse_documents(valid)), slices,
                                _batch_loaded_at(tables.snapshot_files(spark, root)), merge.next_ids(prior) + 1)
-    path = f"{work_dir(spark, 'replace-' + name)}/{stored}.parquet"
-    new.write.parquet(path)
+    path, = _write(new, f"{work_dir(spark, 'replace-' + name)}/{stored}.parquet")
     return spark.read.schema(schemas.TABLES[stored]).parquet(path)
 
 

@@ -150,14 +150,20 @@ def _label() -> F.Column:
     return F.when(w == fb.HOME_TEAM, 0.0).when(w == fb.DRAW, 1.0).when(w == fb.AWAY_TEAM, 2.0)
 
 
-def fit_outcome_model(features: DataFrame, cutoff: str = "2026-07-01", reg: float = 0.01):
-    """Multinomial logistic regression on decided matches that kicked off before ``cutoff``."""
+def fit_outcome_model(features: DataFrame, cutoff: str = "2026-07-01", reg: float = 0.01, max_iterations: int = 200):
+    """Multinomial logistic regression on decided matches that kicked off before ``cutoff``.
+
+    Raises if the fit has not converged after ``max_iterations`` steps.
+    """
     train = (features.where(F.col("is_finished") & F.col("winner").isin(*OUTCOMES)
                             & (F.col("match_date") < F.lit(cutoff).cast("timestamp_ntz")))
              .withColumn("label", _label()))
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features")
-    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=200, tol=1e-9)
-    return Pipeline(stages=[assembler, lr]).fit(train)
+    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=max_iterations, tol=1e-9)
+    model = Pipeline(stages=[assembler, lr]).fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the outcome model has not converged after {max_iterations} steps")
+    return model
 
 
 def _probabilities(model, frame: DataFrame) -> DataFrame:
