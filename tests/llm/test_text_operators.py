@@ -125,3 +125,8 @@ def test_sample_is_as_large_as_the_good_share(spark):
     for good in (1, 3):
         labels = docs.filter("doc_id < 40").selectExpr("doc_id", f"int(doc_id % 4 < {good}) AS quality", "0 AS toxic")
         assert quality.resembling(docs, labels).filter("drawn").count() == 25 * good
+
+
+def test_no_documents_give_no_sample(spark):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality.resembling(spark.createDataFrame([], "doc_id long, text string"), labels).collect() == []

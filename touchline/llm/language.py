@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.llm import tables
-from touchline.llm.words import pieces
+from touchline.llm.words import SMALL_PIECE_BYTES, pieces
 
 #: Characters of an n-gram, at 16 bits each; characters beyond the basic plane share the codes of others.
 ORDER = 4
@@ -152,7 +152,7 @@ class LanguageModels:
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
         grams, begins = grams_of(piece["text"].to_pylist())
         langs = piece["lang"].dictionary_encode()
         owner = np.repeat(np.asarray(langs.indices), np.diff(begins))
@@ -181,7 +181,7 @@ def identified(docs: DataFrame, models: LanguageModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "_text"):
+        for piece in pieces(batches, "_text", SMALL_PIECE_BYTES):
             names, scores, accepted = shared.value.classify(piece["_text"].to_pylist())
             yield pa.record_batch([piece["row"], pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
                                   ["row", "lang_pred", "score", "accepted"])

@@ -73,7 +73,7 @@ def importance(docs: DataFrame, target: DataFrame, among: DataFrame | None = Non
     keys = texts.select("doc_id", "text_key").join(
         judged_ids(target, docs if among is None else among), "doc_id").select("text_key", "target").distinct()
     _, judged = tables.parted(docs.select("doc_id", "text"), keys)
-    found = judged.join(keys, F.col("_key") == F.col("text_key")).select("text", "target").mapInArrow(
+    found = judged.join(keys, F.col("_key") == F.col("text_key")).select("row.text", "target").mapInArrow(
         count_features, "block long, counts binary").groupBy("block").applyInArrow(
         add_counts, "block long, counts binary").toArrow()
     counts = np.zeros((2, BUCKETS), np.int64)
@@ -117,14 +117,15 @@ def resampled(weighted: DataFrame, share: float, temperature: float = 0.01) -> D
 def resembling(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Draws as large a share of the documents as the good and not toxic ones have among the labelled ones.
 
-    Labels are doc_id, quality and toxic. Those that leave open whether a document is good do not count.
+    Labels are doc_id, quality and toxic. Those that leave open whether a document is good do not count. No documents give
+    no rows; documents without any label raise an error.
     """
     judged = labels.withColumn("good", F.expr("quality = 1 AND toxic = 0")).filter("good IS NOT NULL")
     good = judged.filter("good")
     share = docs.select("doc_id").join(judged_ids(good, judged), "doc_id").agg(F.avg(F.col("target").cast("int"))).first()[0]
-    if share is None:
+    if share is None and not docs.isEmpty():
         raise ValueError("no document is labelled, so the share of good ones is unknown")
-    return resampled(importance(docs, good, judged), share)
+    return resampled(importance(docs, good, judged), share or 0.0)
 
 
 def run_resampled(spark: SparkSession, root: str) -> DataFrame:

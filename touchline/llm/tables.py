@@ -40,7 +40,7 @@ def in_marks(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def parted(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that are surely not in `keys.text_key`, and those that may be, both with their fingerprint as _key.
+    """The documents that are surely not in `keys.text_key`, and those that may be: `row` with all columns, and _key, their fingerprint.
 
     Only the second part has to be joined, so the texts of the first one are not shuffled.
     """
@@ -50,7 +50,8 @@ def parted(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     def is_marked(found: pd.Series) -> pd.Series:
         return pd.Series(in_marks(found.to_numpy(), marks.value))
 
-    keyed = docs.withColumn("_key", fingerprint()).withColumn("_marked", is_marked("_key"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(row, fingerprint().alias("_key")).withColumn("_marked", is_marked("_key"))
     return keyed.filter("not _marked").drop("_marked"), keyed.filter("_marked").drop("_marked")
 
 
@@ -58,7 +59,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose fingerprint is not in `dropped.text_key`, with all their columns."""
     settled, open_docs = parted(docs, dropped)
     return settled.union(open_docs.join(dropped.select(F.col("text_key").alias("_key")), "_key", "left_anti").select(
-        settled.columns)).select(docs.columns)
+        settled.columns)).select("row.*")
 
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -70,4 +71,4 @@ def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     first = open_docs.withColumn("_place", place).filter("_place = 1").drop("_place")
     return settled.union(first.join(kept.withColumnRenamed("text_key", "_key"), "_key", "left_semi").select(
-        settled.columns)).select(docs.columns)
+        settled.columns)).select("row.*")

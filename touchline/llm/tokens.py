@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm import tables
-from touchline.llm.words import SPACED, mixed, pieces, span_hashes, texts_of
+from touchline.llm.words import SMALL_PIECE_BYTES, SPACED, mixed, pieces, span_hashes, texts_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: At one in so many word ends the rolling hash makes no cut.
 UNCUT = 8
-#: Distinct chunks a worker remembers; it then starts anew.
-REMEMBERED = 500_000
+#: Memory for the distinct chunks that a worker remembers; it then starts anew.
+REMEMBERED_BYTES = 64 << 20
 
 
 #: Bytes as they count for the kind of a joint: the letters and the digits of ASCII are alike.
@@ -39,6 +39,7 @@ class ChunkEncoder:
         #: Token ids of each known chunk, by its fingerprint.
         self.tokenizer, self.uncut = tokenizer, np.uint64(uncut)
         self.ids: dict[int, bytes] = {}
+        self.held = 0
         self.joints: dict[int, bool] = {}
         self.sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
         for token, i in tokenizer.get_vocab().items():
@@ -77,6 +78,7 @@ class ChunkEncoder:
 
     def learn(self, chunks: dict[int, bytes]) -> None:
         """Encodes new chunks, most of them as one text in which their sizes tell whose token is whose."""
+        self.held += sum(map(len, chunks.values())) + 200 * len(chunks)
         plain = {k: c for k, c in chunks.items() if not SPACED[c[0]] and SPACED[c[-1]] and c[-1] < 128}
         ids = np.array(self.encode(b"".join(plain.values()).decode()), np.int32)
         stops = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(c) for c in plain.values()])) + 1
@@ -96,8 +98,9 @@ class ChunkEncoder:
         keys, first, which = np.unique(
             span_hashes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
         keys, raw = keys.tolist(), data.tobytes()
-        if len(self.ids) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.ids.clear()
+            self.held = 0
         self.learn({k: raw[a:b] for k, a, b in zip(keys, cuts[first].tolist(), cuts[first + 1].tolist())
                     if k not in self.ids})
 
@@ -126,7 +129,7 @@ def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encoder = ChunkEncoder(tokenizer)
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
             yield pa.record_batch([piece["doc_id"], *encoder(piece["text"])], ["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Rows handed to numpy at once hold at most this many bytes of text, or are a single row.
 PIECE_BYTES = 2 << 20
+#: The same for work that needs many times a text's memory.
+SMALL_PIECE_BYTES = 512 << 10
 SLICE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 STEP = 0xD6E8FEB86659FD93
@@ -49,13 +51,13 @@ class Words:
         return slice(int(self.first[d]), int(self.first[d + 1]))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that the texts of one piece fit in PIECE_BYTES; a longer text is a piece of its own."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that the texts of one piece have `most` bytes together; a longer text is a piece of its own."""
     for batch in batches:
         sizes = np.asarray(pc.binary_length(batch[column]).fill_null(0))
         start, held = 0, 0
         for i, size in enumerate(sizes.tolist()):
-            if held and held + size > PIECE_BYTES:
+            if held and held + size > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size
