@@ -6,6 +6,9 @@ overlap is counted in each fragment on its own, and the counts are summed.
 
 Pairs inside a large group of near copies are never all listed. Every document is first compared with the most typical
 one among those it shares shingles with; once these links have formed groups, only pairs across groups are left.
+Documents around one large group are not paired with its members either: each is described by how it differs from the
+group's most typical document, and two of them can only be similar without both being similar to that one if they share
+such differences.
 """
 
 from __future__ import annotations
@@ -175,6 +178,81 @@ def linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     return total.filter(similar(F.col("overlap") + F.col("begun")))
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+
+
+def centers(entries: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The center of every set that shares more than SPARE first shingles with a group: node, n, component, center.
+
+    `entries` has the first shingles of the sets with their component. Of several groups the largest one counts, so all
+    sets around it get the same center: its set with the most links.
+    """
+    hubs = links.groupBy(F.col("a").alias("node")).count().join(groups, "node").groupBy("component").agg(
+        F.max_by("node", F.struct("count", "node")).alias("center"))
+    known = groups.groupBy("component").agg(F.count("*").alias("members")).join(hubs, "component")
+    met = entries.select("shingle", "component").distinct().join(known, "component", "left")
+    main = met.groupBy("shingle").agg(F.max(F.struct(
+        F.coalesce("members", F.lit(1)).alias("members"), "component", F.coalesce("center", "component").alias("center"))).alias("main"))
+    shared = entries.join(main, "shingle").groupBy("node", "n", "component", "main").count().filter(F.col("count") > SPARE)
+    return shared.groupBy("node", "n", "component").agg(F.max("main").alias("main")).select(
+        "node", "n", "component", "main.center")
+
+
+CHANGE = ["center", "lacks", "shingle"]
+
+
+def changes_from_center(placed: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Each shingle that a set has and its center lacks, or the other way round: node, center, lacks, shingle."""
+    parts = [fragments.select(F.col("node").alias(x), "fragment", F.col("shingles").alias(f"{x}_shingles")) for x in ("node", "center")]
+    changes = placed.select("node", "center").filter("node <> center").join(parts[0], "node").join(parts[1], ["center", "fragment"])
+    changes = materialize(changes.select(
+        "node", "fragment", "center", F.array_except("node_shingles", "center_shingles").alias("added"),
+        F.array_except("center_shingles", "node_shingles").alias("lacking")).dropDuplicates(["node", "fragment"]))
+    return changes.select("node", "center", F.lit(False).alias("lacks"), F.explode("added").alias("shingle")).union(
+        changes.select("node", "center", F.lit(True), F.explode("lacking")))
+
+
+def typical_centers(placed: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Replaces each center by the set nearest to what most sets around it have in common."""
+    changes = changes_from_center(placed, fragments)
+    around = placed.groupBy("center").agg(F.count("*").alias("around"))
+    gains = changes.join(changes.groupBy(*CHANGE).count(), CHANGE).join(around, "center").groupBy("center", "node").agg(
+        F.sum(2 * F.col("count") - F.col("around")).alias("gain")).filter("gain > 0")
+    better = gains.groupBy("center").agg(F.max_by("node", F.struct("gain", "node")).alias("better"))
+    return materialize(placed.join(better, "center", "left").withColumn("center", F.coalesce("better", "center")).drop("better"))
+
+
+def around_centers(placed: DataFrame, fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links of sets with their center, and the pairs (a, b, n_a, n_b) with the same center that may be similar besides.
+
+    A set that lacks r of the c shingles of its center and adds s others is similar to it if its excess 5r + 4s - c is
+    not above 0 (for a threshold of 80). Two sets are similar if they share at least (excess + excess + c) / 9 of these
+    changes. If that is not above 0, both are similar to the center. Otherwise they share a change, and rare changes
+    come first, so the many sets that lack the same shingle of the center do not meet.
+    """
+    placed = typical_centers(placed, fragments)
+    found = changes_from_center(placed, fragments)
+    whole, share = 100 + THRESHOLD, THRESHOLD
+    sizes = found.groupBy("node").agg(F.count_if(~F.col("lacks")).alias("s"), F.count_if("lacks").alias("r"))
+    sizes = placed.filter("node <> center").join(sizes, "node").withColumn("c", F.expr("n - s + r")).withColumn(
+        "excess", F.expr(f"100 * r + {share} * s - {100 - share} * c"))
+    sizes = materialize(sizes.select("node", "n", "component", "center", "c", "excess", (F.col("r") + F.col("s")).alias("changes")))
+    to_center = sizes.filter("excess <= 0").select(F.col("center").alias("a"), F.col("node").alias("b"))
+
+    found = found.join(found.groupBy(*CHANGE).count(), CHANGE)
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "lacks", "shingle")) - 1
+    found = materialize(found.withColumn("place", place).drop("center", "count").join(sizes, "node").withColumn(
+        "left", F.col("changes") - F.col("place")))
+    columns = ("node", "n", "component", "excess", "left")
+    far = found.filter("excess > 0").select(*CHANGE, "c", *(F.col(x).alias(f"{x}_a") for x in columns))
+    other = found.filter(f"{whole} * left > excess + {100 - share} * c").select(*CHANGE, *(F.col(x).alias(f"{x}_b") for x in columns))
+    pairs = far.join(other, CHANGE).filter(F.expr(
+        f"component_a <> component_b and (excess_b <= 0 or node_a < node_b) "
+        f"and {whole} * least(left_a, left_b) >= excess_a + excess_b + {100 - share} * c")).filter(similar(F.least("n_a", "n_b")))
+    return to_center, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").distinct()
+
+
 def similarity_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links), text_key and
     group_key, which also tells groups without ids apart.
@@ -200,15 +278,12 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     joined = materialize(met.select("shingle", "node", *unpacked("spot"), F.struct(*unpacked("hub.spot"), "hub.node").alias("hub")))
     shared = joined.drop("hub").union(joined.select("shingle", "hub.node", "hub.n", "hub.place")).distinct()
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The linked ones among the pairs; only the sets that occur in them are cut up, where their texts are read."""
-        pairs = materialize(pairs)
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        members = nodes.join(sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
+    def cut(nodes: DataFrame) -> DataFrame:
+        """The shingles of these sets by fragment, cut where the texts are read."""
+        members = nodes.distinct().join(sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
         marks = spark.sparkContext.broadcast(tables.marks_of(members))
-        fragments = materialize(texts.select("text_key", "text").mapInArrow(
+        return materialize(texts.select("text_key", "text").mapInArrow(
             cut_sets(marks), "node long, fragment int, shingles array<long>"))
-        return linked(pairs, fragments).select("a", "b")
 
     near = joined.groupBy(
         F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")).count()
@@ -216,7 +291,8 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     least = F.ceil((F.col("n_a") + F.col("n_b")) * THRESHOLD / (100 + THRESHOLD)) - F.greatest("n_a", "n_b") * THRESHOLD / 100
     near = near.filter(similar(F.least("n_a", "n_b")) & (2 * F.col("count") >= least))
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")) == 1
-    first = materialize(compared(near.withColumn("best", best).filter("best").drop("best", "count")))
+    near = materialize(near.withColumn("best", best).filter("best").drop("best", "count"))
+    first = materialize(linked(near, cut(ends(near))).select("a", "b"))
 
     groups = components(first)
     open_entries = shared.join(groups, "node", "left").select(
@@ -224,18 +300,24 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     mixed_buckets = open_entries.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
     open_entries = materialize(open_entries.join(mixed_buckets, "shingle").distinct())
-    a, b = (open_entries.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "component"))) for x in "ab")
+    homes = materialize(centers(open_entries, groups, first))
+    open_entries = open_entries.join(homes.select("node", "center"), "node", "left")
+    a, b = (open_entries.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "component", "center")))
+            for x in "ab")
     # Sets with the overlap `needed` share a shingle before either has fewer than that left, and SPARE further ones
     # for as many places more. Sets that meet by chance seldom share so many.
     needed = F.expr(f"({THRESHOLD} * (n_a + n_b) + {99 + THRESHOLD}) div {100 + THRESHOLD}")
     spare = F.least(F.lit(SPARE), needed - F.expr(f"({THRESHOLD} * greatest(n_a, n_b) + 99) div 100"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     across = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("node_a") < F.col("node_b")) & (
-        F.col("component_a") != F.col("component_b")) & similar(F.least("n_a", "n_b")) & (rest >= needed - spare))
-    across = across.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count().filter(
-        F.col("count") > spare).drop("count")
-    second = compared(across)
-    groups = components(first.union(second))
+        F.col("component_a") != F.col("component_b")) & F.coalesce(F.col("center_a") != F.col("center_b"), F.lit(True)) & similar(
+        F.least("n_a", "n_b")) & (rest >= needed - spare))
+    across = materialize(across.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count().filter(
+        F.col("count") > spare).drop("count"))
+    fragments = cut(ends(across).union(homes.select("node")).union(homes.select("center")))
+    to_center, around = around_centers(homes, fragments)
+    second = linked(across.union(around), fragments).select("a", "b")
+    groups = components(first.union(second).union(to_center))
 
     placed = materialize(sets.join(groups, "node", "left").withColumn(
         "group_key", F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("text_key"))))
