@@ -183,19 +183,24 @@ def ends(pairs: DataFrame) -> DataFrame:
 
 
 def centers(entries: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The center of every set that shares more than SPARE first shingles with a group: node, n, component, center.
+    """The center of the sets that lie around a group: node, n, component, center.
 
-    `entries` has the first shingles of the sets with their component. Of several groups the largest one counts, so all
-    sets around it get the same center: its set with the most links.
+    `entries` has the first shingles of the sets with their component. A set lies around a group if it shares more than
+    SPARE first shingles with it, early enough and with a size near enough to be similar to its members. Of several groups
+    the largest one counts, so all sets around it get the same center: its set with the most links. All other sets get none.
     """
-    hubs = links.groupBy(F.col("a").alias("node")).count().join(groups, "node").groupBy("component").agg(
-        F.max_by("node", F.struct("count", "node")).alias("center"))
+    hubs = links.groupBy(F.col("a").alias("node"), F.col("n_a").alias("size")).count().join(groups, "node").groupBy("component").agg(
+        F.max_by(F.struct("node", "size"), F.struct("count", "node")).alias("hub"))
     known = groups.groupBy("component").agg(F.count("*").alias("members")).join(hubs, "component")
-    met = entries.select("shingle", "component").distinct().join(known, "component", "left")
+    met = entries.groupBy("shingle", "component").agg(F.min("n").alias("size")).join(known, "component", "left")
     main = met.groupBy("shingle").agg(F.max(F.struct(
-        F.coalesce("members", F.lit(1)).alias("members"), "component", F.coalesce("center", "component").alias("center"))).alias("main"))
-    shared = entries.join(main, "shingle").groupBy("node", "n", "component", "main").count().filter(F.col("count") > SPARE)
-    return shared.groupBy("node", "n", "component").agg(F.max("main").alias("main")).select(
+        F.coalesce("members", F.lit(1)).alias("members"), "component", F.coalesce("hub.node", "component").alias("center"),
+        F.coalesce("hub.size", "size").alias("size"))).alias("main"))
+    shared = entries.join(main, "shingle").filter(
+        f"10000 * least(n, main.size) >= {THRESHOLD ** 2} * greatest(n, main.size) "
+        f"and {100 + THRESHOLD} * (n - place + {SPARE}) >= {THRESHOLD} * (n + main.size)")
+    shared = shared.groupBy("node", "n", "component", F.struct("main.members", "main.component", "main.center").alias("main")).count()
+    return shared.filter(F.col("count") > SPARE).groupBy("node", "n", "component").agg(F.max("main").alias("main")).select(
         "node", "n", "component", "main.center")
 
 
@@ -292,7 +297,7 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     near = near.filter(similar(F.least("n_a", "n_b")) & (2 * F.col("count") >= least))
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")) == 1
     near = materialize(near.withColumn("best", best).filter("best").drop("best", "count"))
-    first = materialize(linked(near, cut(ends(near))).select("a", "b"))
+    first = materialize(linked(near, cut(ends(near))).select("a", "b", "n_a"))
 
     groups = components(first)
     open_entries = shared.join(groups, "node", "left").select(
@@ -317,7 +322,7 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     fragments = cut(ends(across).union(homes.select("node")).union(homes.select("center")))
     to_center, around = around_centers(homes, fragments)
     second = linked(across.union(around), fragments).select("a", "b")
-    groups = components(first.union(second).union(to_center))
+    groups = components(first.select("a", "b").union(second).union(to_center))
 
     placed = materialize(sets.join(groups, "node", "left").withColumn(
         "group_key", F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("text_key"))))
