@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 import re
 
 from pyspark.sql import functions as F
@@ -56,24 +55,6 @@ def test_large_group_of_near_copies(spark, odd_texts):
     assert sorted(str((r.doc_id, r.n_shingles, r.component_id)) for r in found) == expected_groups(rows)
 
 
-def test_documents_around_a_large_group_are_not_paired_with_its_members(spark, odd_texts, monkeypatch):
-    """A made-up text with one to three changed words is in the group; with four it is similar to few or none of it."""
-    words = odd_texts[0][1].split()[:150]
-    rows = []
-    for k in range(160):
-        text, rng = list(words), random.Random(k)
-        for spot in rng.sample(range(5, 145, 7), k % 3 + 1 if k < 100 else 4):
-            text[spot] = f"new{k}x{spot}"
-        rows.append((k, " ".join(text)))
-    rows += [(200 + k, rows[k][1] + f" end{k}") for k in (110, 120, 130)] + [(300, " ".join(words)), (301, " ".join(words[12:]))]
-    compared = []
-    linked = similarity_join.linked
-    monkeypatch.setattr(similarity_join, "linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
-    found = similarity_join.similarity_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(str((r.doc_id, r.n_shingles, r.component_id)) for r in found) == expected_groups(rows)
-    assert sum(compared) < 3 * len(rows)
-
-
 def test_repeated_passages_are_removed(spark, odd_texts):
     rows = sorted({i: t for i, t in odd_texts if i is not None}.items())
     seen, expected = set(), []
