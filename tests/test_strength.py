@@ -90,3 +90,10 @@ def test_outcome_model_says_when_it_has_not_converged(spark):
     features = strength.outcome_features(_matches(spark))
     with pytest.raises(RuntimeError, match="converged"):
         strength.fit_outcome_model(features, "2027-01-01", max_iterations=1)
+
+
+def test_ranks_over_ranges_of_scores(spark):
+    scores = [(k, float(k * 7 % 40)) for k in range(200)]
+    found = strength.ranked(spark.createDataFrame(scores, "team_id long, score double").repartition(5)).collect()
+    assert sorted(map(tuple, found)) == [(k, s, 1 + sum(other > s for _, other in scores)) for k, s in scores]
+    assert strength.ranked(spark.createDataFrame([], "team_id long, score double")).collect() == []

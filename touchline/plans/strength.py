@@ -80,9 +80,20 @@ def team_strength_ranking(matches: DataFrame, damping: float = 0.85, tolerance:
     else:
         raise RuntimeError(f"the ranking has not converged after {max_iterations} steps")
     total = scores.agg(F.sum("y")).first()[0]
-    ranked = Window.orderBy(F.desc("score"))
-    return (scores.select("team_id", (F.col("y") / F.lit(total)).alias("score"))
-            .select("team_id", "score", F.rank().over(ranked).cast("int").alias("rank")))
+    return ranked(scores.select("team_id", (F.col("y") / F.lit(total)).alias("score")))
+
+
+def ranked(scores: DataFrame) -> DataFrame:
+    """Adds each row's rank by falling score; equal scores share a rank.
+
+    Rows are cut into ranges of scores, which keep equal ones together, and each range ranks its own rows. Only the sizes of
+    the ranges, one row each, meet in a single task.
+    """
+    ranges = materialize(scores.repartitionByRange(F.desc("score")).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = F.rank().over(Window.partitionBy("_range").orderBy(F.desc("score")))
+    return ranges.join(sizes, "_range").select(*scores.columns, (within + F.col("_before")).cast("int").alias("rank"))
 
 
 # Outcome model ----------------------------------------------------------------------------
