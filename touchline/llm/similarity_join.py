@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 80
 #: Shared first shingles beyond the first one that a pair must show before its sets are compared.
 SPARE = 4
+#: Joined rows between the documents around two centers above which those are described by one of the centers.
+CROWDED = 300
 #: Parts into which the order of all shingles is cut.
 FRAGMENTS = 6
 #: Counters for the frequency of shingles. Shingles that share one seem more frequent, which costs time and no links.
@@ -154,6 +156,40 @@ def similar(overlap: Column) -> Column:
     return 100 * overlap >= THRESHOLD * (F.col("n_a") + F.col("n_b") - overlap)
 
 
+def least_overlap() -> Column:
+    """The smallest overlap with which sets of n_a and n_b shingles are similar enough."""
+    return F.expr(f"({THRESHOLD} * (n_a + n_b) + {99 + THRESHOLD}) div {100 + THRESHOLD}")
+
+
+def by_center(around: DataFrame, fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links and open pairs (a, b, n_a, n_b) between outsiders and the members around a center.
+
+    `around` lists (center, node, member, n). Two sets can share no more than the smaller of their overlaps with the
+    center, and what both add to it. So a pair is open only if these overlaps suffice, or with the shared additions do.
+    """
+    own, middle = (fragments.select(F.col("node").alias(x), "fragment", F.col("shingles").alias(y))
+                   for x, y in (("node", "own"), ("center", "middle")))
+    parts = materialize(around.join(own, "node").join(middle, ["center", "fragment"]).select(
+        *around.columns, F.size("middle").alias("size"), F.size(F.array_intersect("own", "middle")).alias("common"),
+        F.array_except("own", "middle").alias("added")))
+    sets = materialize(parts.groupBy(*around.columns).agg(F.sum("size").alias("size"), F.sum("common").alias("common")))
+    members = sets.filter("member").select("center", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
+    others = sets.filter("NOT member").select(
+        "center", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("size").alias("n_b"), F.col("common").alias("common_a"))
+    links = others.filter(similar(F.col("common_a"))).select("a", F.col("center").alias("b"))
+    others = others.filter(~similar(F.col("common_a"))).drop("n_b")
+
+    shared = F.least("common_a", "common_b")
+    alike = ["center", "n_b", "common_b"]
+    enough = others.join(members.select(alike).distinct(), "center").filter(shared >= least_overlap()).join(members, alike)
+    added = parts.select("center", "node", "member", F.explode("added").alias("shingle"))
+    a, b = (added.filter(F.col("member") == side).select("center", "shingle", F.col("node").alias(x)) for side, x in ((False, "a"), (True, "b")))
+    both = a.join(b, ["center", "shingle"]).groupBy("center", "a", "b").count()
+    both = both.join(others, ["center", "a"]).join(members, ["center", "b"]).filter(shared + F.col("count") >= least_overlap())
+    columns = ["a", "b", "n_a", "n_b"]
+    return links, enough.select(columns).union(both.select(columns))
+
+
 def linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """The pairs (a, b, n_a, n_b) that are similar, by overlaps counted in each fragment and then summed.
 
@@ -200,15 +236,18 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     joined = materialize(met.select("shingle", "node", *unpacked("spot"), F.struct(*unpacked("hub.spot"), "hub.node").alias("hub")))
     shared = joined.drop("hub").union(joined.select("shingle", "hub.node", "hub.n", "hub.place")).distinct()
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The linked ones among the pairs; only the sets that occur in them are cut up, where their texts are read."""
-        pairs = materialize(pairs)
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        members = nodes.join(sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
+    def fragments_of(nodes: DataFrame) -> DataFrame:
+        """The shingles of the sets in `nodes.node`, which are cut up where their texts are read."""
+        members = nodes.distinct().join(sets.groupBy("node").agg(F.min("text_key").alias("text_key")), "node")
         marks = spark.sparkContext.broadcast(tables.marks_of(members))
-        fragments = materialize(texts.select("text_key", "text").mapInArrow(
+        return materialize(texts.select("text_key", "text").mapInArrow(
             cut_sets(marks), "node long, fragment int, shingles array<long>"))
-        return linked(pairs, fragments).select("a", "b")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The linked ones among the pairs."""
+        pairs = materialize(pairs)
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+        return linked(pairs, fragments_of(nodes)).select("a", "b")
 
     near = joined.groupBy(
         F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")).count()
@@ -219,23 +258,43 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     first = materialize(compared(near.withColumn("best", best).filter("best").drop("best", "count")))
 
     groups = components(first)
-    open_entries = shared.join(groups, "node", "left").select(
-        "shingle", "node", "n", "place", F.coalesce("component", "node").alias("component"))
+    centers = first.select(F.col("b").alias("node"), F.col("a").alias("center"))
+    open_entries = shared.join(groups, "node", "left").join(centers, "node", "left").select(
+        "shingle", "node", "n", "place", F.coalesce("component", "node").alias("component"), F.coalesce("center", "node").alias("center"))
     mixed_buckets = open_entries.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
     open_entries = materialize(open_entries.join(mixed_buckets, "shingle").distinct())
-    a, b = (open_entries.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "component"))) for x in "ab")
+
+    # Sets around one center that have a shingle at the same place and are equally large meet the same other sets.
+    spot = ["center", "n", "place"]
+    spots = open_entries.groupBy("shingle", "component", *spot).count()
+    a, b = (spots.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("component", *spot, "count"))) for x in "ab")
     # Sets with the overlap `needed` share a shingle before either has fewer than that left, and SPARE further ones
     # for as many places more. Sets that meet by chance seldom share so many.
-    needed = F.expr(f"({THRESHOLD} * (n_a + n_b) + {99 + THRESHOLD}) div {100 + THRESHOLD}")
+    needed = least_overlap()
     spare = F.least(F.lit(SPARE), needed - F.expr(f"({THRESHOLD} * greatest(n_a, n_b) + 99) div 100"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    across = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("node_a") < F.col("node_b")) & (
-        F.col("component_a") != F.col("component_b")) & similar(F.least("n_a", "n_b")) & (rest >= needed - spare))
-    across = across.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count().filter(
-        F.col("count") > spare).drop("count")
-    second = compared(across)
-    groups = components(first.union(second))
+    meeting = materialize(a.join(b.withColumnRenamed("shingle", "met"), (F.col("shingle") == F.col("met")) & (F.col("component_a") < F.col("component_b")) & similar(
+        F.least("n_a", "n_b")) & (rest >= needed - spare)).drop("met"))
+    crowded = materialize(meeting.groupBy("center_a", "center_b").agg(
+        F.sum(F.col("count_a") * F.col("count_b")).alias("rows"),
+        F.when(F.max("count_a") > F.max("count_b"), F.col("center_a")).otherwise(F.col("center_b")).alias("middle")).filter(
+        F.col("rows") > CROWDED).drop("rows"))
+
+    across = meeting.join(crowded, ["center_a", "center_b"], "left_anti")
+    for x in "ab":
+        across = across.join(open_entries.select("shingle", F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in spot)),
+                             ["shingle", *(f"{c}_{x}" for c in spot)])
+    across = across.groupBy("a", "b", "n_a", "n_b").count().filter(F.col("count") > spare).drop("count")
+
+    sides = F.array(*(F.struct(*(F.col(f"{c}_{x}").alias(c) for c in spot)) for x in "ab"))
+    around = meeting.join(crowded, ["center_a", "center_b"]).select("shingle", "middle", F.explode(sides).alias("side")).select(
+        "shingle", "middle", "side.*").distinct().join(open_entries, ["shingle", *spot])
+    around = materialize(around.select(
+        F.col("middle").alias("center"), "node", (F.col("center") == F.col("middle")).alias("member"), "n").distinct())
+    direct, open_pairs = by_center(around, fragments_of(around.select("node").union(around.select("center"))))
+    across = across.union(open_pairs).distinct()
+    groups = components(first.union(compared(across)).union(direct))
 
     placed = materialize(sets.join(groups, "node", "left").withColumn(
         "group_key", F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("text_key"))))
