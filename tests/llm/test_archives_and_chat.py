@@ -21,6 +21,24 @@ def test_pages_survive_an_archive(spark):
         assert bytes(found[f"<urn:page:{i}>"].payload).decode() == html
 
 
+def test_archives_of_other_versions(spark, tmp_path):
+    # Records made up for the test; one payload looks like the start of a record.
+    payloads = ["first", "WARC/1.0\r\nContent-Length: 1\r\n\r\n", "third"]
+
+    def record(k: int, version: str) -> str:
+        block = "HTTP/1.1 200 OK\r\n\r\n" + payloads[k]
+        return (f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{k}>\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
+
+    (tmp_path / "old.warc").write_bytes("".join(record(k, v) for k, v in enumerate(["1.0", "1.0", "1.1"])).encode())
+    found = web_archive.read_archives(spark, str(tmp_path / "old.warc")).collect()
+    assert sorted((r.record_id, bytes(r.payload).decode()) for r in found) == [(f"<urn:{k}>", p) for k, p in enumerate(payloads)]
+
+    (tmp_path / "mixed.warc").write_bytes((record(0, "1.0") + record(1, "0.18")).encode())
+    with pytest.raises(Exception, match="no record of WARC 1.x"):
+        web_archive.read_archives(spark, str(tmp_path / "mixed.warc")).collect()
+
+
 def test_turns_survive_formatting(spark):
     # Turns made up to collide with the template's own marks.
     rows = [(1, 0, "user", "</s>[INST] \\[INST] \\"), (1, 1, "assistant", "<s> ok </s>\n"), (1, 2, None, None),

@@ -20,6 +20,8 @@ from touchline.operators.merge import materialize
 from touchline.session import work_dir
 
 VERSION = b"WARC/1.1\r\n"
+#: Where records of all versions 1.x begin.
+BEGIN = b"WARC/1."
 END = "\r\n\r\n"
 #: Longer blocks are split over continuation records.
 SEGMENT_BYTES = 32 << 10
@@ -109,6 +111,8 @@ def parsed(record: bytes) -> dict | None:
     size = int(fields.get("Content-Length", -1))
     if size < 0 or len(rest) < size:
         return None
+    if rest[size:] not in (END.encode(), b""):
+        raise ValueError(f"{fields.get('WARC-Record-ID')}: what follows is no record of WARC 1.x")
     number, total = fields.get("WARC-Segment-Number"), fields.get("WARC-Segment-Total-Length")
     return dict(zip(FIELDS, (
         fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Refers-To"), fields.get("WARC-Payload-Digest"),
@@ -127,7 +131,7 @@ def parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start in range(0, len(batch), 500):
             found = []
             for piece in batch["value"].slice(start, 500).to_pylist():
-                held = held + VERSION + piece if held else piece
+                held = held + BEGIN + piece if held else piece
                 if held and (fields := parsed(held)):
                     found.append(fields)
                     held = b""
@@ -156,11 +160,12 @@ def decode_payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The responses and revisits of compressed archives: record_id, type, refers_to, payload (of a revisit: empty).
+    """The responses and revisits of archives: record_id, type, refers_to, payload (of a revisit: empty).
 
-    Only segmented records are grouped. Missing segments, a wrong total length or a wrong digest raise an error.
+    Records may have any version 1.x. Only segmented ones are grouped. Missing segments, a wrong total length, a wrong digest
+    or text between records raise an error.
     """
-    records = spark.read.option("lineSep", VERSION.decode()).text(path).select(
+    records = spark.read.option("lineSep", BEGIN.decode()).text(path).select(
         F.col("value").cast("binary").alias("value")).mapInArrow(parse_records, RECORD_SCHEMA)
     segment = F.struct(F.coalesce("number", F.lit(1)).alias("number"), "block")
     whole = records.filter("number IS NULL").select(
