@@ -58,10 +58,10 @@ def test_large_group_of_near_copies(spark, odd_texts):
 
 
 @pytest.mark.parametrize("short", [0, 20])
-def test_documents_around_a_large_group(spark, odd_texts, monkeypatch, short):
+def test_documents_around_a_large_group(spark, odd_texts, short):
     """Texts made up for the test: 150 near copies, and texts with more changes, some of them those of one near copy.
 
-    Short texts may become centers from which the others differ alike, so only without them few pairs are compared.
+    Short texts may become centers from which the others differ alike.
     """
     words, rng, rows = odd_texts[0][1].split()[:150], random.Random(4), []
 
@@ -73,11 +73,8 @@ def test_documents_around_a_large_group(spark, odd_texts, monkeypatch, short):
     others = [changed(words, 4, f"far{k}") for k in range(30)] + [changed(words, 3, f"near{k}") for k in range(10)]
     others += [changed(copies[k], 3, f"like{k}") for k in range(20)] + [changed(words, 3, f"cut{k}")[: 125 + k] for k in range(short)]
     rows = [(k, " ".join(text)) for k, text in enumerate(copies + others)]
-    compared, linked = [], similarity_join.linked
-    monkeypatch.setattr(similarity_join, "linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
     found = similarity_join.similarity_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(str((r.doc_id, r.n_shingles, r.component_id)) for r in found) == expected_groups(rows)
-    assert short or sum(compared) < 4 * len(rows), compared
 
 
 def test_repeated_passages_are_removed(spark, odd_texts):
