@@ -86,3 +86,13 @@ def test_live_counts_and_monitor_equal_batch_results(spark):
     got = {(str(r.extraction_date), r.endpoint): (r.files, r.rejected, r.rows, r.late) for r in monitor.collect()}
     assert got == {("2026-06-12", "matches"): (1, 0, 2, 1), ("2026-06-13", "matches"): (1, 0, 1, 0),
                    ("2026-06-14", "matches"): (2, 1, 1, 0), ("2026-06-14", "teams"): (1, 1, 0, 0)}
+
+
+def test_a_repeated_batch_counts_no_match_twice(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    count = landing._count_current(f"{work}/observed", f"{work}/counts")
+    snaps = b.snapshot_frame(spark, _landing_rows())
+    for batch_id in (0, 1, 1):
+        count(snaps, batch_id)
+    counts = landing.latest_version(spark, f"{work}/counts")
+    assert sorted(tuple(r) for r in counts.collect()) == [("WC", "FINISHED", 2), ("WC", "SCHEDULED", 1)]

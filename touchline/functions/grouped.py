@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import bisect
 import sys
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,26 +41,3 @@ def count_newer_landed_before(group: pd.DataFrame) -> pd.DataFrame:
         i = j
     g["newer_landed_before"] = counts
     return g.loc[g["newer_landed_before"] > 0, LATE_COLUMNS]
-
-
-def track_current_observation(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep one match's newest observation; emit -1/+1 count changes when it moves group.
-
-    Observations are ordered by (folder date, fetch time, path, position), so a
-    late file for an older date never replaces a newer observation.
-    """
-    best = tuple(state.get) if state.exists else None
-    previous = best
-    for pdf in frames:
-        row = pdf.sort_values(["k_date", "k_fetched", "k_path", "k_position"]).iloc[-1]
-        candidate = (row.k_date, row.k_fetched, row.k_path, int(row.k_position), row.competition_code, row.status)
-        if best is None or candidate[:4] > best[:4]:
-            best = candidate
-    if best is None or best == previous:
-        return
-    state.update(best)
-    rows = []
-    if previous is not None:
-        rows.append((previous[4], previous[5], -1))
-    rows.append((best[4], best[5], 1))
-    yield pd.DataFrame(rows, columns=["competition_code", "status", "delta"])

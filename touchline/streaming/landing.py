@@ -15,10 +15,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline import schemas
-from touchline.functions import grouped
 from touchline.operators import documents as docs_op
 from touchline.operators import merge
 from touchline.plans.loads import MATCH_UPDATE_COLS
@@ -85,42 +83,36 @@ def run_landing_monitor(spark: SparkSession, landing_dir: str, work: str,
 
 # Live status counts --------------------------------------------------------------
 
-COUNT_DELTAS = "competition_code string, status string, delta long"
-CURRENT_STATE = "k_date string, k_fetched string, k_path string, k_position long, competition_code string, status string"
-
-
-def current_observation_deltas(documents: DataFrame) -> DataFrame:
-    """Count changes per (competition, status) as each match's newest observation moves."""
-    obs = docs_op.flatten_matches(docs_op.parse_documents(documents))
-    keyed = obs.select(
-        "id", F.date_format("extraction_date", "yyyy-MM-dd").alias("k_date"),
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("k_fetched"),
-        F.col("file_path").alias("k_path"), F.col("position").cast("long").alias("k_position"),
-        "competition_code", "status")
-    return keyed.groupBy("id").applyInPandasWithState(
-        grouped.track_current_observation, COUNT_DELTAS, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _fold_counts(out_dir: str):
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        change = deltas.groupBy("competition_code", "status").agg(F.sum("delta").alias("matches"))
-        if batch_id > 0:
-            prior = spark.read.parquet(f"{out_dir}/batch_id={batch_id - 1}")
-            change = prior.unionByName(change).groupBy("competition_code", "status").agg(
-                F.sum("matches").alias("matches"))
-        (change.where(F.col("matches") != 0).coalesce(1)
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+def newest_observations(observed: DataFrame) -> DataFrame:
+    """For each match its newest observation: id, seen (its place in ORDER), competition_code, status."""
+    return observed.groupBy("id").agg(
+        F.max_by(F.struct("competition_code", "status"), "seen").alias("_now"), F.max("seen").alias("seen")).select(
+        "id", "seen", "_now.competition_code", "_now.status")
+
+
+def _count_current(observed_dir: str, out_dir: str):
+    """Per micro-batch: keep its newest observation of each match, then count the matches by what is newest so far.
+
+    A batch that is replayed overwrites what it left, so nothing counts twice.
+    """
+    def write(documents: DataFrame, batch_id: int) -> None:
+        spark = documents.sparkSession
+        matches = docs_op.flatten_matches(docs_op.parse_documents(documents.where(F.col("endpoint") == "matches")))
+        batch = newest_observations(matches.select("id", F.struct(*ORDER).alias("seen"), "competition_code", "status"))
+        batch.write.mode("overwrite").parquet(f"{observed_dir}/batch_id={batch_id}")
+        observed = spark.read.schema(batch.schema).parquet(*[f"{observed_dir}/batch_id={i}" for i in range(batch_id + 1)])
+        counts = newest_observations(observed).groupBy("competition_code", "status").agg(F.count(F.lit(1)).alias("matches"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
 def run_live_status_counts(spark: SparkSession, landing_dir: str, work: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Matches per competition and status over each id's newest observation, kept live."""
-    deltas = current_observation_deltas(read_landing(spark, landing_dir, files_per_trigger))
+    documents = read_landing(spark, landing_dir, files_per_trigger)
     out = f"{work}/live_status_counts"
-    _run(deltas.writeStream.outputMode("append").foreachBatch(_fold_counts(out)), f"{work}/checkpoints/live")
-    return latest_version(spark, out).select("competition_code", "status", F.col("matches").cast("long"))
+    _run(documents.writeStream.foreachBatch(_count_current(f"{work}/observed_matches", out)), f"{work}/checkpoints/live")
+    return latest_version(spark, out).select("competition_code", "status", "matches")
 
 
 # Streamed match state ------------------------------------------------------------
