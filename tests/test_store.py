@@ -146,3 +146,21 @@ def test_fractional_seasons_replace_the_slice_they_load(spark, tmp_path):
     store_loads.load_days(spark, root, b.snapshot_frame(spark, landed))
     found = store.newest(spark, root).read(spark, "standing_records").select("season_id", "team_id").orderBy(F.col("season_id"))
     assert [tuple(r) for r in found.collect()] == [(2, 702), (3, 701)]
+
+
+def rows_written(spark, version, folders) -> int:
+    return sum(spark.read.parquet(f"{version.root}/{folder}").count() for table, _, folder in folders if table == "match_records")
+
+
+def test_a_load_writes_only_the_rows_it_changes(spark, tmp_path):
+    root = f"{tmp_path}/store"
+    empty_store(spark, root)
+    given = [b.row("AA", DAY1, "matches", {"matches": [b.match(i) for i in range(1, 41)]})]
+    first = store_loads.load_day(spark, root, b.snapshot_frame(spark, given), DAY1, f"{DAY1} 07:00:00")
+    batch = [b.row("AA", DAY2, "matches", {"matches": [b.match(3, score=(9, 9), winner="DRAW")]})]
+    second = store_loads.load_day(spark, root, b.snapshot_frame(spark, batch), DAY2, f"{DAY2} 07:00:00")
+    assert rows_written(spark, second, second.folders - first.folders) == 1
+    # Merging the change for good leaves the same table, and every row once.
+    merged = second.merged(spark, "match_records", "made-up", most=0)
+    assert rows_written(spark, merged, merged.folders) == 40
+    assert rows(merged.read(spark, "match_records")) == rows(second.read(spark, "match_records"))

@@ -94,14 +94,16 @@ def apply_in_any_order(state: DataFrame, folded: DataFrame, key: str, update_col
 
     ``first_seen`` and ``last_seen`` of a state row are the order keys of its frozen and of its updated values. Frozen
     values give way only to earlier ones, and never where ``first_seen`` is NULL; updated values give way to later ones.
+    ``loaded_at`` is one time for all rows or a column of ``folded``.
     """
     s, b = state.alias("s"), folded.withColumnRenamed(key, "_key").alias("b")
     known, touched = F.col(f"s.{key}").isNotNull(), F.col("_key").isNotNull()
     earlier = touched & (~known | F.coalesce(F.col("_first_key") < F.col("s.first_seen"), F.lit(False)))
     later = touched & F.coalesce(F.col("_last_key") >= F.col("s.last_seen"), F.lit(True))
+    stamp = loaded_at if isinstance(loaded_at, Column) else loaded_at_literal(loaded_at)
     new = {key: F.coalesce(f"s.{key}", "_key"), "first_seen": F.when(earlier, F.col("_first_key")).otherwise(F.col("s.first_seen")),
            "last_seen": F.when(later, F.col("_last_key")).otherwise(F.col("s.last_seen")),
-           "extracted_at": F.when(touched, loaded_at_literal(loaded_at)).otherwise(F.col("s.extracted_at"))}
+           "extracted_at": F.when(touched, stamp).otherwise(F.col("s.extracted_at"))}
     for c in state.columns:
         if c not in new:
             newer, source = (later, "_last") if c in update_cols else (earlier, "_first")
@@ -109,6 +111,35 @@ def apply_in_any_order(state: DataFrame, folded: DataFrame, key: str, update_col
     return s.join(b, F.col(f"s.{key}") == F.col("_key"), "full_outer").select(*(new[c].alias(c) for c in state.columns))
 
 
+def changes_of(folded: DataFrame, key: str, number: int, loaded_at) -> DataFrame:
+    """A folded batch as rows to keep beside a state: with the number and the time of the load that brings them."""
+    loaded = F.struct(F.lit(number).cast("long").alias("number"), loaded_at_literal(loaded_at).alias("at"))
+    return folded.select(key, "_first", "_first_key", "_last", "_last_key", loaded.alias("_loaded"))
+
+
+def apply_changes(state: DataFrame, changes: DataFrame, key: str, update_cols: list[str]) -> DataFrame:
+    """Merge the changes of any number of loads into the state, with the result of merging them one after the other.
+
+    Where the state has ``first_seen`` and ``last_seen``, the order keys decide as in ``apply_in_any_order``. Otherwise
+    they only order the changes among themselves: known keys keep their frozen values and take the last updated ones.
+    Only the state's columns are read, so a caller that needs few selects them first.
+    """
+    places = [c for c in ("first_seen", "last_seen") if c in state.columns]
+    updated = [c for c in state.columns if c in update_cols]
+    frozen = [c for c in state.columns if c not in (*updated, *places, key, "extracted_at")]
+
+    def picked(source: str, columns: list[str]) -> Column:
+        return F.struct(F.lit(True).alias("_"), *[F.col(f"{source}.{c}").alias(c) for c in columns])
+
+    folded = changes.groupBy(key).agg(
+        F.min_by(picked("_first", frozen), "_first_key").alias("_first"), F.min("_first_key").alias("_first_key"),
+        F.max_by(picked("_last", updated), "_last_key").alias("_last"), F.max("_last_key").alias("_last_key"),
+        F.max("_loaded").alias("_loaded"))
+    seen = state if places else state.select("*", *[F.lit(None).cast(changes.schema["_first_key"].dataType).alias(c)
+                                                   for c in ("first_seen", "last_seen")])
+    return apply_in_any_order(seen, folded, key, update_cols, F.col("_loaded.at")).select(state.columns)
+
+
 def next_ids(prior: DataFrame, id_col: str = "id") -> int:
     """The largest existing surrogate id (0 for an empty table); one scalar reaches the driver."""
     value = prior.agg(F.max(id_col)).first()[0]

@@ -1,7 +1,7 @@
 """Daily loads into raw tables that are kept in one folder from day to day.
 
-Each load finds the state that the last completed one left, merges its date's documents into the parts of the tables
-that they touch, and switches to the new state as its last step.
+Each load finds the state that the last completed one left, writes what its date's documents change in the tables, and
+switches to the new state as its last step.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def touched(version: store.Version, name: str, keys: DataFrame) -> set[int]:
 
 def merged(spark: SparkSession, version: store.Version, documents: DataFrame, endpoints: set[str], loaded_at,
            label: str) -> store.Version:
-    """Applies valid documents in ``_seq`` order; only parts that they touch are read and written.
+    """Applies valid documents in ``_seq`` order; only what they touch is written.
 
     ``endpoints`` names those that have documents.
     """
@@ -46,10 +46,8 @@ def merged(spark: SparkSession, version: store.Version, documents: DataFrame, en
         if endpoint in endpoints:
             frozen = [c for c in schemas.TABLES[name].names if c not in (*updated, "id", "extracted_at")]
             batch = flatten(documents.where(F.col("endpoint") == endpoint))
-            folded = merge.materialize(merge.fold_batch(batch, "id", frozen, updated, ["_seq", "position"]))
-            parts = touched(version, name, folded)
-            new = merge.apply_fold(version.read(spark, name, parts), folded, "id", updated, loaded_at)
-            version = version.with_parts(name, parts, new, label)
+            folded = merge.fold_batch(batch, "id", frozen, updated, ["_seq", "position"])
+            version = version.with_changes(folded, name, loaded_at, label).merged(spark, name, label)
     for endpoint, name, entries in (("standings", "standing_records", loads.standing_entries),
                                     ("scorers", "scorer_records", loads.scorer_entries)):
         if endpoint in endpoints:
@@ -93,9 +91,9 @@ def load_days(spark: SparkSession, root: str, snapshots: DataFrame) -> None:
 
 def stored_matches(spark: SparkSession, root: str) -> DataFrame:
     """The match table as the last completed load left it."""
-    return store.newest(spark, root).read(spark, "match_records").select(
+    return store.newest(spark, root).read(spark, "match_records", columns=[
         "id", "competition_code", "season_id", "utc_date", "status", "home_team_id", "home_team_name", "away_team_id",
-        "away_team_name", "home_score", "away_score", "winner", "extracted_at")
+        "away_team_name", "home_score", "away_score", "winner", "extracted_at"])
 
 
 def run_persistent_daily_loads(spark: SparkSession, root: str) -> DataFrame:
