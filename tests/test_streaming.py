@@ -88,6 +88,20 @@ def test_live_counts_and_monitor_equal_batch_results(spark):
                    ("2026-06-14", "matches"): (2, 1, 1, 0), ("2026-06-14", "teams"): (1, 1, 0, 0)}
 
 
+def test_batches_write_only_what_they_change(spark):
+    """Made-up matches: one document of forty, then one that changes a single match."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [b.row("WC", "2026-06-12", "matches", {"matches": [b.match(i) for i in range(40)]}),
+            b.row("WC", "2026-06-13", "matches", {"matches": [b.match(7, score=(8, 8), winner="DRAW")]})]
+    initial = spark.createDataFrame([], d.schemas.MATCH_RECORDS)
+    for row in rows:
+        _land(spark, [row], f"{work}/landing")
+        state = landing.run_stream_load_matches(spark, initial, f"{work}/landing", work)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{work}/match_state/loads/batch-1-*/streamed_matches*")
+    assert written.count() == 1
+    assert {r.id: r.home_score for r in state.collect()}[7] == 8 and state.count() == 40
+
+
 def test_a_repeated_batch_counts_no_match_twice(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     count = landing._count_current(f"{work}/observed", f"{work}/counts")

@@ -127,7 +127,7 @@ def _now() -> str:
 
 
 def _merge_into(state_dir: str, rejected_dir: str, clock: Callable[[], str]):
-    """Per micro-batch: record rejected documents and merge the others into the parts of the state they touch.
+    """Per micro-batch: record rejected documents and write what the others change beside the state.
 
     A batch that is replayed although the state already has it changes nothing.
     """
@@ -139,12 +139,9 @@ def _merge_into(state_dir: str, rejected_dir: str, clock: Callable[[], str]):
         checked = docs_op.validate_documents(docs_op.parse_documents(documents.where(F.col("endpoint") == "matches")))
         (checked.where(F.col("reason").isNotNull()).select(*docs_op.DOC_META, "reason")
          .write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}"))
-        fold = merge.materialize(merge.fold_batch(
-            docs_op.flatten_matches(checked), "id", _match_frozen_cols(), MATCH_UPDATE_COLS, ORDER))
-        parts = {r[0] for r in fold.select(version.part("streamed_matches")).distinct().collect()}
-        if parts:
-            new = merge.apply_in_any_order(version.read(spark, "streamed_matches", parts), fold, "id", MATCH_UPDATE_COLS, clock())
-            version = version.with_parts("streamed_matches", parts, new, store.new_label(f"batch-{batch_id}"))
+        fold = merge.fold_batch(docs_op.flatten_matches(checked), "id", _match_frozen_cols(), MATCH_UPDATE_COLS, ORDER)
+        label = store.new_label(f"batch-{batch_id}")
+        version = version.with_changes(fold, "streamed_matches", clock(), label).merged(spark, "streamed_matches", label)
         replace(version, batch=batch_id).commit(spark)
     return write
 
@@ -153,7 +150,8 @@ def run_stream_load_matches(spark: SparkSession, initial: DataFrame, landing_dir
                             files_per_trigger: int | None = None, clock: Callable[[], str] = _now) -> DataFrame:
     """Keep a stored match state current from landed matches documents, in any arrival order.
 
-    The state lies below ``work`` and starts from ``initial``; later runs go on from what they find. The outcome depends
+    The state lies below ``work`` and starts from ``initial``; later runs go on from what they find. Batches write only
+    their changes, and the state table is written once all of them are in. The outcome depends
     on the documents' (date, fetch time, path, position) order only, never on their arrival. ``clock`` gives the load
     time of a batch in UTC.
     """
@@ -163,4 +161,8 @@ def run_stream_load_matches(spark: SparkSession, initial: DataFrame, landing_dir
         store.create(spark, state, {"streamed_matches": initial.select(*schemas.MATCH_RECORDS.names, *unseen)})
     documents = read_landing(spark, landing_dir, files_per_trigger)
     _run(documents.writeStream.foreachBatch(_merge_into(state, f"{work}/rejected_documents", clock)), f"{work}/checkpoints/matches")
-    return store.newest(spark, state).read(spark, "streamed_matches").select(schemas.MATCH_RECORDS.names)
+    version = store.newest(spark, state)
+    merged = version.merged(spark, "streamed_matches", store.new_label("state"), most=0)
+    if merged != version:
+        version = merged.commit(spark)
+    return version.read(spark, "streamed_matches", columns=schemas.MATCH_RECORDS.names)
