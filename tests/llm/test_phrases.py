@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from touchline.llm import phrases
@@ -60,3 +61,14 @@ def test_phrases_equal_those_of_counting_all_runs(spark, best):
 
 def test_no_documents_have_no_phrases(spark):
     assert phrases.phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_counters_grow_with_the_words(spark, monkeypatch):
+    """Made-up texts of rare pairs only, so many that the smallest table of counters would pass half of them for frequent."""
+    monkeypatch.setattr(phrases, "LEAST_BITS", 16)
+    words, drawn = 2_000_000, random.Random(5)
+    rows = [(" ".join(drawn.choices([f"w{i}" for i in range(5000)], k=words // 20)), "en") for _ in range(20)]
+    bits = phrases.frequent_cells(spark.createDataFrame(rows, "text string, lang string"), words)
+    assert np.unpackbits(bits[0]).mean() < 0.01
+    # So do a billion words, about 6 GB of text.
+    assert 10**9 / (1 << phrases.counter_bits(10**9)) < phrases.LEAST_COUNT / 3

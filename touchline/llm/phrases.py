@@ -5,8 +5,9 @@ pair of words bound the score of every phrase that grows from it, since a phrase
 So only the pairs with the best bounds are grown; a language is settled once enough phrases with scores at or above the
 bounds of all other pairs have survived, and otherwise more pairs are grown.
 
-Texts are read a few times instead of shuffling their words. A table of counters with a fixed size tells beforehand
-which runs of words are surely too rare. It never hides a frequent one, so it costs time at worst.
+Texts are read a few times instead of shuffling their words. A table of counters tells beforehand which runs of words are
+surely too rare. It grows with the number of words, as full counters would rule out nothing. It never hides a frequent
+run, so it costs time at worst.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ ABSORBED = 80
 FIRST_GROWN, MORE_GROWN = 4, 4
 #: Language of documents that name none.
 UNKNOWN = "und"
-#: Counters for the runs of each length.
-COUNTER_BITS, BLOCK_BITS = 24, 16
+#: Counters for the runs of each length: 2 to the power of these at least and at most, and words for each one in between.
+LEAST_BITS, MOST_BITS, SHARED = 24, 27, 8
+BLOCK_BITS = 16
 
 STOPS = ".,;:!?\n\x0b\x0c\r"
 INSIDE = separators(" \t" + STOPS)
@@ -91,13 +93,18 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(np.bincount(held.lang_of, minlength=none))], names)
 
 
-def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def counter_bits(words: int) -> int:
+    """The power of two of counters that keeps them from filling up with rare runs of so many words."""
+    return min(max((words // SHARED).bit_length(), LEAST_BITS), MOST_BITS)
+
+
+def count_cells(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """The counters of a task, in compressed blocks; none counts beyond LEAST_COUNT."""
-    counts = np.zeros((MOST_WORDS - 1, 1 << COUNTER_BITS), np.uint8)
+    counts = np.zeros((MOST_WORDS - 1, 1 << bits), np.uint8)
     for piece in pieces(batches, "text"):
         held = Runs(piece)
         for row, size in zip(counts, range(2, MOST_WORDS + 1)):
-            cells, n = np.unique(held.of(size)[1] >> np.uint64(64 - COUNTER_BITS), return_counts=True)
+            cells, n = np.unique(held.of(size)[1] >> np.uint64(64 - bits), return_counts=True)
             row[cells] = np.minimum(row[cells] + n, LEAST_COUNT)
     blocks = counts.reshape(-1, 1 << BLOCK_BITS)
     yield pa.record_batch([pa.array(range(len(blocks)), pa.int32()), pa.array([zlib.compress(b.tobytes(), 1) for b in blocks])],
@@ -114,17 +121,20 @@ def add_cells(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                           ["block", "bits"])
 
 
-def frequent_cells(texts: DataFrame) -> np.ndarray:
-    """For runs of 2, 3 and more words a map of the counters that reach LEAST_COUNT, whatever the number of documents."""
-    found = texts.mapInArrow(count_cells, "block int, counts binary").groupBy("block").applyInArrow(
+def frequent_cells(texts: DataFrame, words: int) -> np.ndarray:
+    """For runs of 2, 3 and more words a map of the counters that reach LEAST_COUNT over all texts, which have so many words."""
+    size = counter_bits(words)
+    found = texts.mapInArrow(lambda batches: count_cells(batches, size), "block int, counts binary").groupBy("block").applyInArrow(
         add_cells, "block int, bits binary").toPandas()
-    bits = np.zeros(((MOST_WORDS - 1) << COUNTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    bits = np.zeros(((MOST_WORDS - 1) << size - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
     for block, value in zip(found["block"], found["bits"]):
         bits[block] = np.frombuffer(value, np.uint8)
     return bits.reshape(MOST_WORDS - 1, -1)
 
 
-def is_set(cells: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def is_set(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the counters of these fingerprints are marked in a map of one bit for each."""
+    cells = keys >> np.uint64(65 - (8 * len(bits)).bit_length())
     return (bits[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
 
 
@@ -143,7 +153,7 @@ def count_runs(texts: DataFrame, frequent, sizes: range, chosen) -> DataFrame:
             held = Runs(piece)
             for size in sizes:
                 at, keys = held.of(size)
-                kept = is_set(keys >> np.uint64(64 - COUNTER_BITS), frequent.value[size - 2])
+                kept = is_set(keys, frequent.value[size - 2])
                 at, keys = at[kept], keys[kept]
                 kept = chosen(held, at, keys)
                 keys, first, n = grouped(keys[kept])
@@ -260,7 +270,8 @@ def phrases(docs: DataFrame, best: int = BEST) -> DataFrame:
     counted = materialize(texts.mapInArrow(count_words, WORDS).groupBy("word", "lang", "text").agg(F.sum("n").alias("n")).filter(
         f"word IS NULL OR n >= {LEAST_COUNT}"))
     words = counted.filter("word IS NOT NULL")
-    frequent = spark.sparkContext.broadcast(frequent_cells(texts))
+    total = counted.filter("word IS NULL").agg(F.sum("n")).first()[0]
+    frequent = spark.sparkContext.broadcast(frequent_cells(texts, total or 0))
     found = count_runs(texts, frequent, range(2, 3), lambda held, at, keys: np.ones(len(at), bool))
     pairs = scored(found, words.select(F.array("word").alias("phrase"), "n")).withColumn("first", F.col("phrase")[0])
     first = words.select(F.col("word").alias("first"), "lang", F.col("n").alias("begun"))
