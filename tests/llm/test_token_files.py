@@ -65,3 +65,34 @@ def test_words_encode_like_whole_texts(text):
     tokenizer = library()
     ids, _ = token_files.WordEncoder(tokenizer)(pa.array([text]))
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_skip_the_normaliser():
+    """Normalising takes most of the library's time, and words of plain letters do not need it."""
+    texts = []
+
+    class Recorder:
+        """The library's tokenizer, which notes what it is given."""
+
+        def __getattr__(self, name: str):
+            return getattr(library(), name)
+
+        def encode(self, text: str, **options):
+            texts.append(text)
+            return library().encode(text, **options)
+
+        def encode_batch_fast(self, batch: list[str], **options):
+            texts.extend(batch)
+            return library().encode_batch_fast(batch, **options)
+
+    text = "Zwei Bäume, ĘDYTA (x2) zwei!"
+    ids, _ = token_files.WordEncoder(Recorder())(pa.array([text]))
+    assert ids.tolist() == library().encode(text, add_special_tokens=False).ids
+    assert sorted(texts) == ["!", "(x2)", ","]
+
+
+def test_every_letter_encodes_like_in_whole_texts():
+    letters = [chr(i) for i in range(0xA0, 0x180)]
+    texts = [f"{a}b{a}, {a}" for a in letters] + [f"A{a}{b}'s" for a, b in zip(letters, letters[1:])]
+    ids, first = token_files.WordEncoder(library())(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [library().encode(t, add_special_tokens=False).ids for t in texts]

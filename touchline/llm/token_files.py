@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from touchline.llm import tables
-from touchline.llm.words import pieces
+from touchline.llm.words import LOWER, SPACED, pieces, separators, span_hashes, texts_of
 from touchline.operators.merge import materialize
 from touchline.session import work_dir
 
@@ -34,9 +34,14 @@ END_ID = 1
 #: A block is closed once it has so many bytes, and a file once it has so many blocks.
 BLOCK_BYTES, FILE_BLOCKS = 1 << 20, 64
 #: Memory for the words that a worker remembers; it then starts anew.
-REMEMBERED_BYTES = 200 << 20
-#: Letters before this one stay letters when a tokenizer normalises them.
-PLAIN_LETTERS = "\u0130"
+REMEMBERED_BYTES = 64 << 20
+#: ASCII letters, and the letters from U+00C0 up to U+012F with their distance to lower case. Such letters are called
+#: plain: a tokenizer that normalises them changes only their case.
+ASCII_LETTERS = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
+WIDE_LETTERS = np.array([i < 0x130 and chr(i).isalpha() for i in range(0xC0, 0x140)])
+WIDE_SHIFTS = np.array([ord(chr(i).lower()) - i if i < 0x130 else 0 for i in range(0xC0, 0x140)], np.uint8)
+#: Texts are cut between a plain letter and one of these. No token and no special token's name joins the two.
+STOPS = ~separators("!\"#$%&'()*+,-./:;?@[]")
 #: What the vocabulary adds to tokens that close a word.
 WORD_END = "</w>"
 #: Stands for a null document id.
@@ -66,50 +71,85 @@ def unpacked(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     return full.view("<u4").reshape(-1)
 
 
+def letters_in(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of a UTF-8 text belong to plain letters, and what to add to each byte for lower case."""
+    letters, shift = ASCII_LETTERS[data], LOWER[data] - data
+    lead = np.flatnonzero((data == 0xC3) | (data == 0xC4))
+    code = ((data[lead] & 7) - 3 << 6) + (data[lead + 1] & 0x3F)
+    letters[lead] = letters[lead + 1] = WIDE_LETTERS[code]
+    shift[lead + 1] = WIDE_SHIFTS[code]
+    return letters, shift
+
+
 class WordEncoder:
     """Token ids of whole texts for tokenizers that ignore white space and case, encoding each distinct word once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.held = tokenizer, 0
-        self.ids: dict[str, bytes] = {}
+        self.tokenizer = tokenizer
+        # For lower-case words of plain letters, which no normaliser changes and no pattern splits.
+        self.letters_only = Tokenizer(tokenizer.model)
+        self.letters_only.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.closing = np.zeros(tokenizer.get_vocab_size(), bool)
         self.closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-
-    def learn(self, words: list[str]) -> None:
-        """Encodes new words. Those of plain letters are encoded as one text, in which each ends with its closing token."""
-        plain = [word for word in words if word.isalpha() and max(word) < PLAIN_LETTERS]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.uint32)
-        ends = 4 * (np.flatnonzero(self.closing[ids]) + 1)
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends.tolist(), strict=True):
-            self.ids[word] = raw[start:end]
-            start = end
-        others = [word for word in words if word not in self.ids]
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, np.uint32).tobytes()
-        self.held += sum(map(len, words)) + 200 * len(words)
+        self.forget()
+
+    def forget(self) -> None:
+        """Known words are sorted by fingerprint; the ids of word i are `pool[begins[i]:begins[i] + sizes[i]]`."""
+        self.keys, self.pool = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.ndarray) -> None:
+        """Encodes new words. The plain ones are encoded as one text, in which each ends with its closing token."""
+        sizes = ends[plain] - starts[plain] + 1
+        stops = np.cumsum(sizes)
+        text = data[np.minimum(np.arange(sizes.sum()) + np.repeat(starts[plain] - stops + sizes, sizes), len(data) - 1)]
+        text[stops - 1] = ord(" ")
+        ids = np.array(self.letters_only.encode_batch_fast([text.tobytes().decode()], add_special_tokens=False)[0].ids, np.uint32)
+        closes = np.flatnonzero(self.closing[ids]) + 1
+        if len(closes) != len(stops):
+            raise ValueError("the tokenizer does not close each word with a token of its own")
+        others = [data[a:b].tobytes().decode() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.concatenate([np.diff(closes, prepend=0), np.array([len(x) for x in found], np.int64)])
+        keys = np.concatenate([self.keys, keys[plain], keys[~plain]])
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.begins = np.concatenate([self.begins, len(self.pool) + np.cumsum(sizes) - sizes])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.pool = np.concatenate([self.pool, ids, np.array([i for x in found for i in x], np.uint32)])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids begin; a null text has none."""
-        # No token and no special token's name joins a letter and a stop behind it.
-        parted = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"(\pL)([.,;:!?])", r"\1 \2")
-        split = pc.ascii_split_whitespace(parted)
-        written = split.flatten().dictionary_encode()
+        data, offsets = texts_of(texts)
+        if not len(data):
+            return np.zeros(0, np.uint32), offsets
+        inside = SPACED[data]
+        letters, shift = letters_in(data)
+        opens = inside.copy()
+        opens[1:] &= ~inside[:-1] | letters[:-1] & STOPS[data[1:]]
+        filled = offsets[:-1][np.diff(offsets) > 0]
+        opens[filled] = inside[filled]
+        starts = np.flatnonzero(opens)
+        ends = np.flatnonzero(inside & np.append(opens[1:] | ~inside[1:], True)) + 1
         # Only words of letters alone change their case here, since names of special tokens have one.
-        words = pc.if_else(pc.ascii_is_alpha(written.dictionary), pc.ascii_lower(written.dictionary), written.dictionary).dictionary_encode()
-        known = words.dictionary.to_pylist()
-        if self.held > REMEMBERED_BYTES:
-            self.ids.clear()
-            self.held = 0
-        self.learn([w for w in known if w not in self.ids])
-        parts = [self.ids[w] for w in known]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        pool, begins = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes
-        which = np.asarray(words.indices)[np.asarray(written.indices)]
-        ends = np.concatenate([[0], np.cumsum(sizes[which])]).astype(np.int64)
-        ids = pool[np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], sizes[which])]
-        offsets = np.asarray(split.offsets)
-        return ids, ends[offsets - offsets[0]]
+        strange = np.flatnonzero(inside & ~letters)
+        plain = np.ones(len(starts), bool)
+        plain[np.searchsorted(starts, strange, side="right") - 1] = False
+        upper = np.flatnonzero(shift)
+        upper = upper[plain[np.searchsorted(starts, upper, side="right") - 1]]
+        data = data.copy()
+        data[upper] += shift[upper]
+
+        keys, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if self.pool.nbytes + 24 * len(self.keys) > REMEMBERED_BYTES:
+            self.forget()
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        self.learn(keys[new], data, starts[first[new]], ends[first[new]], plain[first[new]])
+        at = np.searchsorted(self.keys, keys)[which]
+        sizes = self.sizes[at]
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.pool[np.arange(until[-1]) + np.repeat(self.begins[at] - until[:-1], sizes)]
+        return ids, until[np.searchsorted(starts, offsets)]
 
 
 def word_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
