@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import tables
-from touchline.llm.words import ALPHANUMERIC, Words, pieces, runs, words_of
+from touchline.llm.words import ALPHANUMERIC, SMALL_PIECE_BYTES, Words, pieces, runs, words_of
 from touchline.operators.merge import materialize
 
 WINDOW_WORDS = 10
@@ -32,7 +32,7 @@ def joined(words: Words, start: int, end: int) -> str:
 
 def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of every item with each of its shingles."""
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
         words = words_of(piece["text"], ALPHANUMERIC, lower=True)
         rows = []
         for d, item in enumerate(piece["item_id"].to_pylist()):
@@ -72,7 +72,7 @@ def counting(widths: list[int], table):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.unpackbits(table.value, bitorder="little").view(bool)
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
             words = words_of(piece["text"], ALPHANUMERIC, lower=True)
             for width in widths:
                 found, n = np.unique(positions(words, flags, width)[1], return_counts=True)
@@ -89,7 +89,7 @@ def matching(widths: list[int], table):
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.unpackbits(table.value, bitorder="little").view(bool)
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
             words = words_of(piece["text"], ALPHANUMERIC, lower=True)
             matches: list[list[dict]] = [[] for _ in range(len(piece))]
             for width in widths:

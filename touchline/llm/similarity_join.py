@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import tables
 from touchline.llm.components import components
-from touchline.llm.words import SPACED, mixed, pieces, runs, words_of
+from touchline.llm.words import SMALL_PIECE_BYTES, SPACED, mixed, pieces, runs, words_of
 from touchline.operators.merge import materialize
 
 SHINGLE_WORDS = 5
@@ -68,7 +68,7 @@ def set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
         shingles, first = shingle_sets(piece["text"])
         yield pa.record_batch([piece["doc_id"], piece["text_key"], pa.array(np.diff(first)), pa.array(set_keys(shingles, first))],
                               ["doc_id", "text_key", "n", "node"])
@@ -76,7 +76,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << COUNTER_BITS, np.uint16)
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
         cells, n = np.unique(shingle_sets(piece["text"])[0] >> np.uint64(64 - COUNTER_BITS), return_counts=True)
         counts[cells] = np.minimum(counts[cells] + n.astype(np.int64), 65535)
     # High and low bytes apart, as the high ones are nearly all zero and compress to nothing.
@@ -111,7 +111,7 @@ def first_shingles(levels: Broadcast):
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SMALL_PIECE_BYTES):
             shingles, first = shingle_sets(piece["text"])
             sizes, nodes = np.diff(first), set_keys(shingles, first)
             owners = np.repeat(np.arange(len(piece)), sizes)
@@ -135,7 +135,7 @@ def cut_sets(marks: Broadcast):
         met: set[int] = set()
         for batch in batches:
             chosen = tables.in_marks(np.asarray(batch["text_key"]), marks.value)
-            for piece in pieces([batch.filter(pa.array(chosen))], "text"):
+            for piece in pieces([batch.filter(pa.array(chosen))], "text", SMALL_PIECE_BYTES):
                 shingles, first = shingle_sets(piece["text"])
                 nodes = set_keys(shingles, first)
                 edges = np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], np.uint64)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 PIECE_BYTES = 2 << 20
 #: The same for work that needs many times a text's memory.
 SMALL_PIECE_BYTES = 512 << 10
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 MULTIPLIER = 0x9E3779B97F4A7C15
 STEP = 0xD6E8FEB86659FD93
 
