@@ -49,6 +49,55 @@ def test_chunks_encode_like_whole_texts():
     assert decoded.to_pylist() == [tokenizer.decode(e, skip_special_tokens=False) for e in expected]
 
 
+def test_words_are_encoded_and_decoded_once():
+    """The library takes most of the time, so texts of known words must not go through it again."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE))
+    encoded, decoded = [], []
+
+    class Recorder:
+        """The library's tokenizer, which notes what it is given."""
+
+        def __getattr__(self, name: str):
+            return getattr(tokenizer, name)
+
+        def encode(self, text: str, **options):
+            encoded.append(text)
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts: list[str], **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def decode_batch(self, ids: list[list[int]], **options):
+            decoded.extend(ids)
+            return tokenizer.decode_batch(ids, **options)
+
+    rng = random.Random(6)
+    words = ["".join(rng.choices("bcdfglmnrst", k=7)) for _ in range(200)]
+    texts = [" ".join(rng.choice(words) + rng.choice(["", ".", ",", "?!"]) for _ in range(500)) for _ in range(200)]
+    ids, found = tokens.ChunkEncoder(Recorder())(pa.array(texts))
+    assert ids.to_pylist() == [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert found.to_pylist() == texts
+    assert sum(map(len, encoded)) < sum(map(len, texts)) / 10
+    assert sum(map(len, decoded)) < len(ids.flatten()) / 10
+
+
+def test_chunks_of_several_batches_encode_like_whole_texts(monkeypatch):
+    """Texts made up for the test, of marks, wide characters and pieces of a special token's name."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE))
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
+    parts = ["ab", "Cd", "né", "12", " ", " ", "  ", "\n", ".", ",", "'ll", "'", "-", "\xa0", "\u2003", "\x1c", "\x7f", "語", "я", "😀",
+             "𠀀", "e\u0301", "<|endoftext|>", "<|", "endoftext", "|>"]
+    rng = random.Random(7)
+    encoder = tokens.ChunkEncoder(tokenizer)
+    for size in (0, 1, *[300] * 20):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(size)]
+        ids, decoded = encoder(pa.array(texts, pa.string()))
+        expected = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        assert ids.to_pylist() == expected
+        assert decoded.to_pylist() == tokenizer.decode_batch(expected, skip_special_tokens=False)
+
+
 def test_benchmark_passages_are_found(spark, odd_docs, odd_texts):
     items = [(1, odd_texts[8][1][-200:]), (2, "One"), (3, None), (4, "..."), (5, "again again again"), (2, "One"), (None, "b c")]
     found = decontamination.contaminated_documents(

@@ -1,9 +1,9 @@
 """Byte-pair encoding that encodes text shared by documents once.
 
 A rolling hash over the last bytes cuts each text into short chunks, so equal passages are cut alike wherever they
-stand. A worker encodes each distinct chunk once and puts documents together from the results. A tokenizer might merge
-across a cut, so each kind of joint is tried out by encoding its two sides apart and together; where the results
-differ, the cut is dropped and the joined chunks are encoded again as one.
+stand. A worker encodes and decodes each distinct chunk once and puts documents together from the results. A tokenizer
+might merge across a cut, so each kind of joint is tried out by encoding its two sides apart and together; where the
+results differ, the cut is dropped and the joined chunks are encoded again as one.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm import tables
-from touchline.llm.words import SMALL_PIECE_BYTES, SPACED, mixed, pieces, span_hashes, texts_of
+from touchline.llm.words import ALPHANUMERIC, SMALL_PIECE_BYTES, SPACED, mixed, pieces, span_hashes, texts_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: At one in so many word ends the rolling hash makes no cut.
-UNCUT = 8
+UNCUT = 64
 #: Memory for the distinct chunks that a worker remembers; it then starts anew.
 REMEMBERED_BYTES = 64 << 20
 
@@ -30,41 +30,72 @@ REMEMBERED_BYTES = 64 << 20
 #: Bytes as they count for the kind of a joint: the letters and the digits of ASCII are alike.
 ALIKE = np.array([ord("a" if chr(i).islower() else "A" if chr(i).isupper() else "0") if i < 128 and chr(i).isalnum()
                   else i for i in range(256)])
+#: Letters and digits of ASCII, and its punctuation: a word may end between the two.
+ALNUM = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+MARKS = SPACED & ~ALPHANUMERIC & (np.arange(256) > 32)
+
+
+def binaries(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.LargeBinaryArray:
+    """The runs of `data` between offsets."""
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def joined(runs: pa.LargeBinaryArray, rows: np.ndarray) -> tuple[pa.Buffer, np.ndarray]:
+    """The chosen runs one after the other, and their offsets."""
+    chosen = runs.take(pa.array(rows))
+    _, offsets, data = chosen.buffers()
+    return data or pa.py_buffer(b""), np.frombuffer(offsets, np.int64, len(rows) + 1) if len(rows) else np.zeros(1, np.int64)
 
 
 class ChunkEncoder:
     """Encodes and decodes texts chunk by chunk with the results of Tokenizer.encode and decode on whole texts."""
 
     def __init__(self, tokenizer: Tokenizer, uncut: int = UNCUT):
-        #: Token ids of each known chunk, by its fingerprint.
         self.tokenizer, self.uncut = tokenizer, np.uint64(uncut)
-        self.ids: dict[int, bytes] = {}
-        self.held = 0
         self.joints: dict[int, bool] = {}
         self.sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
         for token, i in tokenizer.get_vocab().items():
             self.sizes[i] = len(token)
+        #: Neighbouring bytes in the names of added tokens, which are never cut.
+        self.bound = np.zeros((256, 256), bool)
+        for token in tokenizer.get_added_tokens_decoder().values():
+            name = np.frombuffer(token.content.encode(), np.uint8)
+            self.bound[name[:-1], name[1:]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Known chunks are sorted by fingerprint; chunk i has the token ids `ids[rows[i]]` and decodes to `decoded[rows[i]]`."""
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids = self.decoded = pa.array([], pa.large_binary())
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
     def agrees(self, data: np.ndarray, cut: int, begin: int, end: int) -> bool:
-        """Whether the texts on both sides of a cut encode alike apart and together."""
+        """Whether the texts on both sides of a cut encode and decode alike apart and together."""
         left = bytes(data[max(begin, cut - 8) : cut]).decode(errors="ignore")
         right = bytes(data[cut : min(end, cut + 8)]).decode(errors="ignore")
-        return self.encode(left + right) == self.encode(left) + self.encode(right)
+        ids = self.encode([left + right, left, right])
+        texts = self.decode(ids)
+        return ids[0] == ids[1] + ids[2] and texts[0] == texts[1] + texts[2]
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where chunks begin, and the end of the data; every text begins a chunk."""
         inside = SPACED[data]
-        ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-        near = [ALIKE[data[np.clip(ends + k, 0, len(data) - 1)]] for k in range(-3, 4)]
-        recent = near[0] << 16 | near[1] << 8 | near[2]
-        chosen = (mixed(recent.view(np.uint64)) % self.uncut != 0) & ~np.isin(ends, offsets)
+        ends = np.flatnonzero(inside[:-1] & ~inside[1:] | ALNUM[data[:-1]] & MARKS[data[1:]]) + 1
+        ends = ends[~self.bound[data[ends - 1], data[ends]]]
+        near = [data[np.clip(ends + k, 0, len(data) - 1)].astype(np.int64) for k in range(-3, 4)]
+        last = near[0] << 16 | near[1] << 8 | near[2]
+        chosen = (mixed(last.view(np.uint64)) % self.uncut != 0) & ~np.isin(ends, offsets)
+        near = [ALIKE[x] for x in near]
         # A joint's kind is the characters around it. Behind a character that may itself be space, a run of
         # spaces can join up with it, and such a cut is dropped untested.
         wide = near[2] >= 128
-        kinds = np.where(wide, recent, near[2]) << 32 | near[3] << 24 | near[4] << 16
+        kinds = np.where(wide, near[0] << 16 | near[1] << 8 | near[2], near[2]) << 32 | near[3] << 24 | near[4] << 16
         kinds |= np.where(near[4] >= 128, near[5] << 8 | near[6], 0)
         chosen &= ~wide | inside[np.minimum(ends + 1, len(data) - 1)]
         ends, kinds = ends[chosen], kinds[chosen]
@@ -74,22 +105,29 @@ class ChunkEncoder:
                 text = int(np.searchsorted(offsets, at, side="right"))
                 self.joints[kind] = self.agrees(data, at, int(offsets[text - 1]), int(offsets[text]))
         good = np.array([self.joints[kind] for kind in known.tolist()], bool)
-        return np.union1d(ends[good[which]], offsets)
-
-    def learn(self, chunks: dict[int, bytes]) -> None:
-        """Encodes new chunks, most of them as one text in which their sizes tell whose token is whose."""
-        self.held += sum(map(len, chunks.values())) + 200 * len(chunks)
-        plain = {k: c for k, c in chunks.items() if not SPACED[c[0]] and SPACED[c[-1]] and c[-1] < 128}
-        ids = np.array(self.encode(b"".join(plain.values()).decode()), np.int32)
-        stops = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(c) for c in plain.values()])) + 1
-        start = 0
-        for key, stop in zip(plain, stops.tolist()):
-            self.ids[key] = ids[start:stop].tobytes()
-            start = stop
-        others = [k for k in chunks if k not in plain]
-        for key, found in zip(others, self.tokenizer.encode_batch_fast(
-                [chunks[k].decode() for k in others], add_special_tokens=False)):
-            self.ids[key] = np.array(found.ids, np.int32).tobytes()
+        return np.sort(np.concatenate([ends[good[which]], np.unique(offsets)]), kind="stable")
+
+    def learn(self, keys: np.ndarray, chunks: pa.LargeBinaryArray, plain: np.ndarray) -> None:
+        """Encodes and decodes new chunks, the plain ones as one text in which their sizes tell whose token is whose.
+
+        Where that text does not come back from its tokens, or a token spans two chunks, each chunk is handled alone.
+        """
+        data, stops = joined(chunks, np.flatnonzero(plain))
+        text = data.to_pybytes().decode()
+        ids = np.array(self.encode([text])[0], np.int32)
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        bounds = np.searchsorted(ends, stops)
+        if text and (self.decode([ids.tolist()]) != [text] or ends[-1] != stops[-1] or (ends[bounds] != stops).any()):
+            return self.learn(keys, chunks, np.zeros(len(keys), bool))
+        others = self.encode([c.decode() for c in chunks.filter(pa.array(~plain)).to_pylist()])
+        at = np.searchsorted(self.keys, keys)
+        rows = np.empty(len(keys), np.int64)
+        rows[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = len(self.ids) + np.arange(len(keys))
+        self.keys, self.rows = np.insert(self.keys, at, keys), np.insert(self.rows, at, rows)
+        self.ids = pa.concat_arrays([self.ids, binaries(4 * bounds, ids), pa.array(
+            [np.array(x, np.int32).tobytes() for x in others], pa.large_binary())])
+        self.decoded = pa.concat_arrays([self.decoded, binaries(stops, data), pa.array(
+            [x.encode() for x in self.decode(others)], pa.large_binary())])
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The token ids of each text and the texts decoded from them."""
@@ -97,22 +135,23 @@ class ChunkEncoder:
         cuts = self.cuts(data, offsets) if len(data) else offsets[:1]
         keys, first, which = np.unique(
             span_hashes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        keys, raw = keys.tolist(), data.tobytes()
-        if self.held > REMEMBERED_BYTES:
-            self.ids.clear()
-            self.held = 0
-        self.learn({k: raw[a:b] for k, a, b in zip(keys, cuts[first].tolist(), cuts[first + 1].tolist())
-                    if k not in self.ids})
-
-        parts = [self.ids[k] for k in keys]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        pool, begins = np.frombuffer(b"".join(parts), np.int32), np.cumsum(sizes) - sizes
-        ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        ids = pool[np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], sizes[which])]
-        bounds = ends[np.searchsorted(cuts, offsets)].astype(np.int32)
-        decoded = self.tokenizer.decode_batch(
-            [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])], skip_special_tokens=False)
-        return pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.array(decoded, pa.string())
+        if self.ids.nbytes + self.decoded.nbytes + 16 * len(self.keys) > REMEMBERED_BYTES:
+            self.forget()
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        starts, ends = cuts[first[new]], cuts[first[new] + 1]
+        if len(starts):
+            # In a row of plain chunks each begins with space and ends with a character that is surely none. Characters
+            # outside ASCII that are space have two bytes and begin with 0xC2, or three and begin with 0xE1 to 0xE3.
+            last, second, third = (data[np.maximum(ends - k, starts)] for k in (1, 2, 3))
+            closed = np.where(last < 128, SPACED[last], (second > 0xC2) | (second < 0xC0) & (third > 0xE3))
+            self.learn(keys[new], binaries(cuts, data).take(pa.array(first[new])), ~SPACED[data[starts]] & closed)
+
+        rows = self.rows[np.searchsorted(self.keys, keys)][which]
+        at = np.searchsorted(cuts, offsets)
+        ids, ends = joined(self.ids, rows)
+        decoded, stops = joined(self.decoded, rows)
+        return (pa.ListArray.from_arrays((ends[at] // 4).astype(np.int32), pa.array(np.frombuffer(ids, np.int32))),
+                pa.StringArray.from_buffers(len(texts), pa.py_buffer(stops[at].astype(np.int32)), decoded))
 
 
 def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
